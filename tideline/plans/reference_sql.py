@@ -165,7 +165,8 @@ WITH peaks AS (
 SELECT seq, id, peak[2] AS peak_seq, peak[3] AS ts, peak[1] AS vc FROM peaks"""
 
 SENSOR_LATEST = """
-SELECT id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id"""
+SELECT id, seq, ts, vc FROM sensor_readings
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
 
 _READING_JSON = """'{"id":' || to_json(id) || ',"ts":' || ts || ',"vc":' || coalesce(CAST(vc AS VARCHAR), 'null') || '}'"""
 
@@ -178,7 +179,7 @@ SENSOR_TOPIC_MESSAGES = f"""SELECT seq, CAST(NULL AS BLOB) AS key, {_READING_JSO
 
 SENSOR_HASH_ENTRIES = f"""
 WITH latest AS (
-  SELECT id, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id
+  SELECT id, ts, vc FROM sensor_readings QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 )
 SELECT 'watersensor' AS hash, id AS field, {_READING_JSON} AS value FROM latest"""
 

@@ -1,0 +1,166 @@
+"""Starting streaming queries and their sinks.
+
+Each ``start_*`` function takes a streaming DataFrame, an output folder and a
+checkpoint folder and returns the running :class:`StreamingQuery`. The
+trigger is the caller's choice: ``{"availableNow": True}`` (the default)
+processes what has arrived, in as many micro-batches as the source cuts, and
+stops; ``{"processingTime": "10 seconds"}`` keeps running.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tideline.operators.running import running_count
+from tideline.streaming.epochs import value_before, write_epoch
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, name: str | None):
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**(trigger or AVAILABLE_NOW))
+
+
+def start_append(
+    df: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Append rows to a Parquet table; the file sink commits each batch exactly once."""
+    return _writer(df, checkpoint, "append", trigger, name).format("parquet").option("path", output).start()
+
+
+def start_foreach_batch(
+    df: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Run ``handle(batch, epoch_id)`` for every micro-batch."""
+    return _writer(df, checkpoint, mode, trigger, name).foreachBatch(handle).start()
+
+
+def start_changelog(
+    updates: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Write the rows an update-mode aggregate emits, one folder per epoch.
+
+    Read the current totals with :func:`tideline.streaming.epochs.latest_per_key`.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, output, epoch_id)
+
+    return start_foreach_batch(updates, handle, checkpoint, "update", trigger, name)
+
+
+def start_snapshots(
+    totals: DataFrame,
+    output: str,
+    checkpoint: str,
+    render: Callable[[DataFrame], DataFrame] | None = None,
+    text_output: str | None = None,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Write the complete result after every micro-batch (complete mode).
+
+    Each epoch folder holds the whole current result; with ``render`` and
+    ``text_output`` the result is also written as text lines per epoch.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            write_epoch(batch, output, epoch_id)
+            if render is not None and text_output is not None:
+                write_epoch(render(batch), text_output, epoch_id, fmt="text")
+        finally:
+            batch.unpersist()
+
+    return start_foreach_batch(totals, handle, checkpoint, "complete", trigger, name)
+
+
+def start_first_occurrences(
+    firsts: DataFrame,
+    output: str,
+    state: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Emit each key once, with its first occurrence.
+
+    ``firsts`` is an update-mode aggregate per key carrying ``first_seq`` (the
+    smallest arrival number of the key) and ``last_seq`` (the largest). Input
+    arrives in order, so a key is new in micro-batch ``N`` exactly when its
+    ``first_seq`` lies above every arrival number of earlier batches. That
+    bound is one number kept per epoch under ``state``. Unlike a streaming
+    ``dropDuplicates``, which keeps an arbitrary row of a key that repeats
+    within one micro-batch, this emits the true first occurrence; the per-key
+    state stays in the JVM aggregate, combined map-side for hot keys.
+    """
+    spark = firsts.sparkSession
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            bound = value_before(spark, state, epoch_id, "max_seq", "max_seq BIGINT")
+            new = batch if bound is None else batch.where(F.col("first_seq") > F.lit(bound))
+            write_epoch(new.drop("last_seq"), output, epoch_id)
+            seen = batch.agg(F.max("last_seq").alias("max_seq")).first()["max_seq"]
+            top = seen if bound is None or (seen is not None and seen > bound) else bound
+            write_epoch(_one_number(spark, "max_seq", top), state, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return start_foreach_batch(firsts, handle, checkpoint, "update", trigger, name)
+
+
+def _one_number(spark: SparkSession, column: str, value) -> DataFrame:
+    return spark.createDataFrame([(value,)], f"{column} BIGINT")
+
+
+def start_running_count(
+    rows: DataFrame,
+    output: str,
+    state: str,
+    checkpoint: str,
+    out: str = "n",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Global running count, one output row per input row, in ``seq`` order.
+
+    Every micro-batch is numbered with the distributed batch running count
+    and offset by the total of all earlier micro-batches, a single number
+    kept per epoch under ``state``.
+    """
+    spark = rows.sparkSession
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            carried = value_before(spark, state, epoch_id, "total", "total BIGINT") or 0
+            numbered = running_count(batch, [], ["seq"], out=out)
+            write_epoch(numbered.withColumn(out, F.col(out) + F.lit(carried)), output, epoch_id)
+            write_epoch(_one_number(spark, "total", carried + batch.count()), state, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return start_foreach_batch(rows, handle, checkpoint, "append", trigger, name)
+
+
+def await_done(query: StreamingQuery) -> None:
+    """Block until a query with an ``availableNow`` trigger has stopped; re-raise its error."""
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise error

@@ -1,0 +1,97 @@
+"""Per-key running outputs on streams, one output row per input row.
+
+Structured Streaming aggregates emit one row per key and micro-batch; the
+running forms need one row per input. ``applyInPandasWithState`` keeps the
+value carried between micro-batches in the state store, keyed by word or
+sensor. A key's rows of one micro-batch reach the function as Arrow chunks in
+no set order, so they are concatenated and sorted by arrival order first.
+Because streams are read in arrival order, every row of a later micro-batch
+arrived after every row of an earlier one, and the carried value is exact.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+
+# The functions below run in executor Python workers. Ship them by value so
+# the workers need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+WORD_COUNT_ROW = "seq LONG, pos INT, word STRING, n LONG"
+PEAK_ROW = "seq LONG, id STRING, peak_seq LONG, ts LONG, vc INT"
+
+
+def _count_words(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    carried = state.get[0] if state.exists else 0
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+    n = carried + np.arange(1, len(rows) + 1, dtype="int64")
+    state.update((int(n[-1]),))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(), "word": key[0], "n": n})
+
+
+def running_word_counts(words: DataFrame) -> DataFrame:
+    """Streaming ``seq, pos, word, n``: occurrences of the word so far, per token."""
+    return words.groupBy("word").applyInPandasWithState(
+        _count_words,
+        outputStructType=WORD_COUNT_ROW,
+        stateStructType="n LONG",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def _track_peak(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    vc = rows["vc"].to_numpy(dtype="int64")
+    seq = rows["seq"].to_numpy(dtype="int64")
+    ts = rows["ts"].to_numpy(dtype="int64")
+    if state.exists:
+        peak_vc, peak_seq, peak_ts = state.get
+        vc_all = np.concatenate([[peak_vc], vc])
+        seq_all = np.concatenate([[peak_seq], seq])
+        ts_all = np.concatenate([[peak_ts], ts])
+    else:
+        vc_all, seq_all, ts_all = vc, seq, ts
+    # A row is a new peak when its level reaches the running maximum; ties go
+    # to the later arrival. Each row then points at the last peak so far.
+    is_peak = vc_all >= np.maximum.accumulate(vc_all)
+    last_peak = np.maximum.accumulate(np.where(is_peak, np.arange(len(vc_all)), 0))
+    last_peak = last_peak[len(vc_all) - len(vc):]
+    p = last_peak[-1]
+    state.update((int(vc_all[p]), int(seq_all[p]), int(ts_all[p])))
+    yield pd.DataFrame(
+        {
+            "seq": seq,
+            "id": key[0],
+            "peak_seq": seq_all[last_peak],
+            "ts": ts_all[last_peak],
+            "vc": vc_all[last_peak].astype("int32"),
+        }
+    )
+
+
+def running_peaks(readings: DataFrame) -> DataFrame:
+    """Streaming ``seq, id, peak_seq, ts, vc``: the sensor's peak so far, per reading.
+
+    Readings without a level are skipped.
+    """
+    return (
+        readings.where("vc IS NOT NULL")
+        .select("seq", "id", "ts", "vc")
+        .groupBy("id")
+        .applyInPandasWithState(
+            _track_peak,
+            outputStructType=PEAK_ROW,
+            stateStructType="vc LONG, seq LONG, ts LONG",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
