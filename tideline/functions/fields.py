@@ -19,6 +19,22 @@ def _quoted(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
+def _split_pattern(sep: str) -> str:
+    """Pattern for ``split`` matching ``sep`` literally.
+
+    A single plain character, or a backslash and one punctuation character,
+    takes the JVM's split fast path; anything longer is quoted and compiled
+    on every call, which is far slower.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
+    return _quoted(sep)
+
+
 def _strip_trailing(value: Column, sep: str) -> Column:
     if sep == " ":
         return F.rtrim(value)  # rtrim removes U+0020 only
@@ -36,7 +52,7 @@ def split_fields(value: Column | str, sep: str = ",") -> Column:
     return (
         F.when(value == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, _quoted(sep), -1))
+        .otherwise(F.split(stripped, _split_pattern(sep), -1))
     )
 
 

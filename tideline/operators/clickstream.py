@@ -11,22 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.fields import field, split_fields
 from tideline.functions.time import MAX_EPOCH_SECONDS, day_of, to_epoch_seconds
-from tideline.operators.ingest import classify_behavior
+from tideline.operators.ingest import classify_behavior, rows_where
 from tideline.operators.running import ROWS_PER_BUCKET, running_count
 
 PAGE_VIEW = "pv"
 
+# A page-view line in one pattern: three fields, 'pv' in any case as the fourth,
+# and at least one more non-empty field after it (trailing empty fields do not
+# count towards the five).
+PAGE_VIEW_LINE = r"(?s)\A(?:[^,]*,){3}[pP][vV],.*[^,]"
+
 
 def _is_page_view(behavior) -> F.Column:
     return F.lower(behavior) == PAGE_VIEW
 
 
 def page_view_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines recording a page view: ``seq, file, value`` unchanged."""
-    f = split_fields(F.col("value"))
-    return lines.where((F.size(f) >= 5) & _is_page_view(field(f, 4))).select("seq", "file", "value")
+    """Raw lines recording a page view: ``seq, file, value`` unchanged.
+
+    One anchored pattern per line, evaluated in the scan's filter: no
+    splitting and no array per line.
+    """
+    return lines.where(F.col("value").rlike(PAGE_VIEW_LINE)).select("seq", "file", "value")
 
 
 def pv_total(lines: DataFrame) -> DataFrame:
@@ -55,7 +62,8 @@ def pv_running(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
 def valid_page_views(lines: DataFrame) -> DataFrame:
     """Page views whose numeric fields are valid: ``seq, user_id, ts``."""
     typed = classify_behavior(lines)
-    return typed.where(F.col("reason").isNull() & _is_page_view(F.col("behavior"))).select("seq", "user_id", "ts")
+    keep = F.col("reason").isNull() & _is_page_view(F.col("behavior"))
+    return rows_where(typed, keep, ["seq", "user_id", "ts"])
 
 
 def dated_page_views(lines: DataFrame, unit: str = "seconds", zone: str = "UTC") -> DataFrame:

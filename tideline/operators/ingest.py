@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tideline.functions.fields import field, split_fields
 from tideline.functions.numbers import parse_int, parse_long, trim_control
@@ -27,11 +28,27 @@ READING_COLUMNS = ["seq", "id", "ts", "vc"]
 QUARANTINE_COLUMNS = ["seq", "file", "value", "reason"]
 
 
+def rows_where(parsed: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``parsed`` for which ``keep`` holds.
+
+    Equivalent to ``parsed.where(keep).select(*columns)``, but written as a
+    generator over a zero- or one-element array. Catalyst pushes a plain
+    filter below the projection that parses each line and copies the whole
+    parse into the predicate: every line is then parsed twice, and the
+    generated code grows past the size at which whole-stage code generation
+    gives up, which made ingestion about ten times slower. A generator is
+    not a filter, so the parse stays in one projection and runs once.
+    """
+    row = F.struct(*columns)
+    none = F.array().cast(ArrayType(parsed.select(row.alias("r")).schema["r"].dataType))
+    return parsed.select(F.inline(F.when(keep, F.array(row)).otherwise(none)))
+
+
 def _finish(classified: DataFrame, columns: list[str], on_malformed: str, what: str) -> DataFrame:
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
     if on_malformed == "drop":
-        return classified.where(F.col("reason").isNull()).select(*columns)
+        return rows_where(classified, F.col("reason").isNull(), columns)
     if on_malformed == "keep":
         return classified.select(*columns)
     check = F.when(
@@ -39,7 +56,7 @@ def _finish(classified: DataFrame, columns: list[str], on_malformed: str, what:
         F.raise_error(F.concat(F.lit(f"malformed {what} line, seq "), F.col("seq").cast("string"),
                                F.lit(": "), F.col("reason"))),
     )
-    return classified.where(check.isNull()).select(*columns)
+    return rows_where(classified, check.isNull(), columns)
 
 
 # --- user behaviour: user_id,item_id,category_id,behavior,ts ---------------------------
@@ -81,7 +98,7 @@ def ingest_behavior(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
 
 def behavior_quarantine(lines: DataFrame) -> DataFrame:
     """Behaviour lines that ingestion rejects, with the reason."""
-    return classify_behavior(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(classify_behavior(lines), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 # --- ad clicks: user_id,ad_id,province,city,ts ------------------------------------------
@@ -117,7 +134,7 @@ def ingest_ad_clicks(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
 
 def ad_click_quarantine(lines: DataFrame) -> DataFrame:
     """Ad-click lines that ingestion rejects, with the reason."""
-    return classify_ad_clicks(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(classify_ad_clicks(lines), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 # --- sensor log: id, ts, vc --------------------------------------------------------------
@@ -167,4 +184,4 @@ def ingest_sensor_drop(lines: DataFrame, sep: str = ",", on_malformed: str = "dr
 
 def sensor_line_quarantine(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Sensor lines that cannot be read, with the reason."""
-    return classify_sensor_lines(lines, sep).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(classify_sensor_lines(lines, sep), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
