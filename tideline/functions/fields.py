@@ -38,7 +38,8 @@ def _split_pattern(sep: str) -> str:
 def _strip_trailing(value: Column, sep: str) -> Column:
     if sep == " ":
         return F.rtrim(value)  # rtrim removes U+0020 only
-    return F.regexp_replace(value, "(?:" + _quoted(sep) + ")+\\z", "")
+    # Most lines do not end with a separator; skip the regular expression for them.
+    return F.when(value.endswith(sep), F.regexp_replace(value, "(?:" + _quoted(sep) + ")+\\z", "")).otherwise(value)
 
 
 def split_fields(value: Column | str, sep: str = ",") -> Column:
