@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import adclicks, clickstream, ingest, text
+from tideline.operators import adclicks, clickstream, ingest, sensors, text
 from tideline.session import get_session, new_work_dir
 from tideline.sinks.files import write_lines, write_lines_hourly
-from tideline.sources.tables import LINE_SCHEMA
+from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
+from tideline.sinks.keyvalue import write_hash_entries
+from tideline.sinks.topics import KafkaTarget, publish
+from tideline.sources.tables import LINE_SCHEMA, READING_SCHEMA
 from tideline.sources.text_files import read_text_lines
 
 
@@ -87,6 +91,39 @@ def uv_daily_job(
     return spark.read.parquet(output_path)
 
 
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Typed sensor readings ``seq, id, ts, vc``."""
+    return spark.read.schema(READING_SCHEMA).parquet(path)
+
+
+def sensor_store_upsert_job(spark: SparkSession, readings_path: str, target: JdbcTarget) -> DataFrame:
+    """Upsert each sensor's latest reading into the keyed SQL table ``target``.
+
+    The readings are reduced to one row per id before the merge, so running
+    the job again over the same readings leaves the table unchanged. Returns
+    the rows that were merged.
+    """
+    changes = sensors.latest_for_store(read_readings(spark, readings_path)).persist()
+    try:
+        upsert_jdbc(changes, target)
+        return changes
+    finally:
+        changes.unpersist()
+
+
+def sensor_hash_job(
+    spark: SparkSession, readings_path: str, client_factory, hash_name: str = sensors.DEFAULT_HASH
+) -> None:
+    """Set one hash field per sensor to its last-arrived reading as JSON."""
+    write_hash_entries(sensors.hash_entries(read_readings(spark, readings_path), hash_name), client_factory)
+
+
+def sensor_topic_job(spark: SparkSession, readings_path: str, target: KafkaTarget) -> None:
+    """Publish every reading as a keyless JSON message."""
+    publish(sensors.topic_messages(read_readings(spark, readings_path)), target.bootstrap_servers, target.topic,
+            target.acks)
+
+
 INGESTERS = {
     "behavior": (ingest.ingest_behavior, ingest.behavior_quarantine),
     "ad_clicks": (ingest.ingest_ad_clicks, ingest.ad_click_quarantine),
@@ -124,13 +161,22 @@ def ingest_job(
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tideline.plans.jobs")
     parser.add_argument("job", choices=["ad-clicks", "ad-clicks-hourly", "word-count", "pv-total", "uv-daily",
-                                        "ingest-behavior", "ingest-ad-clicks", "ingest-sensor"])
+                                        "ingest-behavior", "ingest-ad-clicks", "ingest-sensor", "sensor-store-upsert",
+                                        "sensor-topic"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output")
     parser.add_argument("--quarantine")
     parser.add_argument("--format", default=None, choices=["parquet", "text"])
     parser.add_argument("--on-malformed", default="drop", choices=list(ingest.ON_MALFORMED))
     parser.add_argument("--master")
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--jdbc-table", default="sensor")
+    parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
+    parser.add_argument("--jdbc-dialect", default="merge", choices=["merge", "mysql"])
+    parser.add_argument("--kafka-servers")
+    parser.add_argument("--topic")
+    parser.add_argument("--acks", default="0")
     args = parser.parse_args(argv)
     spark = get_session("tideline-" + args.job, master=args.master)
     fmt = args.format or ("text" if args.job == "word-count" else "parquet")
@@ -144,6 +190,14 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"pv": pv_total_job(spark, args.input, fmt)}))
     elif args.job == "uv-daily":
         uv_daily_job(spark, args.input, args.output, fmt)
+    elif args.job == "sensor-store-upsert":
+        props = {"user": args.jdbc_user} if args.jdbc_user else {}
+        if args.jdbc_password_env:
+            props["password"] = os.environ[args.jdbc_password_env]
+        target = JdbcTarget(args.jdbc_url, args.jdbc_table, "id", props, dialect=args.jdbc_dialect)
+        sensor_store_upsert_job(spark, args.input, target)
+    elif args.job == "sensor-topic":
+        sensor_topic_job(spark, args.input, KafkaTarget(args.kafka_servers, args.topic, args.acks))
     else:
         kind = {"ingest-behavior": "behavior", "ingest-ad-clicks": "ad_clicks", "ingest-sensor": "sensor"}[args.job]
         ingest_job(spark, kind, args.input, args.output, args.quarantine, fmt, args.on_malformed)

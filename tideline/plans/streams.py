@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
+from tideline.sinks.topics import KafkaTarget, start_publishing
 from tideline.sinks.tables import VersionedTable
 from tideline.sources.tables import STORE_SCHEMA
+from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
 from tideline.streaming import pipelines as P
 from tideline.streaming import stateful
@@ -218,12 +220,26 @@ def stream_sensor_peak_running(
     return _append_job(spark, rows, work_dir, stateful.PEAK_ROW, trigger)
 
 
-def stream_sensor_to_topic(spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None):
-    """Keyless JSON messages, one per reading, appended to a file-backed topic.
+def stream_sensor_to_topic(
+    spark,
+    readings_path: str,
+    work_dir: str,
+    max_files: int | None = None,
+    trigger=None,
+    kafka: KafkaTarget | None = None,
+):
+    """Keyless JSON messages, one per reading.
 
-    :func:`tideline.sinks.topics.start_publishing` sends the same rows to Kafka.
+    With ``kafka`` they are published to that topic (at least once) and the
+    function returns after the available readings were sent; without it they
+    are appended to a file-backed topic under ``work_dir``, which is returned.
     """
     rows = sensors.topic_messages(reading_stream(spark, readings_path, max_files))
+    if kafka is not None:
+        P.await_done(
+            start_publishing(rows, kafka.bootstrap_servers, kafka.topic, f"{work_dir}/checkpoint", kafka.acks, trigger)
+        )
+        return rows.sparkSession.createDataFrame([], "seq BIGINT, key BINARY, value STRING")
     return _append_job(spark, rows, work_dir, "seq BIGINT, key BINARY, value STRING", trigger)
 
 
@@ -323,10 +339,15 @@ def stream_first_seen_words(spark, lines_path: str, work_dir: str, max_files: in
 
 
 # --- message topics ----------------------------------------------------------------------
+# ``messages_path`` is a folder receiving captured messages as files, or a
+# :class:`KafkaSource` to subscribe to the topics of a live cluster.
 
 
-def _topic_stream(spark, messages_path: str, topics, max_files: int | None) -> DataFrame:
-    return select_topics(message_stream(spark, messages_path, max_files), topics)
+def _topic_stream(spark, messages: str | KafkaSource, topics, max_files: int | None) -> DataFrame:
+    """Messages of ``topics``: from a live cluster, or a folder of captured messages."""
+    if isinstance(messages, KafkaSource):
+        return select_topics(messages.read(spark, topics), topics)
+    return select_topics(message_stream(spark, messages, max_files), topics)
 
 
 def topic_values(

@@ -49,3 +49,28 @@ def write_hash_entries(
     entries.select("hash", "field", "value").foreachPartition(
         lambda rows: _write_partition(rows, client_factory, pipeline_size)
     )
+
+
+class RedisClusterFactory:
+    """Picklable factory of Redis cluster clients for :func:`write_hash_entries`.
+
+    ``nodes`` are ``(host, port)`` pairs supplied by the caller. The client
+    library is imported on the executors when the factory is called, so the
+    driver does not need it.
+    """
+
+    def __init__(self, nodes: list[tuple[str, int]], timeout_seconds: float = 2.0, password: str | None = None):
+        self.nodes = list(nodes)
+        self.timeout_seconds = timeout_seconds
+        self.password = password
+
+    def __call__(self):
+        try:
+            from redis.cluster import ClusterNode, RedisCluster
+        except ImportError as exc:
+            raise RuntimeError("the redis package is needed on the executors to write hashes") from exc
+        return RedisCluster(
+            startup_nodes=[ClusterNode(host, port) for host, port in self.nodes],
+            socket_timeout=self.timeout_seconds,
+            password=self.password,
+        )

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+@dataclass
+class KafkaTarget:
+    """A topic to publish to; addresses come from the caller."""
+
+    bootstrap_servers: str
+    topic: str
+    acks: str = "0"
+
+
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str, acks: str = "0") -> None:
     """Write ``key, value`` rows of a batch DataFrame to ``topic``."""
     (

@@ -7,6 +7,7 @@ text: ``topic, kafka_partition, kafka_offset, ts, value``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,29 @@ def read_kafka_topic(
     )
 
 
+@dataclass
+class KafkaSource:
+    """A live Kafka cluster to read topics from; addresses come from the caller.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch the way ``max_files``
+    does for file input.
+    """
+
+    bootstrap_servers: str
+    starting_offsets: str = "earliest"
+    max_offsets_per_trigger: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, topics: str | Iterable[str], streaming: bool = True) -> DataFrame:
+        options = dict(self.options)
+        if self.max_offsets_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        return read_kafka_topic(
+            spark, self.bootstrap_servers, topics, starting_offsets=self.starting_offsets,
+            streaming=streaming, options=options,
+        )
+
+
 def topic_values(messages: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     """Non-null message values of ``topics``; redelivered messages stay.
 

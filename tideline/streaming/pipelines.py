@@ -158,6 +158,19 @@ def start_running_count(
     return start_foreach_batch(rows, handle, checkpoint, "append", trigger, name)
 
 
+def start_console(
+    df: DataFrame, label: str | None = None, mode: str = "update", trigger: dict | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Print every micro-batch, optionally with a ``label`` column in front."""
+    if label is not None:
+        df = df.select(F.lit(label).alias("label"), *df.columns)
+    writer = df.writeStream.outputMode(mode).format("console").option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
+
 def await_done(query: StreamingQuery) -> None:
     """Block until a query with an ``availableNow`` trigger has stopped; re-raise its error."""
     query.awaitTermination()

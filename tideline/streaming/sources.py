@@ -36,3 +36,12 @@ def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Captured bus messages as a stream, shaped like the Kafka source."""
     return table_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP text server as ``value``.
+
+    A socket cannot replay data after a failure, so results are not
+    fault-tolerant; production jobs read files or Kafka instead.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
