@@ -5,7 +5,7 @@ import pytest
 
 from tests.conftest import tables
 from tideline.plans import batch
-from tideline.plans import reference_sql as sql
+from tideline.plans import duckdb_sql as sql
 
 TABLES = ["behavior_lines", "ad_click_lines", "sensor_lines", "sensor_readings", "sensor_store", "text_lines", "messages"]
 
@@ -75,7 +75,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_duckdb_sql(spark, folder, name):
     df = getattr(batch, name)(spark, folder)
     got = canonical(tuple(r) for r in df.collect())
     con = duck(folder)

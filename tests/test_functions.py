@@ -18,7 +18,7 @@ from tideline.functions import (
 
 
 def java_split(value: str, sep: str) -> list[str]:
-    """Brute-force reference: split at every separator, drop trailing empties."""
+    """Brute force: split at every separator, drop trailing empties."""
     if value == "":
         return [""]
     parts = value.split(sep)
@@ -30,7 +30,7 @@ def java_split(value: str, sep: str) -> list[str]:
 SPLIT_CASES = ["", ",,,", ",a", "a,,b,,", "a,b", "a", " , ", "a,,", ",", "x,y,z,", "é,中,😫"]
 
 
-def test_split_fields_matches_reference(spark):
+def test_split_fields_matches_brute_force(spark):
     df = spark.createDataFrame([(v,) for v in SPLIT_CASES], "value STRING")
     got = {r["value"]: list(r["f"]) for r in df.select("value", split_fields(F.col("value")).alias("f")).collect()}
     assert got == {v: java_split(v, ",") for v in SPLIT_CASES}

@@ -2,8 +2,9 @@
 
 A page view is a line with at least five fields whose fourth field equals
 ``pv`` ignoring case, without trimming (``' pv'`` is not one). Totals count
-page-view lines without parsing any number, as the original page-view job
-does; per-user and per-day figures need the numeric fields to be valid.
+page-view lines without parsing any number, so junk in a user id or time
+does not hide a view; per-user and per-day figures need the numeric fields
+to be valid.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ the final result read back from the sink. ``work_dir`` holds the checkpoint
 and the outputs; running the same function again with the same ``work_dir``
 resumes from the checkpoint and processes only files that arrived since.
 Long-running deployments call the ``start_*`` functions of
-:mod:`tideline.streaming.pipelines` with a processing-time trigger instead.
+:mod:`tideline.streaming.launch` with a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tideline.sinks.tables import VersionedTable
 from tideline.sources.tables import STORE_SCHEMA
 from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
-from tideline.streaming import pipelines as P
+from tideline.streaming import launch as P
 from tideline.streaming import stateful
 from tideline.streaming.epochs import latest_epoch_rows, latest_per_key, write_epoch
 from tideline.streaming.sources import line_stream, message_stream, reading_stream

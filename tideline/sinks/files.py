@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 
-# Folder names of hourly buckets, as the original row-format file sink names them.
+# Folder names of hourly buckets: date and hour of the time of writing, yyyy-MM-dd--HH.
 HOURLY_BUCKET_FORMAT = "%Y-%m-%d--%H"
 
 
