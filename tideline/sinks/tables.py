@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.sensors import upsert
-from tideline.streaming.epochs import EPOCH, epoch_path, latest_epoch_rows, read_epochs, write_epoch
+from tideline.streaming.epochs import EPOCH, epoch_path, latest_epoch_rows, read_epoch, read_epochs, write_epoch
 
 
 class VersionedTable:
@@ -44,7 +44,15 @@ class VersionedTable:
             raise
 
     def version_before(self, epoch_id: int) -> DataFrame:
-        """The table as left by the newest version older than ``epoch_id``."""
+        """The table as left by the newest version older than ``epoch_id``.
+
+        Each micro-batch writes a version and micro-batch ids are consecutive,
+        so this normally reads version ``epoch_id - 1`` directly and lists the
+        versions only when that one is missing.
+        """
+        previous = read_epoch(self.spark, self.root, epoch_id - 1, self.schema) if epoch_id > 0 else None
+        if previous is not None:
+            return previous
         older = [v for v in self._versions() if v < epoch_id]
         if older:
             return self.spark.read.schema(self.schema).parquet(epoch_path(self.root, older[-1]))

@@ -47,15 +47,36 @@ def latest_epoch_rows(changes: DataFrame) -> DataFrame:
     return changes.join(F.broadcast(newest), on=EPOCH, how="left_semi").drop(EPOCH)
 
 
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
+def read_epoch(spark: SparkSession, root: str, epoch_id: int, schema: str) -> DataFrame | None:
+    """The rows one epoch wrote, or None when that epoch wrote nothing."""
+    try:
+        return spark.read.schema(schema).parquet(epoch_path(root, epoch_id))
+    except Exception as exc:
+        if _missing(exc):
+            return None
+        raise
+
+
 def value_before(spark: SparkSession, root: str, epoch_id: int, column: str, schema: str):
     """The ``column`` value written by the highest epoch below ``epoch_id``, or None.
 
     Used for the one-number state some writers carry between micro-batches.
+    Every micro-batch writes its state, and micro-batch ids are consecutive,
+    so normally only the folder of ``epoch_id - 1`` is read; all folders are
+    searched only when that one is missing.
     """
+    previous = read_epoch(spark, root, epoch_id - 1, schema) if epoch_id > 0 else None
+    if previous is not None:
+        row = previous.agg(F.max(column).alias("v")).first()
+        return None if row is None else row["v"]
     try:
         rows = read_epochs(spark, root, schema)
     except Exception as exc:  # the folder does not exist before the first epoch
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if _missing(exc):
             return None
         raise
     row = rows.where(F.col(EPOCH) < epoch_id).agg(F.max_by(column, EPOCH).alias("v")).first()
