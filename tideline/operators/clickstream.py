@@ -82,12 +82,10 @@ def pv_per_user(lines: DataFrame) -> DataFrame:
 
 def first_visits(lines: DataFrame, unit: str = "seconds", zone: str = "UTC") -> DataFrame:
     """First page view of each user on each day: ``user_id, day, first_seq, ts``."""
-    first = F.min(F.struct("seq", "ts")).alias("first")
     return (
         dated_page_views(lines, unit, zone)
         .groupBy("user_id", "day")
-        .agg(first)
-        .select("user_id", "day", F.col("first.seq").alias("first_seq"), F.col("first.ts").alias("ts"))
+        .agg(F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("ts"))
     )
 
 

@@ -21,7 +21,8 @@ DEFAULT_HASH = "watersensor"
 def sensor_peak(readings: DataFrame) -> DataFrame:
     """Reading with the highest ``vc`` per id, the later arrival winning ties.
 
-    Readings without ``vc`` are skipped. Columns ``id, seq, ts, vc``.
+    Readings without ``vc`` are skipped. Columns ``id, seq, ts, vc``. The
+    order is the pair ``(vc, seq)``, so the maximum is taken over a struct.
     """
     best = F.max(F.struct("vc", "seq", "ts")).alias("best")
     return (
@@ -33,9 +34,15 @@ def sensor_peak(readings: DataFrame) -> DataFrame:
 
 
 def sensor_latest(readings: DataFrame) -> DataFrame:
-    """Last-arrived reading per id (``vc`` may be null): ``id, seq, ts, vc``."""
-    last = F.max(F.struct("seq", "ts", "vc")).alias("last")
-    return readings.groupBy("id").agg(last).select("id", "last.seq", "last.ts", "last.vc")
+    """Last-arrived reading per id (``vc`` may be null): ``id, seq, ts, vc``.
+
+    ``seq`` is unique, so ``max_by(..., seq)`` names one reading; unlike a
+    maximum over a struct it keeps a fixed-width buffer and runs as a hash
+    aggregate (several times faster than the sort-based plan a struct needs).
+    """
+    return readings.groupBy("id").agg(
+        F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"), F.max_by("vc", "seq").alias("vc")
+    )
 
 
 def sensor_peak_running(readings: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -91,12 +98,10 @@ def hash_entries(readings: DataFrame, hash_name: str = DEFAULT_HASH) -> DataFram
 def latest_for_store(readings: DataFrame) -> DataFrame:
     """Rows to upsert into the keyed store: ``id, vc, ts`` of each id's latest
     reading that has a ``vc``, with ``ts`` as decimal text."""
-    last = F.max(F.struct("seq", "ts", "vc")).alias("last")
     return (
         readings.where(F.col("vc").isNotNull())
         .groupBy("id")
-        .agg(last)
-        .select("id", F.col("last.vc").cast("bigint").alias("vc"), F.col("last.ts").cast("string").alias("ts"))
+        .agg(F.max_by("vc", "seq").cast("bigint").alias("vc"), F.max_by("ts", "seq").cast("string").alias("ts"))
     )
 
 

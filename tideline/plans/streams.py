@@ -134,11 +134,9 @@ def stream_first_visits(
     if expire_after:
         views = views.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", expire_after)
         keys.append(F.window("event_time", "1 day").alias("day_window"))
-    firsts = (
-        views.groupBy(*keys)
-        .agg(F.min(F.struct("seq", "ts")).alias("first"), F.max("seq").alias("last_seq"))
-        .select("user_id", "day", F.col("first.seq").alias("first_seq"), F.col("first.ts").alias("ts"), "last_seq")
-    )
+    firsts = views.groupBy(*keys).agg(
+        F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("ts"), F.max("seq").alias("last_seq")
+    ).select("user_id", "day", "first_seq", "ts", "last_seq")
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_first_occurrences(firsts, output, f"{work_dir}/state", checkpoint, trigger))
     schema = "user_id BIGINT, day STRING, first_seq BIGINT, ts BIGINT"
