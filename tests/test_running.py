@@ -76,3 +76,16 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = rows(running_count(df.repartition(1), ["key"], ["seq"], rows_per_bucket=9).select("seq", "n"))
     b = rows(running_count(df.repartition(17), ["key"], ["seq"], rows_per_bucket=9).select("seq", "n"))
     assert a == b
+
+
+def test_buckets_stay_balanced_across_gaps(spark):
+    # Made-up arrival numbers in two dense runs far apart, as after a gap between files.
+    seqs = list(range(1, 601)) + list(range(10**15, 10**15 + 600))
+    df = spark.createDataFrame([(s, "k") for s in seqs], "seq BIGINT, key STRING")
+    from tideline.operators.running import _bucketed
+
+    tagged, n_buckets = _bucketed(df, "seq", rows_per_bucket=100)
+    sizes = sorted(r["count"] for r in tagged.groupBy("_bucket").count().collect())
+    assert n_buckets >= 10 and max(sizes) <= 200
+    got = rows(running_count(df, ["key"], ["seq"], rows_per_bucket=100).select("seq", "n"))
+    assert [n for _, n in got] == list(range(1, 1201))

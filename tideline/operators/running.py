@@ -14,19 +14,22 @@ ranges of ``seq`` ("buckets"):
 
 A hot key is thereby split into as many independent tasks as there are
 buckets. The bucket count is derived from the row count and capped, so the
-per-bucket table of a global aggregate has a proven bound and is broadcast.
+per-bucket table of a global aggregate has a proven bound and is broadcast;
+bucket boundaries are approximate quantiles of ``seq``, so buckets stay
+balanced when arrival numbers have gaps.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Target rows per bucket, and the cap on buckets (which bounds the carry table).
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1 << 18
+MAX_BUCKETS = 1 << 16
 
 _BUCKET = "_bucket"
 
@@ -34,19 +37,24 @@ _BUCKET = "_bucket"
 def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
     """``df`` with a bucket column over ranges of ``seq``, and the bucket count.
 
-    Runs one small aggregate (min, max and count of ``seq``). Buckets are equal
-    ranges of ``seq``, which is dense in arrival-numbered logs; the bucket
-    number never decreases as ``seq`` grows.
+    Runs small aggregates over ``seq`` first: its row count, then, when more
+    than one bucket is needed, approximate quantiles that become the bucket
+    boundaries. Quantile boundaries give buckets of about ``rows_per_bucket``
+    rows however ``seq`` is spread, including large gaps between files. The
+    bucket number never decreases as ``seq`` grows.
     """
-    stats = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
-        return df.withColumn(_BUCKET, F.lit(0).cast("long")), 1
+    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    n_buckets = (hi - lo) // width + 1
-    bucket = F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)).cast("long")
-    return df.withColumn(_BUCKET, bucket), n_buckets
+    if n_buckets == 1:
+        return df.withColumn(_BUCKET, F.lit(0).cast("long")), 1
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    accuracy = min(max(10_000, 20 * n_buckets), 1 << 22)
+    bounds = df.agg(F.percentile_approx(seq, fractions, accuracy).alias("q")).first()["q"]
+    splits = [-math.inf, *sorted({float(b) for b in bounds}), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_bucket_value")
+    tagged = bucketizer.transform(df.withColumn("_seq_value", F.col(seq).cast("double")))
+    tagged = tagged.withColumn(_BUCKET, F.col("_bucket_value").cast("long")).drop("_seq_value", "_bucket_value")
+    return tagged, len(splits) - 1
 
 
 def _join_carry(tagged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
