@@ -22,6 +22,7 @@ PAIRS = {
     "pv_total_salted": sql.PV_TOTAL,
     "pv_running": sql.PV_RUNNING,
     "pv_per_user": sql.PV_PER_USER,
+    "pv_running_per_user": sql.PV_RUNNING_PER_USER,
     "first_visits": sql.FIRST_VISITS,
     "uv_daily": sql.UV_DAILY,
     "pv_uv_daily_report": sql.PV_UV_DAILY_REPORT,

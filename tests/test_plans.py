@@ -8,7 +8,7 @@ from tideline.plans import batch
 BATCH_QUERIES = [
     "ingest_ad_clicks", "ad_click_quarantine", "ad_clicks_by_province", "ad_click_count_lines", "ad_clicks_time_bounded",
     "ingest_behavior", "behavior_quarantine", "page_view_lines", "pv_total", "pv_total_salted", "pv_running",
-    "pv_per_user", "first_visits", "uv_daily", "pv_uv_daily_report", "uv_daily_approx", "ingest_sensor_keep",
+    "pv_running_per_user", "pv_per_user", "first_visits", "uv_daily", "pv_uv_daily_report", "uv_daily_approx", "ingest_sensor_keep",
     "ingest_sensor_drop", "sensor_line_quarantine", "sensor_file_peak", "sensor_peak_running", "sensor_peak",
     "sensor_latest", "sensor_json", "sensor_text_lines", "sensor_topic_messages", "sensor_hash_entries",
     "sensor_store_upsert", "tokens", "word_count", "word_count_running", "first_seen_words", "union_lines",

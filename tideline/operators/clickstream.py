@@ -60,6 +60,19 @@ def pv_running(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
     return running_count(views, [], ["seq"], out="pv", rows_per_bucket=rows_per_bucket).select("seq", "pv")
 
 
+def pv_running_per_user(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """For each valid page view in arrival order: ``seq, user_id`` and the
+    user's page views so far, ``pv``.
+
+    A crawler holding a large share of all lines is split over arrival ranges
+    like any other hot key (see :mod:`tideline.operators.running`).
+    """
+    views = valid_page_views(lines).select("seq", "user_id")
+    return running_count(views, ["user_id"], ["seq"], out="pv", rows_per_bucket=rows_per_bucket).select(
+        "seq", "user_id", "pv"
+    )
+
+
 def valid_page_views(lines: DataFrame) -> DataFrame:
     """Page views whose numeric fields are valid: ``seq, user_id, ts``."""
     typed = classify_behavior(lines)

@@ -76,6 +76,10 @@ def pv_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clickstream.pv_running(_lines(spark, tables_dir, "behavior_lines"))
 
 
+def pv_running_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clickstream.pv_running_per_user(_lines(spark, tables_dir, "behavior_lines"))
+
+
 def pv_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clickstream.pv_per_user(_lines(spark, tables_dir, "behavior_lines"))
 

@@ -75,6 +75,9 @@ SELECT count(*) AS pv FROM page_views"""
 PV_RUNNING = f"""WITH {_BEHAVIOR}
 SELECT seq, row_number() OVER (ORDER BY seq) AS pv FROM page_views"""
 
+PV_RUNNING_PER_USER = f"""WITH {_BEHAVIOR}
+SELECT seq, user_id, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS pv FROM valid_page_views"""
+
 PV_PER_USER = f"""WITH {_BEHAVIOR}
 SELECT user_id, count(*) AS pv FROM valid_page_views GROUP BY user_id"""
 
