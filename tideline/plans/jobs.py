@@ -142,19 +142,15 @@ def ingest_job(
 ) -> DataFrame:
     """Parse raw lines into a typed table and, optionally, a quarantine table.
 
-    The lines are read once with a fixed schema and cached for the two writes.
+    The two outputs are two scans of the input rather than one cached copy:
+    re-reading two columns of Parquet costs less than caching a whole log
+    that may not fit in the cluster's memory.
     """
     ingest_fn, quarantine_fn = INGESTERS[kind]
     lines = read_lines(spark, input_path, input_format)
+    ingest_fn(lines, on_malformed=on_malformed).write.mode("overwrite").parquet(output_path)
     if quarantine_path:
-        lines = lines.persist()
-    try:
-        ingest_fn(lines, on_malformed=on_malformed).write.mode("overwrite").parquet(output_path)
-        if quarantine_path:
-            quarantine_fn(lines).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        if quarantine_path:
-            lines.unpersist()
+        quarantine_fn(lines).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(output_path)
 
 

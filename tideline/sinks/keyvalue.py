@@ -10,14 +10,13 @@ and replayed micro-batches are harmless.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
-# The functions below run in executor Python workers. Ship them by value so
-# the workers need numpy and pandas but not this package installed.
+# The partition writer runs in executor Python workers. Ship this module by
+# value so the workers do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIPELINE_SIZE = 500
