@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
     """Every line of every file under ``path`` as ``(file, block, line_id, value)``.
 
+    Lines end at ``\\n``; a ``\\r`` before it is dropped, and a lone ``\\r``
+    stays inside the line.
+
     ``line_id`` increases with the position inside one file split, so
     ``(file, block, line_id)`` sorts lines in file order. It is not a dense
     line number; order-dependent operators take tables that carry their own
     ``seq``.
     """
-    return (
+    lines = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
+        .option("lineSep", "\n")
         .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            "value",
-        )
+    )
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_replace("value", "\r\\z", "").alias("value"),
     )
