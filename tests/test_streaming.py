@@ -202,3 +202,18 @@ def test_message_streams(spark, scratch):
     assert rows(words) == [("", 1), ("a", 3), ("b", 2), ("c", 1)]
     first = run_in_two_starts(streams.topic_values, spark, os.path.join(scratch, "t"), data, MESSAGE_TYPES)
     assert rows(first) == [(0, 0, "a b"), (0, 4, ""), (0, 6, "a b")]
+
+
+def test_first_visits_with_expiry_ignore_lines_for_closed_days(spark, scratch):
+    day = 86400
+    base = 1717372800
+    batches = [
+        [(1, "f", f"1,1,1,pv,{base + 10}"), (2, "f", f"1,1,1,pv,{base + 5}")],  # same pair twice in one batch
+        [(3, "f", f"2,1,1,pv,{base + 3 * day}")],  # moves the watermark past day one
+        [(4, "f", f"3,1,1,pv,{base + 3 * day + 5}")],  # day one's state is evicted after this batch
+        [(5, "f", f"4,1,1,pv,{base + 30}")],  # too late for day one: ignored
+    ]
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, batches, LINE_TYPES)
+    got = rows(streams.stream_first_visits(spark, arrivals, work, max_files=1, expire_after="1 day"))
+    assert got == [(1, "2024-06-03", 1, base + 10), (2, "2024-06-06", 3, base + 3 * day), (3, "2024-06-06", 4, base + 3 * day + 5)]
