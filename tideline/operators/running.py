@@ -13,7 +13,10 @@ ranges of ``seq`` ("buckets"):
 4. join the carry back and finish with a window over ``(keys, bucket)``.
 
 A hot key is thereby split into as many independent tasks as there are
-buckets. The bucket count is derived from the row count and capped, so the
+buckets. The input is read by three jobs (sizing, per-bucket aggregate,
+final pass), so it is first written once to the session's checkpoint
+folder; the later jobs read that narrow copy instead of re-parsing the log,
+and the copy cuts the lineage should an executor be lost. The bucket count is derived from the row count and capped, so the
 per-bucket table of a global aggregate has a proven bound and is broadcast;
 bucket boundaries are approximate quantiles of ``seq``, so buckets stay
 balanced when arrival numbers have gaps.
@@ -27,29 +30,42 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.session import new_work_dir
+
 # Target rows per bucket, and the cap on buckets (which bounds the carry table).
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 16
+# A global running count also wants a few buckets per core, but none smaller than this.
+MIN_ROWS_PER_BUCKET = 50_000
+# Sampled rows per bucket used to place the bucket boundaries.
+SAMPLE_ROWS_PER_BUCKET = 2_000
 
 _BUCKET = "_bucket"
 
 
-def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int, min_buckets: int = 1) -> tuple[DataFrame, int]:
     """``df`` with a bucket column over ranges of ``seq``, and the bucket count.
 
-    Runs small aggregates over ``seq`` first: its row count, then, when more
-    than one bucket is needed, approximate quantiles that become the bucket
-    boundaries. Quantile boundaries give buckets of about ``rows_per_bucket``
-    rows however ``seq`` is spread, including large gaps between files. The
-    bucket number never decreases as ``seq`` grows.
+    The row count comes first, then approximate quantiles of ``seq`` over a
+    sample, which become the bucket boundaries. Quantile boundaries give
+    buckets of about equal size however ``seq`` is spread, including large
+    gaps between files. There are at least ``min_buckets``
+    buckets (never smaller than ``MIN_ROWS_PER_BUCKET`` rows) and enough to keep
+    them near ``rows_per_bucket`` rows. The bucket number never decreases as
+    ``seq`` grows.
     """
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    n = df.count()
+    wanted = max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET))
+    n_buckets = max(1, min(MAX_BUCKETS, wanted))
     if n_buckets == 1:
         return df.withColumn(_BUCKET, F.lit(0).cast("long")), 1
+    # Boundaries from a sample of about SAMPLE_ROWS_PER_BUCKET rows per bucket; the
+    # sample only places boundaries, every row is still bucketed and counted.
+    fraction = min(1.0, SAMPLE_ROWS_PER_BUCKET * n_buckets / n)
+    sample = df.select(seq) if fraction >= 1.0 else df.select(seq).sample(fraction=fraction, seed=17)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = min(max(10_000, 20 * n_buckets), 1 << 22)
-    bounds = df.agg(F.percentile_approx(seq, fractions, accuracy).alias("q")).first()["q"]
+    bounds = sample.agg(F.percentile_approx(seq, fractions, accuracy).alias("q")).first()["q"] or []
     splits = [-math.inf, *sorted({float(b) for b in bounds}), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_bucket_value")
     tagged = bucketizer.transform(df.withColumn("_seq_value", F.col(seq).cast("double")))
@@ -57,6 +73,28 @@ def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame,
     return tagged, len(splits) - 1
 
 
+def _materialized(df: DataFrame, materialize: bool) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Parquet rather than ``DataFrame.checkpoint``: later jobs read only the
+    columns they need and the row count comes from file footers.
+    """
+    if not materialize:
+        return df
+    path = new_work_dir(df.sparkSession, "running-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _min_buckets(df: DataFrame, keys: list[str]) -> int:
+    """Without keys the buckets are the only source of parallelism: ask for a
+    few per core. With keys, hashing the keys spreads the work already, and
+    more buckets would only multiply the per-bucket table."""
+    if keys:
+        return 1
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def _join_carry(tagged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
     on = [*keys, _BUCKET]
     if not keys:
@@ -72,15 +110,18 @@ def running_count(
     *,
     out: str = "n",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    materialize: bool = True,
 ) -> DataFrame:
     """``df`` plus ``out``: rows with the same ``keys`` at or before this one.
 
     ``order`` lists the arrival-order columns, most significant first; the
     first must be an integer arrival number. Order values must be unique
-    within a key. With ``keys=[]`` this is a global running count.
+    within a key. With ``keys=[]`` this is a global running count. Pass
+    ``materialize=False`` when ``df`` is already cached or cheap to recompute.
     """
     seq = order[0]
-    tagged, _ = _bucketed(df, seq, rows_per_bucket)
+    df = _materialized(df, materialize)
+    tagged, _ = _bucketed(df, seq, rows_per_bucket, _min_buckets(df, keys))
     per_bucket = tagged.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_in_bucket"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
@@ -102,6 +143,7 @@ def running_max(
     *,
     out: str = "running_max",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    materialize: bool = True,
 ) -> DataFrame:
     """``df`` plus ``out``: the largest ``value`` among rows of the same keys
     at or before this one in ``order``.
@@ -110,7 +152,8 @@ def running_max(
     with the highest ``vc``, the later arrival winning ties.
     """
     seq = order[0]
-    tagged, _ = _bucketed(df.withColumn("_value", value), seq, rows_per_bucket)
+    df = _materialized(df.withColumn("_value", value), materialize)
+    tagged, _ = _bucketed(df, seq, rows_per_bucket, _min_buckets(df, keys))
     per_bucket = tagged.groupBy(*keys, _BUCKET).agg(F.max("_value").alias("_bucket_max"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, _BUCKET, F.max("_bucket_max").over(before).alias("_carry"))

@@ -149,7 +149,7 @@ def start_running_count(
         batch.persist()
         try:
             carried = value_before(spark, state, epoch_id, "total", "total BIGINT") or 0
-            numbered = running_count(batch, [], ["seq"], out=out)
+            numbered = running_count(batch, [], ["seq"], out=out, materialize=False)
             write_epoch(numbered.withColumn(out, F.col(out) + F.lit(carried)), output, epoch_id)
             write_epoch(_one_number(spark, "total", carried + batch.count()), state, epoch_id)
         finally:
