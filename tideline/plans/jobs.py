@@ -155,6 +155,7 @@ def ingest_job(
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: run one job over the given input and output locations."""
     parser = argparse.ArgumentParser(prog="tideline.plans.jobs")
     parser.add_argument("job", choices=["ad-clicks", "ad-clicks-hourly", "word-count", "pv-total", "uv-daily",
                                         "ingest-behavior", "ingest-ad-clicks", "ingest-sensor", "sensor-store-upsert",

@@ -202,11 +202,13 @@ def stream_ad_clicks_by_province(
 
 
 def stream_sensor_latest(spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None):
+    """Live last-arrived reading per sensor; each micro-batch updates the sensors it touched."""
     updates = sensors.sensor_latest(reading_stream(spark, readings_path, max_files))
     return _changelog_job(spark, updates, work_dir, "id STRING, seq BIGINT, ts BIGINT, vc INT", ["id"], trigger)
 
 
 def stream_sensor_peak(spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None):
+    """Live peak reading per sensor; each micro-batch updates the sensors it touched."""
     updates = sensors.sensor_peak(reading_stream(spark, readings_path, max_files))
     return _changelog_job(spark, updates, work_dir, "id STRING, seq BIGINT, ts BIGINT, vc INT", ["id"], trigger)
 
@@ -214,6 +216,7 @@ def stream_sensor_peak(spark, readings_path: str, work_dir: str, max_files: int
 def stream_sensor_peak_running(
     spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
+    """One row per reading with its sensor's peak so far, appended as readings arrive."""
     rows = stateful.running_peaks(reading_stream(spark, readings_path, max_files))
     return _append_job(spark, rows, work_dir, stateful.PEAK_ROW, trigger)
 
@@ -379,11 +382,13 @@ def union_word_count(spark, messages_path: str, work_dir: str, max_files: int |
 
 
 def stream_union_lines(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
+    """Lines of both topics merged into one appended table."""
     first, second = _two_topics(spark, messages_path, max_files)
     return _append_job(spark, combine.union_lines(first, second), work_dir, "value STRING", trigger)
 
 
 def stream_tagged_merge(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
+    """Lines of both topics, suffixed with their topic, appended as they arrive."""
     first, second = _two_topics(spark, messages_path, max_files)
     return _append_job(spark, combine.tagged_merge(first, second), work_dir, "value STRING", trigger)
 
