@@ -12,6 +12,8 @@ Long-running deployments call the ``start_*`` functions of
 
 from __future__ import annotations
 
+import contextlib
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,38 @@ AD_CLICK_ROW = "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city
 READING_ROW = "seq BIGINT, id STRING, ts BIGINT, vc INT"
 
 
+@contextlib.contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state partitions.
+
+    A stateful query fixes its partition count at its first start (it is kept
+    in the checkpoint), and adaptive execution does not coalesce streaming
+    shuffles, so the count is worth choosing. Queries copy the session
+    settings when they start; the session's own value is restored after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _stream_job(job):
+    """Give a streaming job a ``state_partitions`` keyword (default: the session's setting)."""
+
+    @functools.wraps(job)
+    def run(spark, *args, state_partitions: int | None = None, **kwargs):
+        with _shuffle_partitions(spark, state_partitions):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def _paths(work_dir: str) -> tuple[str, str]:
     return f"{work_dir}/output", f"{work_dir}/checkpoint"
 
@@ -71,18 +105,21 @@ def _changelog_job(spark, updates: DataFrame, work_dir: str, schema: str, keys:
 # --- ingestion ---------------------------------------------------------------------------
 
 
+@_stream_job
 def stream_ingest_behavior(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Typed behaviour rows appended per micro-batch; equals batch ingestion."""
     rows = ingest.ingest_behavior(line_stream(spark, lines_path, max_files))
     return _append_job(spark, rows, work_dir, BEHAVIOR_ROW, trigger)
 
 
+@_stream_job
 def stream_ingest_ad_clicks(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Typed ad clicks appended per micro-batch."""
     rows = ingest.ingest_ad_clicks(line_stream(spark, lines_path, max_files))
     return _append_job(spark, rows, work_dir, AD_CLICK_ROW, trigger)
 
 
+@_stream_job
 def stream_ingest_sensor_lines(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Readable sensor lines appended per micro-batch as typed readings."""
     rows = ingest.ingest_sensor_drop(line_stream(spark, lines_path, max_files))
@@ -92,6 +129,7 @@ def stream_ingest_sensor_lines(spark, lines_path: str, work_dir: str, max_files:
 # --- clickstream -------------------------------------------------------------------------
 
 
+@_stream_job
 def stream_pv_total(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live page-view total; the final row equals the batch total (0 when none)."""
     updates = clickstream.page_view_lines(line_stream(spark, lines_path, max_files)).agg(
@@ -101,6 +139,7 @@ def stream_pv_total(spark, lines_path: str, work_dir: str, max_files: int | None
     return latest.agg(F.coalesce(F.max("pv"), F.lit(0)).cast("bigint").alias("pv"))
 
 
+@_stream_job
 def stream_pv_running(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """One ``seq, pv`` row per page view with the count so far."""
     views = clickstream.page_view_lines(line_stream(spark, lines_path, max_files)).select("seq")
@@ -109,12 +148,14 @@ def stream_pv_running(spark, lines_path: str, work_dir: str, max_files: int | No
     return _read_changes(spark, output, "seq BIGINT, pv BIGINT").select("seq", "pv")
 
 
+@_stream_job
 def stream_pv_per_user(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live page views per user over valid page-view lines."""
     updates = clickstream.pv_per_user(line_stream(spark, lines_path, max_files))
     return _changelog_job(spark, updates, work_dir, "user_id BIGINT, pv BIGINT", ["user_id"], trigger)
 
 
+@_stream_job
 def stream_first_visits(
     spark,
     lines_path: str,
@@ -143,6 +184,7 @@ def stream_first_visits(
     return _read_changes(spark, output, schema).drop("epoch")
 
 
+@_stream_job
 def stream_uv_daily(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live daily unique visitors; state is kept for every day."""
     views = clickstream.dated_page_views(line_stream(spark, lines_path, max_files))
@@ -150,6 +192,7 @@ def stream_uv_daily(spark, lines_path: str, work_dir: str, max_files: int | None
     return _changelog_job(spark, updates, work_dir, "day STRING, uv BIGINT", ["day"], trigger)
 
 
+@_stream_job
 def stream_uv_daily_expiring(
     spark,
     lines_path: str,
@@ -179,6 +222,7 @@ def stream_uv_daily_expiring(
     return _changelog_job(spark, updates, work_dir, "day STRING, uv BIGINT", ["day"], trigger)
 
 
+@_stream_job
 def stream_ad_clicks_by_province(
     spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
@@ -201,18 +245,21 @@ def stream_ad_clicks_by_province(
 # --- sensors -----------------------------------------------------------------------------
 
 
+@_stream_job
 def stream_sensor_latest(spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live last-arrived reading per sensor; each micro-batch updates the sensors it touched."""
     updates = sensors.sensor_latest(reading_stream(spark, readings_path, max_files))
     return _changelog_job(spark, updates, work_dir, "id STRING, seq BIGINT, ts BIGINT, vc INT", ["id"], trigger)
 
 
+@_stream_job
 def stream_sensor_peak(spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live peak reading per sensor; each micro-batch updates the sensors it touched."""
     updates = sensors.sensor_peak(reading_stream(spark, readings_path, max_files))
     return _changelog_job(spark, updates, work_dir, "id STRING, seq BIGINT, ts BIGINT, vc INT", ["id"], trigger)
 
 
+@_stream_job
 def stream_sensor_peak_running(
     spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
@@ -221,6 +268,7 @@ def stream_sensor_peak_running(
     return _append_job(spark, rows, work_dir, stateful.PEAK_ROW, trigger)
 
 
+@_stream_job
 def stream_sensor_to_topic(
     spark,
     readings_path: str,
@@ -266,6 +314,7 @@ def _keyed_store_job(
     return table.current()
 
 
+@_stream_job
 def stream_sensor_store_upsert(
     spark,
     readings_path: str,
@@ -287,6 +336,7 @@ def stream_sensor_store_upsert(
     return _keyed_store_job(spark, stream, sensors.latest_for_store, table, work_dir, trigger, external)
 
 
+@_stream_job
 def stream_sensor_hash(
     spark,
     readings_path: str,
@@ -311,12 +361,14 @@ def stream_sensor_hash(
 # --- text --------------------------------------------------------------------------------
 
 
+@_stream_job
 def stream_word_count(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live word count; state never expires."""
     updates = text.word_count(text.tokens(line_stream(spark, lines_path, max_files)))
     return _changelog_job(spark, updates, work_dir, "word STRING, n BIGINT", ["word"], trigger)
 
 
+@_stream_job
 def stream_word_count_running(
     spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
@@ -325,6 +377,7 @@ def stream_word_count_running(
     return _append_job(spark, stateful.running_word_counts(words), work_dir, stateful.WORD_COUNT_ROW, trigger)
 
 
+@_stream_job
 def stream_first_seen_words(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Each word once, at its first occurrence, also when it repeats in its first micro-batch."""
     words = text.tokens(line_stream(spark, lines_path, max_files))
@@ -351,6 +404,7 @@ def _topic_stream(spark, messages: str | KafkaSource, topics, max_files: int | N
     return select_topics(message_stream(spark, messages, max_files), topics)
 
 
+@_stream_job
 def topic_values(
     spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None, topic: str = FIRST_TOPIC
 ):
@@ -359,6 +413,7 @@ def topic_values(
     return _append_job(spark, rows, work_dir, "kafka_partition INT, kafka_offset BIGINT, value STRING", trigger)
 
 
+@_stream_job
 def topic_word_count(
     spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None, topic: str = FIRST_TOPIC
 ):
@@ -374,6 +429,7 @@ def _two_topics(spark, messages_path: str, max_files: int | None) -> tuple[DataF
     )
 
 
+@_stream_job
 def union_word_count(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live word count over two topics merged into one stream."""
     first, second = _two_topics(spark, messages_path, max_files)
@@ -381,12 +437,14 @@ def union_word_count(spark, messages_path: str, work_dir: str, max_files: int |
     return _changelog_job(spark, text.word_count(words), work_dir, "word STRING, n BIGINT", ["word"], trigger)
 
 
+@_stream_job
 def stream_union_lines(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Lines of both topics merged into one appended table."""
     first, second = _two_topics(spark, messages_path, max_files)
     return _append_job(spark, combine.union_lines(first, second), work_dir, "value STRING", trigger)
 
 
+@_stream_job
 def stream_tagged_merge(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Lines of both topics, suffixed with their topic, appended as they arrive."""
     first, second = _two_topics(spark, messages_path, max_files)
@@ -396,6 +454,7 @@ def stream_tagged_merge(spark, messages_path: str, work_dir: str, max_files: int
 FAN_OUT_OUTPUTS = ("merged", combine.FIRST, combine.SECOND)
 
 
+@_stream_job
 def fan_out(spark, messages_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Write the tagged merge and both unchanged inputs to three separate sinks.
 
