@@ -217,3 +217,36 @@ def test_first_visits_with_expiry_ignore_lines_for_closed_days(spark, scratch):
     arrive(arrivals, batches, LINE_TYPES)
     got = rows(streams.stream_first_visits(spark, arrivals, work, max_files=1, expire_after="1 day"))
     assert got == [(1, "2024-06-03", 1, base + 10), (2, "2024-06-06", 3, base + 3 * day), (3, "2024-06-06", 4, base + 3 * day + 5)]
+
+
+def forget_last_commit(checkpoint):
+    """Make the next start replay the last micro-batch, as after a crash before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_word_count, streams.stream_sensor_hash, streams.stream_pv_running],
+    ids=["changelog", "versioned_table", "running_count"],
+)
+def test_replayed_micro_batch_leaves_output_unchanged(spark, scratch, job):
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    if job is streams.stream_sensor_hash:
+        arrive(arrivals, cut(readings(), 3), READING_TYPES)
+    elif job is streams.stream_word_count:
+        arrive(arrivals, cut([(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)], 3), LINE_TYPES)
+    else:
+        arrive(arrivals, cut(behavior_log(), 3), LINE_TYPES)
+    before = rows(job(spark, arrivals, work, max_files=1))
+    replayed = forget_last_commit(os.path.join(work, "checkpoint"))
+    assert replayed == 2
+    folder = "hash" if job is streams.stream_sensor_hash else "output"
+    marker = os.path.join(work, folder, "epoch=2", "_SUCCESS")
+    written = os.path.getmtime(marker)
+    after = rows(job(spark, arrivals, work, max_files=1))
+    assert os.path.getmtime(marker) > written  # micro-batch 2 really ran again
+    assert after == before
