@@ -480,3 +480,69 @@ def fan_out(spark, messages_path: str, work_dir: str, max_files: int | None = No
         for name in FAN_OUT_OUTPUTS
     ]
     return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])
+
+
+# Jobs runnable from the command line, by name.
+COMMANDS = {
+    "ingest-behavior": stream_ingest_behavior,
+    "ingest-ad-clicks": stream_ingest_ad_clicks,
+    "ingest-sensor-lines": stream_ingest_sensor_lines,
+    "pv-total": stream_pv_total,
+    "pv-running": stream_pv_running,
+    "pv-per-user": stream_pv_per_user,
+    "first-visits": stream_first_visits,
+    "uv-daily": stream_uv_daily,
+    "uv-daily-expiring": stream_uv_daily_expiring,
+    "ad-clicks-by-province": stream_ad_clicks_by_province,
+    "sensor-latest": stream_sensor_latest,
+    "sensor-peak": stream_sensor_peak,
+    "sensor-peak-running": stream_sensor_peak_running,
+    "sensor-to-topic": stream_sensor_to_topic,
+    "sensor-hash": stream_sensor_hash,
+    "word-count": stream_word_count,
+    "word-count-running": stream_word_count_running,
+    "first-seen-words": stream_first_seen_words,
+    "topic-values": topic_values,
+    "topic-word-count": topic_word_count,
+    "union-word-count": union_word_count,
+    "union-lines": stream_union_lines,
+    "tagged-merge": stream_tagged_merge,
+    "fan-out": fan_out,
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run one streaming job over a landing folder.
+
+    Without ``--every`` the job processes what has arrived and stops; with
+    ``--every "10 seconds"`` it keeps running until stopped. Running it again
+    with the same ``--work`` folder resumes from the checkpoint.
+    """
+    import argparse
+
+    from tideline.session import get_session
+    from tideline.sources.tables import read_table
+
+    parser = argparse.ArgumentParser(prog="tideline.plans.streams")
+    parser.add_argument("job", choices=sorted([*COMMANDS, "sensor-store-upsert"]))
+    parser.add_argument("--input", required=True, help="folder receiving the arriving files")
+    parser.add_argument("--work", required=True, help="checkpoint and output folder on shared storage")
+    parser.add_argument("--store", help="folder holding sensor_store.parquet, for sensor-store-upsert")
+    parser.add_argument("--max-files", type=int)
+    parser.add_argument("--every", help="processing-time trigger interval; omit to stop when caught up")
+    parser.add_argument("--state-partitions", type=int)
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = get_session("tideline-stream-" + args.job, master=args.master)
+    trigger = {"processingTime": args.every} if args.every else None
+    options = {"max_files": args.max_files, "trigger": trigger, "state_partitions": args.state_partitions}
+    if args.job == "sensor-store-upsert":
+        store = read_table(spark, args.store, "sensor_store")
+        result = stream_sensor_store_upsert(spark, args.input, store, args.work, **options)
+    else:
+        result = COMMANDS[args.job](spark, args.input, args.work, **options)
+    result.show(20, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
