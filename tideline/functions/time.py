@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,8 +30,7 @@ def day_of(seconds: Column, zone: str = "UTC") -> Column:
     """
     if zone.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
         return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")).cast("string")
-    utc_wall = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), seconds
-    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # parsed without any time zone
+    utc_wall = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     return F.date_format(local_wall, "yyyy-MM-dd")

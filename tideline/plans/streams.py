@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.time import day_of
 from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
@@ -217,7 +218,7 @@ def stream_uv_daily_expiring(
         views.dropDuplicates(["user_id", "day_window"])
         .groupBy("day_window")
         .agg(F.count(F.lit(1)).alias("uv"))
-        .select(F.date_format(F.col("day_window.start"), "yyyy-MM-dd").alias("day"), "uv")
+        .select(day_of(F.unix_seconds(F.col("day_window.start"))).alias("day"), "uv")
     )
     return _changelog_job(spark, updates, work_dir, "day STRING, uv BIGINT", ["day"], trigger)
 
