@@ -13,13 +13,15 @@ ranges of ``seq`` ("buckets"):
 4. join the carry back and finish with a window over ``(keys, bucket)``.
 
 A hot key is thereby split into as many independent tasks as there are
-buckets. The input is read by three jobs (sizing, per-bucket aggregate,
-final pass), so it is first written once to the session's checkpoint
-folder; the later jobs read that narrow copy instead of re-parsing the log,
-and the copy cuts the lineage should an executor be lost. The bucket count is derived from the row count and capped, so the
-per-bucket table of a global aggregate has a proven bound and is broadcast;
-bucket boundaries are approximate quantiles of ``seq``, so buckets stay
-balanced when arrival numbers have gaps.
+buckets. Bucket boundaries are approximate quantiles of ``seq``, so buckets
+stay balanced when arrival numbers have gaps. The bucket count follows the
+row count and is capped, so the per-bucket table of a global aggregate has a
+proven size bound and is broadcast.
+
+The input is read by several jobs (sizing, per-bucket aggregate, final
+pass), so it is first written once as Parquet under the session's checkpoint
+folder; the later jobs read that narrow copy instead of parsing the log
+again, and the copy cuts the lineage should an executor be lost.
 """
 
 from __future__ import annotations
@@ -49,10 +51,10 @@ def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int, min_buckets: int =
     The row count comes first, then approximate quantiles of ``seq`` over a
     sample, which become the bucket boundaries. Quantile boundaries give
     buckets of about equal size however ``seq`` is spread, including large
-    gaps between files. There are at least ``min_buckets``
-    buckets (never smaller than ``MIN_ROWS_PER_BUCKET`` rows) and enough to keep
-    them near ``rows_per_bucket`` rows. The bucket number never decreases as
-    ``seq`` grows.
+    gaps between files. There are at least ``min_buckets`` buckets (none
+    smaller than ``MIN_ROWS_PER_BUCKET`` rows) and enough to keep them near
+    ``rows_per_bucket`` rows. The bucket number never decreases as ``seq``
+    grows.
     """
     n = df.count()
     wanted = max(math.ceil(n / rows_per_bucket), min(min_buckets, n // MIN_ROWS_PER_BUCKET))
