@@ -250,3 +250,12 @@ def test_replayed_micro_batch_leaves_output_unchanged(spark, scratch, job):
     after = rows(job(spark, arrivals, work, max_files=1))
     assert os.path.getmtime(marker) > written  # micro-batch 2 really ran again
     assert after == before
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    data = [(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)]
+    got = run_in_two_starts(streams.stream_word_count, spark, scratch, data, LINE_TYPES, parts=6)
+    snapshots = os.path.join(scratch, "work", "output", "_snapshots")
+    assert sorted(os.listdir(snapshots)) == ["epoch=2", "epoch=4"]
+    assert rows(got) == rows(text.word_count(text.tokens(lines_df(spark, TEXT * 3))))

@@ -30,7 +30,7 @@ from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
 from tideline.streaming import launch as P
 from tideline.streaming import stateful
-from tideline.streaming.epochs import latest_epoch_rows, latest_per_key, write_epoch
+from tideline.streaming.epochs import latest_epoch_rows, read_current, write_epoch
 from tideline.streaming.sources import line_stream, message_stream, reading_stream
 
 FIRST_TOPIC = "lines-first"
@@ -97,10 +97,14 @@ def _append_job(spark, rows: DataFrame, work_dir: str, schema: str, trigger) ->
     return _read(spark, output, schema)
 
 
+# Epochs between compacted snapshots of the live aggregates.
+COMPACT_EVERY = 50
+
+
 def _changelog_job(spark, updates: DataFrame, work_dir: str, schema: str, keys: list[str], trigger) -> DataFrame:
     output, checkpoint = _paths(work_dir)
-    P.await_done(P.start_changelog(updates, output, checkpoint, trigger))
-    return latest_per_key(_read_changes(spark, output, schema), keys)
+    P.await_done(P.start_changelog(updates, output, checkpoint, trigger, keys=keys, compact_every=COMPACT_EVERY))
+    return read_current(spark, output, schema, keys)
 
 
 # --- ingestion ---------------------------------------------------------------------------

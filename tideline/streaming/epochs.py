@@ -41,6 +41,42 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return last.select(*keys, "_last.*")
 
 
+SNAPSHOTS = "_snapshots"  # hidden from partition discovery of the epoch folders
+
+
+def read_current(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current rows of a changelog under ``root``: the latest row per key.
+
+    When compacted snapshots exist (see :func:`compact`), only the newest
+    snapshot and the epochs after it are read.
+    """
+    snapshot_root = f"{root}/{SNAPSHOTS}"
+    newest = None
+    try:
+        snapshots = read_epochs(spark, snapshot_root, schema)
+        newest = snapshots.agg(F.max(EPOCH)).first()[0]
+    except Exception as exc:
+        if not _missing(exc):
+            raise
+    try:
+        changes = read_epochs(spark, root, schema)
+    except Exception as exc:
+        if not _missing(exc):
+            raise
+        changes = spark.createDataFrame([], f"{schema}, {EPOCH} BIGINT")
+    if newest is not None:
+        base = snapshots.where(F.col(EPOCH) == newest)
+        changes = base.unionByName(changes.where(F.col(EPOCH) > newest))
+    return latest_per_key(changes, keys)
+
+
+def compact(spark: SparkSession, root: str, schema: str, keys: list[str], epoch_id: int) -> None:
+    """Write the current rows as of ``epoch_id`` as a snapshot, so readers can
+    skip the epoch folders before it. Rewriting the same snapshot on a replay
+    gives the same rows."""
+    write_epoch(read_current(spark, root, schema, keys), f"{root}/{SNAPSHOTS}", epoch_id)
+
+
 def latest_epoch_rows(changes: DataFrame) -> DataFrame:
     """The rows of the highest epoch only (a complete snapshot per epoch)."""
     newest = changes.agg(F.max(EPOCH).alias(EPOCH))  # one row: safe to broadcast

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.running import running_count
-from tideline.streaming.epochs import value_before, write_epoch
+from tideline.streaming.epochs import compact, value_before, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -48,15 +48,27 @@ def start_foreach_batch(
 
 
 def start_changelog(
-    updates: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    updates: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    keys: list[str] | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Write the rows an update-mode aggregate emits, one folder per epoch.
 
-    Read the current totals with :func:`tideline.streaming.epochs.latest_per_key`.
+    Read the current totals with :func:`tideline.streaming.epochs.read_current`.
+    With ``keys`` and ``compact_every``, every that many epochs the current
+    totals are also written as a snapshot, so readers of a long-running query
+    read one snapshot and a few epochs instead of its whole history.
     """
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in updates.schema.fields)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, output, epoch_id)
+        if compact_every and keys is not None and epoch_id > 0 and epoch_id % compact_every == 0:
+            compact(batch.sparkSession, output, schema, keys, epoch_id)
 
     return start_foreach_batch(updates, handle, checkpoint, "update", trigger, name)
 
