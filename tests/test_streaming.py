@@ -259,3 +259,24 @@ def test_compacted_changelog_reads_the_same(spark, scratch, monkeypatch):
     snapshots = os.path.join(scratch, "work", "output", "_snapshots")
     assert sorted(os.listdir(snapshots)) == ["epoch=2", "epoch=4"]
     assert rows(got) == rows(text.word_count(text.tokens(lines_df(spark, TEXT * 3))))
+
+
+def test_first_occurrences_refuse_input_out_of_arrival_order(spark, scratch):
+    # Made-up lines whose second file holds older arrival numbers than the first.
+    batches = [[(10, "t", "a b")], [(3, "t", "c")]]
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, batches, LINE_TYPES)
+    with pytest.raises(Exception, match="arrival order"):
+        streams.stream_first_seen_words(spark, arrivals, work, max_files=1)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_pv_running, streams.stream_word_count_running], ids=["pv_running", "word_count_running"]
+)
+def test_running_outputs_refuse_input_out_of_arrival_order(spark, scratch, job):
+    # Made-up lines whose second file holds older arrival numbers than the first.
+    batches = [[(10, "t", "1,1,1,pv,1717372800 a")], [(3, "t", "1,1,1,pv,1717372801 a")]]
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, batches, LINE_TYPES)
+    with pytest.raises(Exception, match="arrival order"):
+        job(spark, arrivals, work, max_files=1)

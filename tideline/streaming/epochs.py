@@ -97,6 +97,23 @@ def read_epoch(spark: SparkSession, root: str, epoch_id: int, schema: str) -> Da
         raise
 
 
+def row_before(spark: SparkSession, root: str, epoch_id: int, schema: str):
+    """The single row written by the highest epoch below ``epoch_id``, or None."""
+    previous = read_epoch(spark, root, epoch_id - 1, schema) if epoch_id > 0 else None
+    if previous is None:
+        try:
+            older = read_epochs(spark, root, schema).where(F.col(EPOCH) < epoch_id)
+        except Exception as exc:
+            if _missing(exc):
+                return None
+            raise
+        newest = older.agg(F.max(EPOCH)).first()[0]
+        if newest is None:
+            return None
+        previous = older.where(F.col(EPOCH) == newest).drop(EPOCH)
+    return previous.first()
+
+
 def value_before(spark: SparkSession, root: str, epoch_id: int, column: str, schema: str):
     """The ``column`` value written by the highest epoch below ``epoch_id``, or None.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.running import running_count
-from tideline.streaming.epochs import compact, value_before, write_epoch
+from tideline.streaming.epochs import compact, row_before, value_before, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -117,7 +117,9 @@ def start_first_occurrences(
     bound is one number kept per epoch under ``state``. Unlike a streaming
     ``dropDuplicates``, which keeps an arbitrary row of a key that repeats
     within one micro-batch, this emits the true first occurrence; the per-key
-    state stays in the JVM aggregate, combined map-side for hot keys.
+    state stays in the JVM aggregate, combined map-side for hot keys. A
+    micro-batch that visibly breaks arrival order stops the query rather than
+    silently losing keys.
     """
     spark = firsts.sparkSession
 
@@ -125,6 +127,13 @@ def start_first_occurrences(
         batch.persist()
         try:
             bound = value_before(spark, state, epoch_id, "max_seq", "max_seq BIGINT")
+            if bound is not None and batch.where(F.col("last_seq") <= F.lit(bound)).limit(1).count():
+                # A key whose every arrival precedes the bound came in out of arrival order;
+                # deciding "new" by the bound could lose it, so stop instead.
+                raise RuntimeError(
+                    f"micro-batch {epoch_id} holds arrivals older than {bound}; "
+                    "first occurrences need input in arrival order"
+                )
             new = batch if bound is None else batch.where(F.col("first_seq") > F.lit(bound))
             write_epoch(new.drop("last_seq"), output, epoch_id)
             seen = batch.agg(F.max("last_seq").alias("max_seq")).first()["max_seq"]
@@ -152,18 +161,29 @@ def start_running_count(
     """Global running count, one output row per input row, in ``seq`` order.
 
     Every micro-batch is numbered with the distributed batch running count
-    and offset by the total of all earlier micro-batches, a single number
-    kept per epoch under ``state``.
+    and offset by the total of all earlier micro-batches, kept per epoch under
+    ``state`` with the newest arrival number; a micro-batch holding older
+    arrivals stops the query rather than numbering them wrongly.
     """
     spark = rows.sparkSession
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            carried = value_before(spark, state, epoch_id, "total", "total BIGINT") or 0
+            previous = row_before(spark, state, epoch_id, "total BIGINT, max_seq BIGINT")
+            carried = previous["total"] if previous is not None else 0
+            stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+            last = previous["max_seq"] if previous is not None else None
+            if last is not None and stats["lo"] is not None and stats["lo"] <= last:
+                raise RuntimeError(
+                    f"micro-batch {epoch_id} holds arrivals older than {last}; "
+                    "running counts need input in arrival order"
+                )
             numbered = running_count(batch, [], ["seq"], out=out, materialize=False)
             write_epoch(numbered.withColumn(out, F.col(out) + F.lit(carried)), output, epoch_id)
-            write_epoch(_one_number(spark, "total", carried + batch.count()), state, epoch_id)
+            top = stats["hi"] if stats["hi"] is not None else last
+            totals = spark.createDataFrame([(carried + stats["n"], top)], "total BIGINT, max_seq BIGINT")
+            write_epoch(totals, state, epoch_id)
         finally:
             batch.unpersist()
 

@@ -6,7 +6,9 @@ value carried between micro-batches in the state store, keyed by word or
 sensor. A key's rows of one micro-batch reach the function as Arrow chunks in
 no set order, so they are concatenated and sorted by arrival order first.
 Because streams are read in arrival order, every row of a later micro-batch
-arrived after every row of an earlier one, and the carried value is exact.
+arrived after every row of an earlier one, and the carried value is exact;
+the state also keeps the newest arrival number, and a key receiving an older
+one stops the query instead of emitting wrong counts.
 """
 
 from __future__ import annotations
@@ -28,11 +30,19 @@ WORD_COUNT_ROW = "seq LONG, pos INT, word STRING, n LONG"
 PEAK_ROW = "seq LONG, id STRING, peak_seq LONG, ts LONG, vc INT"
 
 
+def _check_order(first_seq: int, last_seq: int | None) -> None:
+    if last_seq is not None and first_seq <= last_seq:
+        raise RuntimeError(
+            f"arrival {first_seq} is not newer than {last_seq}; running outputs need input in arrival order"
+        )
+
+
 def _count_words(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    carried = state.get[0] if state.exists else 0
+    carried, last_seq = state.get if state.exists else (0, None)
     rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+    _check_order(int(rows["seq"].iloc[0]), last_seq)
     n = carried + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(n[-1]),))
+    state.update((int(n[-1]), int(rows["seq"].iloc[-1])))
     yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(), "word": key[0], "n": n})
 
 
@@ -41,7 +51,7 @@ def running_word_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("word").applyInPandasWithState(
         _count_words,
         outputStructType=WORD_COUNT_ROW,
-        stateStructType="n LONG",
+        stateStructType="n LONG, last_seq LONG",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -53,7 +63,8 @@ def _track_peak(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     seq = rows["seq"].to_numpy(dtype="int64")
     ts = rows["ts"].to_numpy(dtype="int64")
     if state.exists:
-        peak_vc, peak_seq, peak_ts = state.get
+        peak_vc, peak_seq, peak_ts, last_seq = state.get
+        _check_order(int(seq[0]), last_seq)
         vc_all = np.concatenate([[peak_vc], vc])
         seq_all = np.concatenate([[peak_seq], seq])
         ts_all = np.concatenate([[peak_ts], ts])
@@ -65,7 +76,7 @@ def _track_peak(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     last_peak = np.maximum.accumulate(np.where(is_peak, np.arange(len(vc_all)), 0))
     last_peak = last_peak[len(vc_all) - len(vc):]
     p = last_peak[-1]
-    state.update((int(vc_all[p]), int(seq_all[p]), int(ts_all[p])))
+    state.update((int(vc_all[p]), int(seq_all[p]), int(ts_all[p]), int(seq[-1])))
     yield pd.DataFrame(
         {
             "seq": seq,
@@ -89,7 +100,7 @@ def running_peaks(readings: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _track_peak,
             outputStructType=PEAK_ROW,
-            stateStructType="vc LONG, seq LONG, ts LONG",
+            stateStructType="vc LONG, seq LONG, ts LONG, last_seq LONG",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
