@@ -37,13 +37,22 @@ def _check_order(first_seq: int, last_seq: int | None) -> None:
         )
 
 
+def _columns(chunks: Iterator[pd.DataFrame], names: list[str]) -> list[np.ndarray]:
+    """The named columns of a group's chunks as NumPy arrays."""
+    parts = list(chunks)
+    frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    return [frame[name].to_numpy() for name in names]
+
+
 def _count_words(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     carried, last_seq = state.get if state.exists else (0, None)
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    _check_order(int(rows["seq"].iloc[0]), last_seq)
-    n = carried + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(n[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(), "word": key[0], "n": n})
+    seq, pos = _columns(chunks, ["seq", "pos"])
+    order = np.lexsort((pos, seq))
+    seq, pos = seq[order], pos[order]
+    _check_order(int(seq[0]), last_seq)
+    n = np.arange(carried + 1, carried + len(seq) + 1, dtype="int64")
+    state.update((int(n[-1]), int(seq[-1])))
+    yield pd.DataFrame({"seq": seq, "pos": pos, "word": key[0], "n": n})
 
 
 def running_word_counts(words: DataFrame) -> DataFrame:
@@ -58,10 +67,9 @@ def running_word_counts(words: DataFrame) -> DataFrame:
 
 
 def _track_peak(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    vc = rows["vc"].to_numpy(dtype="int64")
-    seq = rows["seq"].to_numpy(dtype="int64")
-    ts = rows["ts"].to_numpy(dtype="int64")
+    seq, ts, vc = _columns(chunks, ["seq", "ts", "vc"])
+    order = np.argsort(seq, kind="stable")
+    seq, ts, vc = seq[order].astype("int64"), ts[order].astype("int64"), vc[order].astype("int64")
     if state.exists:
         peak_vc, peak_seq, peak_ts, last_seq = state.get
         _check_order(int(seq[0]), last_seq)
