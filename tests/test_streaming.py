@@ -5,6 +5,7 @@ over the first files, stops, and is started again with the same work folder
 after more files arrived; the final result must equal the batch result.
 """
 
+import functools
 import os
 import random
 
@@ -230,14 +231,15 @@ def forget_last_commit(checkpoint):
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_word_count, streams.stream_sensor_hash, streams.stream_pv_running],
-    ids=["changelog", "versioned_table", "running_count"],
+    "job", [streams.stream_word_count, streams.stream_sensor_hash, streams.stream_pv_running,
+            streams.stream_word_count_running],
+    ids=["changelog", "versioned_table", "running_count", "keyed_running"],
 )
 def test_replayed_micro_batch_leaves_output_unchanged(spark, scratch, job):
     arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     if job is streams.stream_sensor_hash:
         arrive(arrivals, cut(readings(), 3), READING_TYPES)
-    elif job is streams.stream_word_count:
+    elif job in (streams.stream_word_count, streams.stream_word_count_running):
         arrive(arrivals, cut([(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)], 3), LINE_TYPES)
     else:
         arrive(arrivals, cut(behavior_log(), 3), LINE_TYPES)
@@ -271,7 +273,10 @@ def test_first_occurrences_refuse_input_out_of_arrival_order(spark, scratch):
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_pv_running, streams.stream_word_count_running], ids=["pv_running", "word_count_running"]
+    "job",
+    [streams.stream_pv_running, streams.stream_word_count_running,
+     functools.partial(streams.stream_word_count_running, state_store=True)],
+    ids=["pv_running", "word_count_running", "word_count_running_state_store"],
 )
 def test_running_outputs_refuse_input_out_of_arrival_order(spark, scratch, job):
     # Made-up lines whose second file holds older arrival numbers than the first.
@@ -280,3 +285,19 @@ def test_running_outputs_refuse_input_out_of_arrival_order(spark, scratch, job):
     arrive(arrivals, batches, LINE_TYPES)
     with pytest.raises(Exception, match="arrival order"):
         job(spark, arrivals, work, max_files=1)
+
+
+
+def test_state_store_variants_equal_batch(spark, scratch):
+    data = [(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)]
+    got = run_in_two_starts(
+        streams.stream_word_count_running, spark, os.path.join(scratch, "w"), data, LINE_TYPES, state_store=True
+    )
+    assert rows(got) == rows(text.word_count_running(text.tokens(lines_df(spark, TEXT * 3))))
+    readings_ = readings()
+    peaks = run_in_two_starts(
+        streams.stream_sensor_peak_running, spark, os.path.join(scratch, "p"), readings_, READING_TYPES,
+        state_store=True,
+    )
+    want = sensors.sensor_peak_running(spark.createDataFrame(readings_, "seq BIGINT, id STRING, ts BIGINT, vc INT"))
+    assert rows(peaks) == rows(want)

@@ -266,11 +266,29 @@ def stream_sensor_peak(spark, readings_path: str, work_dir: str, max_files: int
 
 @_stream_job
 def stream_sensor_peak_running(
-    spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None
+    spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None, state_store: bool = False
 ):
-    """One row per reading with its sensor's peak so far, appended as readings arrive."""
-    rows = stateful.running_peaks(reading_stream(spark, readings_path, max_files))
-    return _append_job(spark, rows, work_dir, stateful.PEAK_ROW, trigger)
+    """One row per reading with its sensor's peak so far, appended as readings arrive.
+
+    By default each micro-batch is computed on the JVM with the per-sensor
+    peak carried in a keyed table (hot sensors split over arrival ranges);
+    ``state_store=True`` keeps the peak in the state store instead and
+    computes the rows with ``applyInPandasWithState``, one task per sensor.
+    """
+    readings = reading_stream(spark, readings_path, max_files)
+    if state_store:
+        return _append_job(spark, stateful.running_peaks(readings), work_dir, stateful.PEAK_ROW, trigger)
+    output, checkpoint = _paths(work_dir)
+    readings = readings.where(F.col("vc").isNotNull())
+    P.await_done(
+        P.start_keyed_running(
+            readings, ["id"], ["seq"], output, f"{work_dir}/state", checkpoint,
+            value=F.struct("vc", "seq", "ts"), out="peak", trigger=trigger,
+        )
+    )
+    rows = _read_changes(spark, output, "seq BIGINT, id STRING, ts BIGINT, vc INT, peak STRUCT<vc: INT, seq: BIGINT, ts: BIGINT>")
+    return rows.select("seq", "id", F.col("peak.seq").alias("peak_seq"), F.col("peak.ts").alias("ts"),
+                       F.col("peak.vc").alias("vc"))
 
 
 @_stream_job
@@ -375,11 +393,22 @@ def stream_word_count(spark, lines_path: str, work_dir: str, max_files: int | No
 
 @_stream_job
 def stream_word_count_running(
-    spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None
+    spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None, state_store: bool = False
 ):
-    """One row per token with the count of its word so far."""
+    """One row per token with the count of its word so far.
+
+    By default each micro-batch is computed on the JVM with the per-word
+    totals carried in a keyed table (hot words split over arrival ranges);
+    ``state_store=True`` keeps the totals in the state store instead and
+    computes the rows with ``applyInPandasWithState``, one task per word.
+    """
     words = text.tokens(line_stream(spark, lines_path, max_files))
-    return _append_job(spark, stateful.running_word_counts(words), work_dir, stateful.WORD_COUNT_ROW, trigger)
+    if state_store:
+        return _append_job(spark, stateful.running_word_counts(words), work_dir, stateful.WORD_COUNT_ROW, trigger)
+    output, checkpoint = _paths(work_dir)
+    P.await_done(P.start_keyed_running(words, ["word"], ["seq", "pos"], output, f"{work_dir}/state", checkpoint,
+                                       out="n", trigger=trigger))
+    return _read_changes(spark, output, "seq BIGINT, pos INT, word STRING, n BIGINT").select("seq", "pos", "word", "n")
 
 
 @_stream_job

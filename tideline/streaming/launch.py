@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tideline.operators.running import running_count
+from tideline.operators.running import running_count, running_max
 from tideline.streaming.epochs import compact, row_before, value_before, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -203,6 +203,78 @@ def start_console(
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 
+def start_keyed_running(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    output: str,
+    state: str,
+    checkpoint: str,
+    *,
+    value=None,
+    out: str = "n",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Per-key running count (or, with ``value``, running maximum), one output
+    row per input row, computed on the JVM.
+
+    Each micro-batch is numbered with the distributed batch operator of
+    :mod:`tideline.operators.running`, which splits hot keys over arrival
+    ranges, and offset by the per-key value carried from earlier batches. The
+    carried values are a keyed table written per epoch under ``state``
+    (version ``N`` from version ``N-1`` and the batch), so a replayed batch
+    rewrites the same rows. Each batch costs its own size plus one pass over
+    the carried table (one row per key seen so far).
+    """
+    spark = rows.sparkSession
+    carried_col = "_carried"
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        from tideline.sinks.tables import VersionedTable
+
+        batch.persist()
+        try:
+            carried = VersionedTable(spark, state, keys[0], _carry_schema(batch, keys, value))
+            previous = carried.version_before(epoch_id)
+            lo = batch.agg(F.min(order[0])).first()[0]
+            last = previous.agg(F.max("_last_seq")).first()[0]
+            if lo is not None and last is not None and lo <= last:
+                raise RuntimeError(
+                    f"micro-batch {epoch_id} holds arrivals older than {last}; "
+                    "running outputs need input in arrival order"
+                )
+            if value is None:
+                local = running_count(batch, keys, order, out=out, materialize=False)
+                in_batch = F.count(F.lit(1))
+                numbered = F.col(out) + F.coalesce(F.col(carried_col), F.lit(0))
+                total = F.coalesce(F.col(carried_col), F.lit(0)) + F.coalesce(F.col("_batch"), F.lit(0))
+            else:
+                local = running_max(batch, keys, order, value, out=out, materialize=False)
+                in_batch = F.max(value)
+                numbered = F.greatest(F.col(out), F.col(carried_col))
+                total = F.greatest(F.col(carried_col), F.col("_batch"))
+            result = local.join(previous.select(*keys, carried_col), on=keys, how="left")
+            write_epoch(result.withColumn(out, numbered).drop(carried_col), output, epoch_id)
+            batch_carry = batch.groupBy(*keys).agg(in_batch.alias("_batch"), F.max(order[0]).alias("_batch_last"))
+            merged = previous.join(batch_carry, on=keys, how="full_outer").select(
+                *keys,
+                total.alias(carried_col),
+                F.greatest(F.col("_last_seq"), F.col("_batch_last")).alias("_last_seq"),
+            )
+            write_epoch(merged, state, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return start_foreach_batch(rows, handle, checkpoint, "append", trigger, name)
+
+
+def _carry_schema(batch: DataFrame, keys: list[str], value) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
+    carried = "BIGINT" if value is None else batch.select(value.alias("_v")).schema["_v"].dataType.simpleString()
+    return ", ".join([*(f"`{k}` {fields[k]}" for k in keys), f"_carried {carried}", "_last_seq BIGINT"])
+
+
 def await_done(query: StreamingQuery) -> None:
     """Block until a query with an ``availableNow`` trigger has stopped; re-raise its error."""
     query.awaitTermination()
