@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.conftest import lines_df, rows
 from tideline.operators import adclicks, clickstream, ingest
