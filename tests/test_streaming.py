@@ -301,3 +301,17 @@ def test_state_store_variants_equal_batch(spark, scratch):
     )
     want = sensors.sensor_peak_running(spark.createDataFrame(readings_, "seq BIGINT, id STRING, ts BIGINT, vc INT"))
     assert rows(peaks) == rows(want)
+
+
+def test_console_sink_runs_with_a_label(spark, scratch):
+    from tideline.streaming import launch
+    from tideline.streaming.sources import line_stream
+
+    arrivals = os.path.join(scratch, "in")
+    arrive(arrivals, [[(1, "t", "red blue")]], LINE_TYPES)
+    counts = text.word_count(text.tokens(line_stream(spark, arrivals)))
+    query = launch.start_console(
+        counts, label="words", trigger={"availableNow": True}, checkpoint=os.path.join(scratch, "ckpt")
+    )
+    launch.await_done(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
