@@ -55,3 +55,17 @@ def test_store_upsert(spark):
     assert rows(result) == expected
     # Applying the same readings again leaves the table as it is.
     assert rows(sensors.sensor_store_upsert(result, readings_df(spark))) == expected
+
+
+def test_first_seen_words_with_arrival_numbers_too_wide_to_pack(spark):
+    # Made-up tokens whose arrival numbers are negative or too large to share a long with the position.
+    for seqs in ([-5, -5, 7], [2**61, 2**61, 2**61 + 1]):
+        data = [(seqs[0], 3, "a"), (seqs[1], 1, "a"), (seqs[2], 0, "b")]
+        words = spark.createDataFrame(data, "seq BIGINT, pos INT, word STRING")
+        assert rows(text.first_seen_words(words)) == [("a", seqs[0], 1), ("b", seqs[2], 0)]
+
+
+def test_first_seen_words_packed(spark):
+    data = [(9, 2, "a"), (9, 1, "a"), (10, 0, "a"), (3, 70000, "b"), (4, 0, "b")]
+    words = spark.createDataFrame(data, "seq BIGINT, pos INT, word STRING")
+    assert rows(text.first_seen_words(words)) == [("a", 9, 1), ("b", 3, 70000)]
