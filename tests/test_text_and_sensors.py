@@ -69,3 +69,18 @@ def test_first_seen_words_packed(spark):
     data = [(9, 2, "a"), (9, 1, "a"), (10, 0, "a"), (3, 70000, "b"), (4, 0, "b")]
     words = spark.createDataFrame(data, "seq BIGINT, pos INT, word STRING")
     assert rows(text.first_seen_words(words)) == [("a", 9, 1), ("b", 3, 70000)]
+
+
+def test_peak_with_values_too_wide_to_pack(spark):
+    # Made-up readings with negative arrival numbers, and with levels far apart next to huge arrival numbers.
+    for data in ([(-3, "a", 1, 5), (-2, "a", 2, 5), (-1, "a", 3, 4)],
+                 [(2**60, "a", 1, -(2**30)), (2**60 + 1, "a", 2, 2**30), (2**60 + 2, "a", 3, 2**30)]):
+        df = spark.createDataFrame(data, "seq BIGINT, id STRING, ts BIGINT, vc INT")
+        top = max(data, key=lambda r: (r[3], r[0]))
+        assert rows(sensors.sensor_peak(df)) == [("a", top[0], top[2], top[3])]
+
+
+def test_peak_packed_with_negative_levels(spark):
+    data = [(1, "a", 10, -4), (2, "a", 20, -1), (3, "a", 30, -1), (4, "b", 40, 0), (5, "b", 50, -7)]
+    df = spark.createDataFrame(data, "seq BIGINT, id STRING, ts BIGINT, vc INT")
+    assert rows(sensors.sensor_peak(df)) == [("a", 3, 30, -1), ("b", 4, 40, 0)]
