@@ -231,18 +231,21 @@ def start_keyed_running(
     spark = rows.sparkSession
     carried_col = "_carried"
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+    def handle(arrived: DataFrame, epoch_id: int) -> None:
+        arrived.persist()
+        batch = arrived
         try:
             carried = VersionedTable(spark, state, keys[0], _carry_schema(batch, keys, value))
             previous = carried.version_before(epoch_id)
-            lo = batch.agg(F.min(order[0])).first()[0]
             last = previous.agg(F.max("_last_seq")).first()[0]
-            if lo is not None and last is not None and lo <= last:
-                raise RuntimeError(
-                    f"micro-batch {epoch_id} holds arrivals older than {last}; "
-                    "running outputs need input in arrival order"
+            if last is not None:
+                # Checked while the batch is written: an older arrival fails the micro-batch.
+                too_old = F.when(
+                    F.col(order[0]) <= F.lit(last),
+                    F.raise_error(F.lit(f"micro-batch {epoch_id} holds arrivals older than {last}; "
+                                        "running outputs need input in arrival order")),
                 )
+                batch = batch.where(too_old.isNull())
             if value is None:
                 local = running_count(batch, keys, order, out=out, materialize=False)
                 in_batch = F.count(F.lit(1))
@@ -263,7 +266,7 @@ def start_keyed_running(
             )
             write_epoch(merged, state, epoch_id)
         finally:
-            batch.unpersist()
+            arrived.unpersist()
 
     return start_foreach_batch(rows, handle, checkpoint, "append", trigger, name)
 
