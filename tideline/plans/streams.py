@@ -6,8 +6,10 @@ default, cut into micro-batches of at most ``max_files`` files), and returns
 the final result read back from the sink. ``work_dir`` holds the checkpoint
 and the outputs; running the same function again with the same ``work_dir``
 resumes from the checkpoint and processes only files that arrived since.
-Long-running deployments call the ``start_*`` functions of
-:mod:`tideline.streaming.launch` with a processing-time trigger instead.
+Pass ``trigger={"processingTime": "30 seconds"}`` to keep a job running, and
+``state_partitions`` to fix the partition count of its state before the first
+start (it cannot change afterwards). The ``start_*`` functions of
+:mod:`tideline.streaming.launch` start the same queries without waiting.
 """
 
 from __future__ import annotations
