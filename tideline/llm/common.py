@@ -47,22 +47,28 @@ def byte_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[tuple[pa.Array, list[str]]]:
-    """(ids, texts) of (id, text) batches, about ``size`` bytes of text at a time.
+def arrow_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The batches again, cut to about ``size`` bytes of the last column at a time.
 
     Work on a slice needs memory for its words, so it must not depend on how
-    many long texts Spark puts into one batch. A null text comes as "".
+    many long texts Spark puts into one batch. A longer text is a slice alone.
     """
     for batch in batches:
-        ids, texts = batch.columns
-        ends = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).cumsum() // size
+        ends = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy(zero_copy_only=False).cumsum(dtype="int64") // size
         start = 0
         while start < len(ends):
             stop = max(start + 1, int(ends.searchsorted(ends[start], side="right")))
-            yield ids[start:stop], [text or "" for text in texts[start:stop].to_pylist()]
+            yield batch.slice(start, stop - start)
             start = stop
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[tuple[pa.Array, list[str]]]:
+    """(ids, texts) of (id, text) batches, sliced by :func:`arrow_slices`. A null text comes as ""."""
+    for batch in arrow_slices(batches, size):
+        ids, texts = batch.columns
+        yield ids, [text or "" for text in texts.to_pylist()]
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
