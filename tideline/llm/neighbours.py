@@ -9,7 +9,7 @@ matrices, and equal vectors are compared once.
 
 The hash sees directions only, so the recall holds for vectors of about one
 length, such as unit vectors. Random directions in 64 dimensions are the
-hardest case; there eight tables and twelve probes find 97 of 100 neighbours.
+hardest case; there eight tables and sixteen probes find 99 of 100 neighbours.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tideline.llm.common import stored, table
 
 NEAREST = 20
 TABLES = 8
-PROBES = 12
+PROBES = 16
 #: Vectors of one bucket that are compared at a time.
 BLOCK_ROWS = 20_000
 
