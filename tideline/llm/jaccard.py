@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.common import arrow_slices, stored, table
@@ -31,6 +31,7 @@ SLICE = 1 << 19
 #: Shingles are ordered by how often their hash bucket occurs. More buckets tell rarer shingles apart; the order decides speed alone.
 BUCKETS = 1 << 18
 CHUNKS = 64
+EARLIER_KEYS = 32
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,9 +182,11 @@ def _outside(entries: DataFrame, roots: DataFrame | None, threshold: int) -> Dat
     entries = (entries.join(roots, "item", "left") if roots else entries.withColumn("root", F.lit(None))).withColumn("root", F.coalesce("root", "item"))
     by_root = entries.groupBy("key", "root").count()
     main = by_root.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_roots")).filter("n_roots > 1").drop("n_roots")
-    mixed_lists = stored(entries.join(main, "key"), "mixed")
-    others = mixed_lists.filter("root != main").select("key", F.col("item").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
-    pairs = mixed_lists.join(others, "key").filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("item") < F.col("b"))) & _may_be_similar(threshold))
+    # A pair is taken at the first key it shares, not again soon after.
+    earlier = Window.partitionBy("item").orderBy("place").rowsBetween(-EARLIER_KEYS, -1)
+    mixed_lists = stored(entries.join(main, "key").withColumn("earlier", F.collect_list("key").over(earlier)), "mixed")
+    others = mixed_lists.filter("root != main").select("key", F.col("item").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
+    pairs = mixed_lists.join(others, "key").filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("item") < F.col("b"))) & _may_be_similar(threshold) & ~F.arrays_overlap("earlier", "earlier_b"))
     return pairs.select(F.least("item", "b").alias("a"), F.greatest("item", "b").alias("b")).distinct()
 
 
