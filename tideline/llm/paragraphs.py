@@ -106,7 +106,9 @@ def repeated_paragraphs(texts: DataFrame) -> DataFrame:
     again = stored(again, "repeated-kinds")
     first = again.groupBy("root").agg(F.min("at").alias("first"))
     member = again.join(first, "root").select("digest", "first")
-    return found.join(member, "digest").filter(place != F.col("first")).select("row", "start", "end", F.col("first.id").alias("first_id"))
+    # Paragraphs that overlap the first one are similar to it and hold the same passage.
+    stays = (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end")) & (F.col("end") > F.col("first.start"))
+    return found.join(member, "digest").filter(~stays).select("row", "start", "end", F.col("first.id").alias("first_id"))
 
 
 def without_repeated_passages(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
