@@ -263,6 +263,16 @@ def test_compacted_changelog_reads_the_same(spark, scratch, monkeypatch):
     assert rows(got) == rows(text.word_count(text.tokens(lines_df(spark, TEXT * 3))))
 
 
+def test_replayed_micro_batch_builds_its_snapshot_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, cut([(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)], 3), LINE_TYPES)
+    before = rows(streams.stream_word_count(spark, arrivals, work, max_files=1))
+    assert os.listdir(os.path.join(work, "output", "_snapshots")) == ["epoch=2"]
+    assert forget_last_commit(os.path.join(work, "checkpoint")) == 2
+    assert rows(streams.stream_word_count(spark, arrivals, work, max_files=1)) == before
+
+
 def test_first_occurrences_refuse_input_out_of_arrival_order(spark, scratch):
     # Made-up lines whose second file holds older arrival numbers than the first.
     batches = [[(10, "t", "a b")], [(3, "t", "c")]]

@@ -40,7 +40,7 @@ MAX_BUCKETS = 1 << 16
 # A global running count also wants a few buckets per core, but none smaller than this.
 MIN_ROWS_PER_BUCKET = 50_000
 # Sampled rows per bucket used to place the bucket boundaries.
-SAMPLE_ROWS_PER_BUCKET = 2_000
+SAMPLE_ROWS_PER_BUCKET = 100
 
 _BUCKET = "_bucket"
 

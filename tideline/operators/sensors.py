@@ -21,43 +21,18 @@ DEFAULT_HASH = "watersensor"
 def sensor_peak(readings: DataFrame) -> DataFrame:
     """Reading with the highest ``vc`` per id, the later arrival winning ties.
 
-    Readings without ``vc`` are skipped. Columns ``id, seq, ts, vc``. The
-    order is the pair ``(vc, seq)``. On batch input one small pass checks
-    whether the pair packs into a single 63-bit number; then the maximum is a
-    hash aggregate with a fixed-width buffer (several times faster than the
-    sort-based aggregate over a struct, which streams and wide values use).
+    Readings without ``vc`` are skipped. Columns ``id, seq, ts, vc``. The last
+    arrival per id and level comes first, then the highest level per id: both
+    have no ties and keep fixed-width buffers, so they run as hash aggregates.
+    A stream can have one aggregate only and takes the maximum of a struct.
     """
     valid = readings.where(F.col("vc").isNotNull())
-    packing = None if readings.isStreaming else _peak_packing(valid)
-    if packing is None:
+    if readings.isStreaming:
         best = F.max(F.struct("vc", "seq", "ts")).alias("best")
         return valid.groupBy("id").agg(best).select("id", "best.seq", "best.ts", "best.vc")
-    vc_lo, bits = packing
-    key = F.shiftleft((F.col("vc") - F.lit(vc_lo)).cast("long"), bits) + F.col("seq")
-    best = valid.groupBy("id").agg(F.max(key).alias("k"), F.max_by("ts", key).alias("ts"))
-    high = F.shiftright(F.col("k"), bits)
-    return best.select(
-        "id",
-        (F.col("k") - F.shiftleft(high, bits)).alias("seq"),
-        "ts",
-        (high + F.lit(vc_lo)).cast("int").alias("vc"),
-    )
-
-
-def _peak_packing(valid: DataFrame) -> tuple[int, int] | None:
-    """``(lowest vc, bits for seq)`` when ``(vc, seq)`` packs into a non-negative
-    long that orders like the pair, else None (one small pass over the input)."""
-    stats = valid.agg(
-        F.min("vc").alias("vc_lo"), F.max("vc").alias("vc_hi"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    ).first()
-    if stats["lo"] is None:
-        return 0, 1
-    if stats["lo"] < 0:
-        return None
-    bits = max(1, int(stats["hi"]).bit_length())
-    if (int(stats["vc_hi"]) - int(stats["vc_lo"])).bit_length() + bits > 62:
-        return None
-    return int(stats["vc_lo"]), bits
+    levels = valid.groupBy("id", "vc").agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"))
+    peak = levels.groupBy("id").agg(F.max_by("seq", "vc").alias("seq"), F.max_by("ts", "vc").alias("ts"), F.max("vc").alias("vc"))
+    return peak.select("id", "seq", "ts", "vc")
 
 
 def sensor_latest(readings: DataFrame) -> DataFrame:

@@ -27,37 +27,12 @@ def word_count(words: DataFrame) -> DataFrame:
 def first_seen_words(words: DataFrame) -> DataFrame:
     """Each distinct word with ``seq, pos`` of its first occurrence.
 
-    The order is the pair ``(seq, pos)``. When one small pass shows that both
-    fit into a single 63-bit number (``seq`` shifted left by the bits ``pos``
-    needs), the minimum is taken over that number: a hash aggregate with a
-    fixed-width buffer, about three times faster than the sort-based
-    aggregate a struct needs, which remains the fallback.
+    The first place per word and line comes first, then the first line per
+    word: both keep fixed-width buffers and run as hash aggregates.
     """
-    bits = _pos_bits(words)
-    if bits is None:
-        return (
-            words.groupBy("word")
-            .agg(F.min(F.struct("seq", "pos")).alias("first"))
-            .select("word", F.col("first.seq").alias("seq"), F.col("first.pos").alias("pos"))
-        )
-    key = F.shiftleft(F.col("seq"), bits) + F.col("pos").cast("long")
-    first = words.groupBy("word").agg(F.min(key).alias("first"))
-    return first.select(
-        "word",
-        F.shiftright(F.col("first"), bits).alias("seq"),
-        (F.col("first") - F.shiftleft(F.shiftright(F.col("first"), bits), bits)).cast("int").alias("pos"),
-    )
-
-
-def _pos_bits(words: DataFrame) -> int | None:
-    """Bits for ``pos`` when ``(seq, pos)`` packs into a non-negative long, else None."""
-    stats = words.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.max("pos").alias("pos")).first()
-    if stats["lo"] is None:
-        return 1
-    if stats["lo"] < 0:
-        return None
-    bits = max(1, int(stats["pos"]).bit_length())
-    return bits if int(stats["hi"]).bit_length() + bits <= 62 else None
+    lines = words.groupBy("word", "seq").agg(F.min("pos").alias("pos"))
+    first = lines.groupBy("word").agg(F.min("seq").alias("seq"), F.min_by("pos", "seq").alias("pos"))
+    return first.select("word", "seq", "pos")
 
 
 def word_count_running(words: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Streaming checkpoints, sink folders and lineage cuts live under the folder
 the cluster names in ``spark.checkpoint.dir``: a shared file system that
-survives the loss of any executor. It is read from the session; nothing
-here picks a machine-local folder.
+survives the loss of any executor. It is read from the session.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,16 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session."""
+    """The shared checkpoint folder of this session.
+
+    Where none is set, a session on one machine gets a new temporary folder;
+    on a cluster that is an error.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="checkpoints-")
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running streaming jobs")
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

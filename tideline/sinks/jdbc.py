@@ -11,6 +11,7 @@ the caller.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -76,8 +77,11 @@ def _execute(spark, target: JdbcTarget, statements: list[str]) -> None:
 
 
 def upsert_jdbc(changes: DataFrame, target: JdbcTarget, epoch_id: int = 0) -> None:
-    """Merge ``changes`` (one row per key) into the target table."""
-    staging = f"{target.table}_stage_{int(epoch_id)}"
+    """Merge ``changes`` (one row per key) into the target table.
+
+    Each call stages its rows in a table of its own, so concurrent runs do not meet.
+    """
+    staging = f"{target.table}_stage_{int(epoch_id)}_{uuid.uuid4().hex[:12]}"
     (
         changes.write.mode("overwrite")
         .option("batchsize", str(target.batch_size))

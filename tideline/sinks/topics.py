@@ -32,7 +32,10 @@ def publish(messages: DataFrame, bootstrap_servers: str, topic: str, acks: str =
 def start_publishing(
     messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, acks: str = "0", trigger=None
 ) -> StreamingQuery:
-    """Continuously publish ``key, value`` rows of a stream to ``topic``.
+    """Publish ``key, value`` rows of a stream to ``topic``.
+
+    By default the query stops when it has caught up; pass a ``processingTime``
+    trigger to keep it running.
 
     Delivery is at least once: after a restart, messages of the last
     micro-batch may be sent again but none are lost.
@@ -45,6 +48,4 @@ def start_publishing(
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
     )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -44,9 +44,12 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 SNAPSHOTS = "_snapshots"  # hidden from partition discovery of the epoch folders
 
 
-def read_current(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema: str, keys: list[str], until: int | None = None) -> DataFrame:
     """Current rows of a changelog under ``root``: the latest row per key.
 
+    ``until`` gives the rows as they were after that epoch, without looking at
+    its own snapshot.
+
     When compacted snapshots exist (see :func:`compact`), only the newest
     snapshot and the epochs after it are read.
     """
@@ -54,6 +57,8 @@ def read_current(spark: SparkSession, root: str, schema: str, keys: list[str]) -
     newest = None
     try:
         snapshots = read_epochs(spark, snapshot_root, schema)
+        if until is not None:
+            snapshots = snapshots.where(F.col(EPOCH) < until)
         newest = snapshots.agg(F.max(EPOCH)).first()[0]
     except Exception as exc:
         if not _missing(exc):
@@ -64,6 +69,8 @@ def read_current(spark: SparkSession, root: str, schema: str, keys: list[str]) -
         if not _missing(exc):
             raise
         changes = spark.createDataFrame([], f"{schema}, {EPOCH} BIGINT")
+    if until is not None:
+        changes = changes.where(F.col(EPOCH) <= until)
     if newest is not None:
         base = snapshots.where(F.col(EPOCH) == newest)
         changes = base.unionByName(changes.where(F.col(EPOCH) > newest))
@@ -72,9 +79,9 @@ def read_current(spark: SparkSession, root: str, schema: str, keys: list[str]) -
 
 def compact(spark: SparkSession, root: str, schema: str, keys: list[str], epoch_id: int) -> None:
     """Write the current rows as of ``epoch_id`` as a snapshot, so readers can
-    skip the epoch folders before it. Rewriting the same snapshot on a replay
-    gives the same rows."""
-    write_epoch(read_current(spark, root, schema, keys), f"{root}/{SNAPSHOTS}", epoch_id)
+    skip the epoch folders before it. A replay builds the same snapshot again,
+    from earlier ones only, since it replaces the files of its own."""
+    write_epoch(read_current(spark, root, schema, keys, until=epoch_id), f"{root}/{SNAPSHOTS}", epoch_id)
 
 
 def latest_epoch_rows(changes: DataFrame) -> DataFrame:
