@@ -45,7 +45,9 @@ def test_plan_places_every_piece_tightly(case):
     places = [(p.length, p.rank + k, p.sequence + k, p.offset) for p in plan_packing(counts, capacity) for k in range(p.count)]
     used = check_places(places, counts, capacity)
     over_half = sum(n for length, n in counts.items() if 2 * length > capacity)
-    least = max(over_half, -(-sum(length * n for length, n in counts.items()) // capacity))
+    # A sequence holds at most two pieces longer than a third of it.
+    over_third = sum(n for length, n in counts.items() if 3 * length > capacity)
+    least = max(over_half, -(-over_third // 2), -(-sum(length * n for length, n in counts.items()) // capacity))
     assert used <= 1.25 * least + 1
 
 
