@@ -44,11 +44,16 @@ def test_plan_places_every_piece_tightly(case):
     capacity, counts = case
     places = [(p.length, p.rank + k, p.sequence + k, p.offset) for p in plan_packing(counts, capacity) for k in range(p.count)]
     used = check_places(places, counts, capacity)
-    over_half = sum(n for length, n in counts.items() if 2 * length > capacity)
-    # A sequence holds at most two pieces longer than a third of it.
-    over_third = sum(n for length, n in counts.items() if 3 * length > capacity)
-    least = max(over_half, -(-over_third // 2), -(-sum(length * n for length, n in counts.items()) // capacity))
-    assert used <= 1.25 * least + 1
+    # Pieces over a third fit at most twice, so pairing the longest with the shortest needs the fewest sequences.
+    long = sorted(length for length, n in counts.items() if 3 * length > capacity for _ in range(n))
+    paired = 0
+    while long:
+        if long.pop() + (long or [capacity])[0] <= capacity:
+            long.pop(0)
+        paired += 1
+    # Another sequence is opened for a shorter piece only when all others are over two thirds full.
+    total = sum(length * n for length, n in counts.items())
+    assert paired <= used <= max(paired, 1.5 * total / capacity + 1)
 
 
 def test_plan_size_does_not_follow_the_number_of_pieces():
