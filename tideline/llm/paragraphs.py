@@ -6,7 +6,8 @@ Such places are the same in every copy, and any passage of fifty words holds a
 whole paragraph. Equal paragraphs are one class; MinHash bands, tuned for high
 recall since each passage has several paragraphs, bring similar classes
 together; exact Jaccard similarity settles each pair; and of each connected
-component the first occurrence stays.
+component the first occurrence stays. Each band holds the paragraph's first
+shingle, so neighbours that overlap inside one text never meet.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ THRESHOLD = 80
 #: Words of a paragraph, and shingles of which one starts a paragraph: together the shortest passage that is always found.
 PARAGRAPH_WORDS = 27
 NEIGHBOURHOOD = 50 - PARAGRAPH_WORDS
-BANDS, BAND_ROWS = 2, 2
+#: Each band is the first shingle and one MinHash: at a similarity of 0.8, two of them find 96 of 100 paragraphs that start alike.
+BANDS = 2
 SLICE = 1 << 19
 
 
@@ -59,8 +61,8 @@ def paragraphs(texts: DataFrame) -> DataFrame:
             digest = np.zeros(len(at), np.uint64)
             for column in shingles.T:
                 digest = digest * np.uint64(BASE) + column
-            lows = [mixed(shingles ^ np.uint64(k + 1)).min(axis=1, initial=2**64 - 1) for k in range(BANDS * BAND_ROWS)]
-            bands = [mixed(sum(low * np.uint64(2 * k + 3) for k, low in enumerate(lows[b * BAND_ROWS : (b + 1) * BAND_ROWS])) ^ np.uint64(b)) for b in range(BANDS)]
+            lows = [mixed(shingles ^ np.uint64(b + 1)).min(axis=1, initial=2**64 - 1) for b in range(BANDS)]
+            bands = [mixed((low * np.uint64(3) + shingles[:, 0]) ^ np.uint64(b)) for b, low in enumerate(lows)]
             text = owner[at]
             lists = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(bands, axis=1).ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
             own = [column.take(pa.array(text)) for column in batch.columns[:2]]
@@ -94,12 +96,13 @@ def _similar(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_paragraphs(texts: DataFrame) -> DataFrame:
     """(row, start, end, first_id) of all paragraphs of (id, row, text) but the first of each component; ``first_id`` is the document that keeps it."""
     found = stored(paragraphs(texts), "paragraphs")
-    place = F.struct("id", "row", "start", "end")
-    kinds = stored(found.groupBy("digest").agg(F.min(place).alias("at"), F.count("*").alias("n"), F.first("bands").alias("bands")), "paragraph-kinds")
-    banded = kinds.select("digest", F.explode("bands").alias("band"))
+    banded = found.select("digest", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("digest").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = stored(banded.join(leaders, "band").select(F.col("digest").alias("a"), "b").filter("a != b").distinct(), "paragraph-pairs")
-    roots = merged(_similar(pairs, kinds, texts))
+    led = stored(banded.join(leaders, "band").select(F.col("digest").alias("a"), "b").distinct(), "paragraph-leaders")
+    # From here on only paragraphs that share a band with another; exact copies share all.
+    found = stored(found.drop("bands").join(led.select(F.col("a").alias("digest")).distinct(), "digest"), "banded-paragraphs")
+    kinds = stored(found.groupBy("digest").agg(F.min(F.struct("id", "row", "start", "end")).alias("at"), F.count("*").alias("n")), "paragraph-kinds")
+    roots = merged(_similar(led.filter("a != b"), kinds, texts))
     again = kinds.filter("n > 1").select("digest", "at", F.col("digest").alias("root"))
     if roots:
         again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
