@@ -97,18 +97,19 @@ def repeated_paragraphs(texts: DataFrame) -> DataFrame:
     """(row, start, end, first_id) of all paragraphs of (id, row, text) but the first of each component; ``first_id`` is the document that keeps it."""
     found = stored(paragraphs(texts), "paragraphs")
     banded = found.select("digest", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("digest").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    led = stored(banded.join(leaders, "band").select(F.col("digest").alias("a"), "b").distinct(), "paragraph-leaders")
+    # Stored, so that the joins below read plain tables: only then can Spark split a band or a paragraph that many rows have.
+    leaders = stored(banded.groupBy("band").agg(F.min("digest").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n"), "band-leaders")
+    led = stored(banded.join(leaders, "band").groupBy("digest").agg(F.collect_set("b").alias("leaders")), "led-paragraphs")
     # From here on only paragraphs that share a band with another; exact copies share all.
-    found = stored(found.drop("bands").join(led.select(F.col("a").alias("digest")).distinct(), "digest"), "banded-paragraphs")
+    found = stored(found.drop("bands").join(led.select("digest"), "digest"), "banded-paragraphs")
     kinds = stored(found.groupBy("digest").agg(F.min(F.struct("id", "row", "start", "end")).alias("at"), F.count("*").alias("n")), "paragraph-kinds")
-    roots = merged(_similar(led.filter("a != b"), kinds, texts))
+    roots = merged(_similar(led.select(F.col("digest").alias("a"), F.explode("leaders").alias("b")).filter("a != b"), kinds, texts))
     again = kinds.filter("n > 1").select("digest", "at", F.col("digest").alias("root"))
     if roots:
         again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
     again = stored(again, "repeated-kinds")
     first = again.groupBy("root").agg(F.min("at").alias("first"))
-    member = again.join(first, "root").select("digest", "first")
+    member = stored(again.join(first, "root").select("digest", "first"), "repeated-members")
     # Paragraphs that overlap the first one are similar to it and hold the same passage.
     stays = (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end")) & (F.col("end") > F.col("first.start"))
     return found.join(member, "digest").filter(~stays).select("row", "start", "end", F.col("first.id").alias("first_id"))
