@@ -36,6 +36,19 @@ def test_lines_that_a_host_repeats_everywhere(spark):
     assert 200 not in kept
 
 
+def test_lines_count_once_per_document(spark):
+    words = lambda *key: " ".join("".join(chr(97 + (7 * x + j * j + 3 * j) % 26) for x in (*key, j)) + chr(97 + j) for j in range(20))
+    footer = "Terms of use\nPrivacy and cookies\nContact the editors"
+    body = lambda i: "\n".join(words(i, k) for k in range(4))
+    rows = [(i, f"{body(i)}\n{footer}", "a") for i in range(20)]
+    # One long document that has a line between ever new neighbours.
+    long = "\n".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)} {words(k, k // 26, 5)}\nThe chorus" for k in range(30))
+    rows.append((100, long, "b"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    removed = {r.doc_id: r.removed_lines for r in quality_verdicts(documents, limit=10, keep=("doc_id",)).collect()}
+    assert all(len(removed[i]) == 3 for i in range(20)) and removed[100] is None
+
+
 def test_trie_finds_misspelled_terms():
     trie = Trie({"idiot$": 2.0, "mor$": 1.0, "scumb": 3.0})
     assert [trie.find(w) for w in ("idiot", "scumbag")] == [(2.0, 0), (3.0, 0)]

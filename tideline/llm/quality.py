@@ -1,10 +1,10 @@
 """Quality rules for documents: too short, repetitive, or mostly lines that a host repeats everywhere.
 
-Lines are normalised and hashed, and each host's lines are counted over its
-documents. Copies of one document must not make its lines look like boilerplate,
-so a line counts once per pair of neighbouring lines: menus and notices stand
-between ever new neighbours, the lines of a copied text do not. Lines above the
-limit are removed, and a document that loses most of its words is rejected.
+Lines are normalised and hashed, and for each line of a host its distinct
+documents are counted. Copies of one document must not make its lines look like
+boilerplate, so documents are told apart by a sketch, the smallest hashes of
+their three-word windows, which copies share. Lines above the limit are removed,
+and a document that loses most of its words is rejected.
 
 Everything is made of built-in column functions.
 """
@@ -18,8 +18,10 @@ from tideline.llm.common import WORD_GAP, stored, table
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: A line is removed when it stands in more than this many surroundings on a host.
+#: A line is removed when more than this many distinct documents of a host have it.
 LINE_LIMIT = 100
+#: Window hashes of a sketch. More tell documents apart that share most of their text; fewer let a copy differ in more words.
+SKETCH = 4
 #: A document is rejected when it keeps a smaller share of its words.
 LEAST_LEFT_PERCENT = 50
 
@@ -56,7 +58,7 @@ def _text_measures(text: Column, words: Column, lines: Column, ordered: Column,
 
 
 def text_measures(documents: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """``documents`` with ``measures`` (counts of words, characters in words, symbols, repeated lines and words in repeated three-word windows) and ``lines`` (hash and length of each line with a word)."""
+    """``documents`` with ``measures`` (counts of words, characters in words, symbols, repeated lines and words in repeated three-word windows), ``lines`` (hash and length of each line with a word) and ``sketch`` (a number that copies share)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = _bound(documents, _words=F.split(_trimmed(text), WORD_GAP), _lines=F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != ""))
     split = _bound(split, _bits=F.length(F.bin(F.size("_words").cast("long"))))
@@ -66,7 +68,9 @@ def text_measures(documents: DataFrame, *, text_col: str = "text") -> DataFrame:
     numbered = F.transform(F.zip_with(pairs, rest(3), lambda pair, c: F.xxhash64(pair, c)), lambda w, i: F.call_function("shiftleft", w, F.col("_bits")).bitwiseOR(i.cast("long")))
     ordered = _bound(_bound(split, _windows=numbered), _ordered=F.sort_array("_windows"))
     lines = F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("line"), F.length(line).alias("chars")))
-    return _bound(ordered, measures=_text_measures(text, *map(F.col, ("_words", "_lines", "_ordered", "_bits"))), lines=lines).drop("_words", "_lines", "_bits", "_windows", "_ordered")
+    smallest = F.slice(F.array_distinct(F.transform("_ordered", lambda x: F.call_function("shiftright", x, F.col("_bits")))), 1, SKETCH)
+    sketch = F.when(F.size("_ordered") > 0, F.xxhash64(smallest)).otherwise(F.xxhash64("_words"))
+    return _bound(ordered, measures=_text_measures(text, *map(F.col, ("_words", "_lines", "_ordered", "_bits"))), lines=lines, sketch=sketch).drop("_words", "_lines", "_bits", "_windows", "_ordered")
 
 
 def base_failed(measures: Column) -> Column:
@@ -81,12 +85,9 @@ def _line_hash(line: Column) -> Column:
 
 
 def frequent_lines(measured: DataFrame, *, limit: int = LINE_LIMIT) -> DataFrame:
-    """(host, line): the lines of (host, lines) that stand in more than ``limit`` surroundings on a host. Rows without a host are one host."""
-    lines, none = F.col("_hashes"), F.array(F.lit(0).cast("long"))
-    each = F.arrays_zip(lines.alias("line"), F.concat(none, lines).alias("before"), F.concat(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), none).alias("after"))
-    entries = _bound(measured.select("host", "lines"), _hashes=F.col("lines.line")).select("host", F.inline(each)).filter("line is not null")
-    around = entries.groupBy("host", "line", F.xxhash64("before", "after").alias("around")).agg(F.lit(1).alias("one"))
-    return around.groupBy("host", "line").count().filter(F.col("count") > limit).select("host", "line")
+    """(host, line): the lines of (host, lines, sketch) that more than ``limit`` distinct documents of a host have. Rows without a host are one host."""
+    entries = measured.select("host", "sketch", F.explode("lines.line").alias("line")).distinct()
+    return entries.groupBy("host", "line").count().filter(F.col("count") > limit).select("host", "line")
 
 
 def quality_verdicts(documents: DataFrame, *, limit: int = LINE_LIMIT, host_col: str = "source", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
