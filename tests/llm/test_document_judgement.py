@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -87,3 +88,13 @@ def test_language_scores(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)  # contexts help
     empty = spark.createDataFrame([], "id long, held_out boolean, text string")
     assert language_scores(empty).collect() == []
+
+
+def test_every_context_has_its_own_counts(spark):
+    rng = random.Random(3)
+    # Invented triples whose last word follows from the two before, more than a small table of counters could tell apart.
+    triples = [" ".join(f"w{rng.randrange(600)}" for _ in range(3)) for _ in range(60_000)]
+    rows = [(i, i % 10 == 0, " ".join(rng.choices(triples, k=500))) for i in range(600)]
+    found = language_scores(spark.createDataFrame(rows, "id long, held_out boolean, text string")).filter("held_out").collect()
+    gain = sum(r.score - r.base_score for r in found) / (500 * len(found))
+    assert gain > 1
