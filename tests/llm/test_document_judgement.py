@@ -3,9 +3,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tideline.llm.mixing import language_scores
+from tideline.llm.mixing import language_scores, path_counts
 from tideline.llm.quality import clean_documents, quality_verdicts
 from tideline.llm.toxicity import Lexicon, Trie, learn_toxicity, toxicity_scores
 
@@ -98,3 +99,8 @@ def test_every_context_has_its_own_counts(spark):
     found = language_scores(spark.createDataFrame(rows, "id long, held_out boolean, text string")).filter("held_out").collect()
     gain = sum(r.score - r.base_score for r in found) / (500 * len(found))
     assert gain > 1
+
+
+def test_context_counts_pass_32_bits():
+    counts = path_counts(np.array([4, 5], np.uint64), np.array([3 << 30, 3 << 30]))
+    assert counts[0].tolist() == [6 << 30] * 2 and counts[-1].tolist() == [3 << 30] * 2
