@@ -93,7 +93,7 @@ def test_a_passage_stays_once(spark):
     assert len(found) == len(rows)
     for i, text in rows:
         if i in (1, 2):
-            assert len(found[i].text.split()) <= 140 + 60 - 27 and {r.first_id for r in found[i].repeats} == {0}
+            assert found[i].text.split() == f"{own[i]} {own[i + 3]}".split() and {r.first_id for r in found[i].repeats} == {0}
         else:
             assert found[i].text == text and found[i].repeats is None
     assert without_repeated_passages(documents.limit(0)).collect() == []

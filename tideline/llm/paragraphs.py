@@ -6,7 +6,8 @@ Such places are the same in every copy, and any passage of fifty words holds a
 whole paragraph. Equal paragraphs are one class; MinHash bands, tuned for high
 recall since each passage has several paragraphs, bring similar classes
 together; exact Jaccard similarity settles each pair; and of each connected
-component the first occurrence stays. Each band holds the paragraph's first
+component the first occurrence stays. From the others, all words around the
+paragraph go that also stand around the first, so a passage is cut whole. Each band holds the paragraph's first
 shingle, so neighbours that overlap inside one text never meet.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ NEIGHBOURHOOD = 50 - PARAGRAPH_WORDS
 #: Each band is the first shingle and one MinHash: at a similarity of 0.8, two of them find 96 of 100 paragraphs that start alike.
 BANDS = 2
 SLICE = 1 << 19
+GAPS = b" \t\n\x0b\f\r"
 
 
 def _windows(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -93,8 +96,54 @@ def _similar(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(100 * F.size(F.array_intersect("x", "y")) >= THRESHOLD * F.size(F.array_union("x", "y"))).select("a", "b")
 
 
+def _surroundings(firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """``firsts`` (root, first) with the words ``before`` and ``after`` each first paragraph.
+
+    A passage that goes on for longer holds another paragraph there.
+    """
+    places = firsts.groupBy("first.row").agg(F.collect_list(F.struct("root", "first.start", "first.end")).alias("places"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow_slices(batches):
+            found = []
+            for own, text in zip(batch.columns[0].to_pylist(), batch.columns[1].to_pylist()):
+                data = text.encode()
+                for place in own:
+                    before, after = data[: place["start"]].rsplit(None, NEIGHBOURHOOD)[-NEIGHBOURHOOD:], data[place["end"] :].split(None, NEIGHBOURHOOD)[:NEIGHBOURHOOD]
+                    found.append((place["root"], b" ".join(before).lower(), b" ".join(after).lower()))
+            roots, before, after = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(roots, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], names=["root", "before", "after"])
+
+    there = texts.dropDuplicates(["row"]).join(places, "row").select("places", "text")
+    return firsts.join(there.mapInArrow(read, "root bigint, before binary, after binary"), "root")
+
+
+def grown(data: bytes, start: int, end: int, floor: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """The span with all words next to it that are also the nearest of ``before`` and ``after``; it never starts before ``floor``."""
+    for word in reversed(before.split()):
+        stop = start
+        while stop > floor and data[stop - 1] in GAPS:
+            stop -= 1
+        at = stop - len(word)
+        if at < floor or data[at:stop].lower() != word or (at and data[at - 1] not in GAPS):
+            break
+        start = at
+    for word in after.split():
+        at = end
+        while at < len(data) and data[at] in GAPS:
+            at += 1
+        stop = at + len(word)
+        if data[at:stop].lower() != word or (stop < len(data) and data[stop] not in GAPS):
+            break
+        end = stop
+    return start, end
+
+
 def repeated_paragraphs(texts: DataFrame) -> DataFrame:
-    """(row, start, end, first_id) of all paragraphs of (id, row, text) but the first of each component; ``first_id`` is the document that keeps it."""
+    """(row, start, end, first_id) of all paragraphs of (id, row, text) but the first of each component; ``first_id`` is the document that keeps it.
+
+    ``before`` and ``after`` are the words around the first, and ``floor`` is where it ends if it stands in the same text.
+    """
     found = stored(paragraphs(texts), "paragraphs")
     banded = found.select("digest", F.explode("bands").alias("band"))
     # Stored, so that the joins below read plain tables: only then can Spark split a band or a paragraph that many rows have.
@@ -108,11 +157,11 @@ def repeated_paragraphs(texts: DataFrame) -> DataFrame:
     if roots:
         again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
     again = stored(again, "repeated-kinds")
-    first = again.groupBy("root").agg(F.min("at").alias("first"))
-    member = stored(again.join(first, "root").select("digest", "first"), "repeated-members")
+    first = _surroundings(again.groupBy("root").agg(F.min("at").alias("first")), texts)
+    member = stored(again.join(first, "root").select("digest", "first", "before", "after"), "repeated-members")
     # Paragraphs that overlap the first one are similar to it and hold the same passage.
     stays = (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end")) & (F.col("end") > F.col("first.start"))
-    return found.join(member, "digest").filter(~stays).select("row", "start", "end", F.col("first.id").alias("first_id"))
+    return found.join(member, "digest").filter(~stays).select("row", "start", "end", F.col("first.id").alias("first_id"), F.when(F.col("row") == F.col("first.row"), F.col("first.end")).otherwise(0).alias("floor"), "before", "after")
 
 
 def without_repeated_passages(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,23 +173,29 @@ def without_repeated_passages(documents: DataFrame, *, id_col: str = "doc_id", t
     """
     keyed = documents.withColumn("_row", F.xxhash64(id_col, text_col))
     texts = keyed.select(F.col(id_col).alias("id"), F.col("_row").alias("row"), F.col(text_col).alias("text"))
-    spans = repeated_paragraphs(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_id"))).alias("repeats"))
+    spans = repeated_paragraphs(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_id", "floor", "before", "after"))).alias("_found"))
 
-    @F.pandas_udf("string")
-    def cut(texts, starts, ends):
-        def one(text, starts, ends):
+    @F.pandas_udf("text string, spans array<struct<start bigint, end bigint>>")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        def one(text, places):
+            if places is None:
+                return text, None
             data, kept, done = text.encode(), [], 0
-            for start, end in zip(starts, ends):
+            spans = [grown(data, *(place[name] for name in ("start", "end", "floor", "before", "after"))) for place in places]
+            for start, end in sorted(spans):
                 if start > done:
                     kept.append(data[done:start])
                 done = max(done, end)
-            return b"".join([*kept, data[done:]]).decode()
+            return b"".join([*kept, data[done:]]).decode(), [{"start": start, "end": end} for start, end in spans]
 
-        return texts.combine(starts.combine(ends, lambda s, e: (s, e)), lambda text, both: text if both[0] is None else one(text, *both))
+        return pd.DataFrame([one(*both) for both in zip(texts, found)], columns=["text", "spans"])
 
     joined = keyed.drop("repeats").join(spans, F.col("_row") == F.col("row"), "left")
-    cleaned = F.when(F.col("repeats").isNull(), F.col(text_col)).otherwise(cut(F.coalesce(text_col, F.lit("")), "repeats.start", "repeats.end"))
-    return joined.withColumn(text_col, cleaned).drop("_row", "row")
+    places = F.transform("_found", lambda place: place.dropFields("first_id"))
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_found").isNotNull(), F.col(text_col)), places))
+    repeats = F.array_sort(F.array_distinct(F.zip_with("_cut.spans", "_found", lambda span, place: F.struct(span["start"].alias("start"), span["end"].alias("end"), place["first_id"].alias("first_id")))))
+    cleaned = F.when(F.col("_found").isNull(), F.col(text_col)).otherwise(F.col("_cut.text"))
+    return joined.withColumn("repeats", repeats).withColumn(text_col, cleaned).drop("_row", "row", "_found", "_cut")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
