@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from tideline.llm.jaccard import jaccard_components
 from tideline.llm.neighbours import nearest
 from tideline.llm.paragraphs import without_repeated_passages
 from tideline.llm.repeats import without_repeats
+from tideline.llm.shingles import shingle_hashes, word_hashes
 from tideline.llm.suffixes import SEPARATOR, common_prefixes, suffix_array
 
 
@@ -99,6 +101,19 @@ def test_a_passage_stays_once(spark):
     assert without_repeated_passages(documents.limit(0)).collect() == []
 
 
+def test_similar_paragraphs_meet_without_their_leader(spark):
+    rng = random.Random(8)
+    # Invented: a beginning with a very small hash starts a paragraph in every text.
+    starts = [made_up_text(rng, 5) for _ in range(5000)]
+    start = starts[int(np.argmin(shingle_hashes(*word_hashes(pa.array(starts)))[0]))]
+    stem, rows = f"{start} {made_up_text(rng, 17)}", []
+    for i in range(12):  # groups that share 22 words of 27, too few to be similar
+        own = made_up_text(rng, 4)
+        rows += [(i + 100 * copy, f"{made_up_text(rng, 40)} {stem} {own} {made_up_text(rng, 40)}") for copy in range(2)]
+    found = {r.doc_id: r.repeats for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] is None and {r.first_id for r in found[100 + i]} == {i} for i in range(12))
+
+
 def test_nearest_vectors(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -96,6 +96,17 @@ def _similar(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(100 * F.size(F.array_intersect("x", "y")) >= THRESHOLD * F.size(F.array_union("x", "y"))).select("a", "b")
 
 
+def _apart(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """All pairs of a band in (band, digest) whose roots differ. Those of the band's most frequent root are never compared with each other."""
+    entries = (entries.join(roots.withColumnRenamed("item", "digest"), "digest", "left") if roots else entries.withColumn("root", F.lit(None))).withColumn("root", F.coalesce("root", "digest"))
+    by_root = entries.groupBy("band", "root").count()
+    main = by_root.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_roots")).filter("n_roots > 1").drop("n_roots")
+    mixed_bands = stored(entries.join(main, "band"), "mixed-bands")
+    others = mixed_bands.filter("root != main").select("band", F.col("digest").alias("b"), F.col("root").alias("root_b"))
+    pairs = mixed_bands.join(others, "band").filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("digest") < F.col("b"))))
+    return pairs.select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct()
+
+
 def _surroundings(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """``firsts`` (root, first) with the words ``before`` and ``after`` each first paragraph.
 
@@ -153,6 +164,11 @@ def repeated_paragraphs(texts: DataFrame) -> DataFrame:
     found = stored(found.drop("bands").join(led.select("digest"), "digest"), "banded-paragraphs")
     kinds = stored(found.groupBy("digest").agg(F.min(F.struct("id", "row", "start", "end")).alias("at"), F.count("*").alias("n")), "paragraph-kinds")
     roots = merged(_similar(led.select(F.col("digest").alias("a"), F.explode("leaders").alias("b")).filter("a != b"), kinds, texts))
+    # The leader has met all others of its band; these may still be similar to each other.
+    followers = stored(banded.join(leaders, "band").filter("digest != b").select("band", "digest").distinct(), "followers")
+    apart = stored(_apart(followers, roots), "apart")
+    if not apart.isEmpty():
+        roots = merged(_similar(apart, kinds, texts), roots)
     again = kinds.filter("n > 1").select("digest", "at", F.col("digest").alias("root"))
     if roots:
         again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
