@@ -8,6 +8,7 @@ after more files arrived; the final result must equal the batch result.
 import functools
 import os
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ import pytest
 from tests.conftest import lines_df, rows
 from tideline.operators import clickstream, ingest, sensors, text
 from tideline.plans import streams
+from tideline.streaming.epochs import read_epochs, unneeded_folders
 
 LINE_TYPES = pa.schema([("seq", pa.int64()), ("file", pa.string()), ("value", pa.string())])
 READING_TYPES = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32())])
@@ -233,7 +235,7 @@ def forget_last_commit(checkpoint):
 @pytest.mark.parametrize(
     "job", [streams.stream_word_count, streams.stream_sensor_hash, streams.stream_pv_running,
             streams.stream_word_count_running],
-    ids=["changelog", "versioned_table", "running_count", "keyed_running"],
+    ids=["changelog", "keyed_table", "running_count", "keyed_running"],
 )
 def test_replayed_micro_batch_leaves_output_unchanged(spark, scratch, job):
     arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
@@ -273,6 +275,40 @@ def test_replayed_micro_batch_builds_its_snapshot_again(spark, scratch, monkeypa
     assert rows(streams.stream_word_count(spark, arrivals, work, max_files=1)) == before
 
 
+# Jobs that carry values per key, with the folder under the work folder that holds them.
+KEYED_JOBS = [(streams.stream_word_count, "output"), (streams.stream_word_count_running, "state")]
+
+
+@pytest.mark.parametrize("job,folder", KEYED_JOBS, ids=[f"{job.__name__}" for job, _ in KEYED_JOBS])
+def test_old_folders_can_go(spark, scratch, monkeypatch, job, folder):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    batches = cut([(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)], 8)
+    arrive(arrivals, batches[:6], LINE_TYPES)
+    job(spark, arrivals, work, max_files=1)
+    changes = os.path.join(work, folder)
+    half_written = os.path.join(changes, "_snapshots", "epoch=5")
+    os.makedirs(half_written)  # as a crash leaves it
+    old = unneeded_folders(spark, changes)
+    assert sorted(os.path.relpath(path, changes) for path in old) == ["_snapshots/epoch=2", *(f"epoch={n}" for n in range(5))]
+    for path in old:
+        shutil.rmtree(path)  # made by this test's own job
+    # A replay of the newest micro-batch still finds what it starts from.
+    assert forget_last_commit(os.path.join(work, "checkpoint")) == 5
+    arrive(arrivals, batches[6:], LINE_TYPES, first_index=6)
+    want = {streams.stream_word_count: text.word_count, streams.stream_word_count_running: text.word_count_running}[job]
+    got = job(spark, arrivals, work, max_files=1)
+    assert rows(got) == rows(want(text.tokens(lines_df(spark, TEXT * 3))).select(*got.columns))
+
+
+def test_a_micro_batch_writes_only_the_keys_it_touches(spark, scratch):
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, [[(1, "t", "a b c")], [(2, "t", "b d")]], LINE_TYPES)
+    streams.stream_word_count_running(spark, arrivals, work, max_files=1)
+    carried = read_epochs(spark, os.path.join(work, "state"), "word STRING, _carried BIGINT")
+    assert rows(carried) == [("a", 1, 0), ("b", 1, 0), ("b", 2, 1), ("c", 1, 0), ("d", 1, 1)]
+
+
 def test_first_occurrences_refuse_input_out_of_arrival_order(spark, scratch):
     # Made-up lines whose second file holds older arrival numbers than the first.
     batches = [[(10, "t", "a b")], [(3, "t", "c")]]

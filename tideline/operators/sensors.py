@@ -107,7 +107,7 @@ def latest_for_store(readings: DataFrame) -> DataFrame:
     )
 
 
-def upsert(store: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+def upsert(store: DataFrame, changes: DataFrame, key: str | list[str] = "id") -> DataFrame:
     """The keyed table after merging ``changes`` into ``store`` by ``key``.
 
     Changed keys take the new row (insert or replace); other rows stay as

@@ -26,13 +26,13 @@ from tideline.operators import adclicks, clickstream, combine, ingest, sensors,
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
 from tideline.sinks.topics import KafkaTarget, start_publishing
-from tideline.sinks.tables import VersionedTable
+from tideline.sinks.tables import KeyedTable
 from tideline.sources.tables import STORE_SCHEMA
 from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
 from tideline.streaming import launch as P
 from tideline.streaming import stateful
-from tideline.streaming.epochs import latest_epoch_rows, read_current, write_epoch
+from tideline.streaming.epochs import latest_epoch_rows, read_current, read_epochs, write_epoch
 from tideline.streaming.sources import line_stream, message_stream, reading_stream
 
 FIRST_TOPIC = "lines-first"
@@ -89,10 +89,6 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return _read(spark, path, f"{schema}, epoch BIGINT")
-
-
 def _append_job(spark, rows: DataFrame, work_dir: str, schema: str, trigger) -> DataFrame:
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_append(rows, output, checkpoint, trigger))
@@ -152,7 +148,7 @@ def stream_pv_running(spark, lines_path: str, work_dir: str, max_files: int | No
     views = clickstream.page_view_lines(line_stream(spark, lines_path, max_files)).select("seq")
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_running_count(views, output, f"{work_dir}/state", checkpoint, out="pv", trigger=trigger))
-    return _read_changes(spark, output, "seq BIGINT, pv BIGINT").select("seq", "pv")
+    return read_epochs(spark, output, "seq BIGINT, pv BIGINT").select("seq", "pv")
 
 
 @_stream_job
@@ -188,7 +184,7 @@ def stream_first_visits(
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_first_occurrences(firsts, output, f"{work_dir}/state", checkpoint, trigger))
     schema = "user_id BIGINT, day STRING, first_seq BIGINT, ts BIGINT"
-    return _read_changes(spark, output, schema).drop("epoch")
+    return read_epochs(spark, output, schema).drop("epoch")
 
 
 @_stream_job
@@ -246,7 +242,7 @@ def stream_ad_clicks_by_province(
             trigger=trigger,
         )
     )
-    return latest_epoch_rows(_read_changes(spark, output, "ad_id BIGINT, province STRING, clicks BIGINT"))
+    return latest_epoch_rows(read_epochs(spark, output, "ad_id BIGINT, province STRING, clicks BIGINT"))
 
 
 # --- sensors -----------------------------------------------------------------------------
@@ -285,10 +281,10 @@ def stream_sensor_peak_running(
     P.await_done(
         P.start_keyed_running(
             readings, ["id"], ["seq"], output, f"{work_dir}/state", checkpoint,
-            value=F.struct("vc", "seq", "ts"), out="peak", trigger=trigger,
+            value=F.struct("vc", "seq", "ts"), out="peak", trigger=trigger, compact_every=COMPACT_EVERY,
         )
     )
-    rows = _read_changes(spark, output, "seq BIGINT, id STRING, ts BIGINT, vc INT, peak STRUCT<vc: INT, seq: BIGINT, ts: BIGINT>")
+    rows = read_epochs(spark, output, "seq BIGINT, id STRING, ts BIGINT, vc INT, peak STRUCT<vc: INT, seq: BIGINT, ts: BIGINT>")
     return rows.select("seq", "id", F.col("peak.seq").alias("peak_seq"), F.col("peak.ts").alias("ts"),
                        F.col("peak.vc").alias("vc"))
 
@@ -321,7 +317,7 @@ def _keyed_store_job(
     spark,
     stream: DataFrame,
     changes_of: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
+    table: KeyedTable,
     work_dir: str,
     trigger,
     write_external: Callable[[DataFrame, int], None] | None = None,
@@ -352,10 +348,10 @@ def stream_sensor_store_upsert(
     """Keep the keyed store current with each sensor's latest reading.
 
     Every micro-batch is reduced to one row per id and merged by key: into
-    the SQL table through ``jdbc`` when given, and into a versioned copy of
-    the table under ``work_dir`` (which this function returns).
+    the SQL table through ``jdbc`` when given, and into a changelog of the
+    table under ``work_dir`` (this function returns the table).
     """
-    table = VersionedTable(spark, f"{work_dir}/table", "id", STORE_SCHEMA, initial=store)
+    table = KeyedTable(spark, f"{work_dir}/table", ["id"], STORE_SCHEMA, initial=store, compact_every=COMPACT_EVERY)
     external = None if jdbc is None else (lambda changes, epoch: upsert_jdbc(changes, jdbc, epoch))
     stream = reading_stream(spark, readings_path, max_files)
     return _keyed_store_job(spark, stream, sensors.latest_for_store, table, work_dir, trigger, external)
@@ -375,7 +371,7 @@ def stream_sensor_hash(
 
     With ``client_factory`` the fields are also set in the key-value store.
     """
-    table = VersionedTable(spark, f"{work_dir}/hash", "field", "hash STRING, field STRING, value STRING")
+    table = KeyedTable(spark, f"{work_dir}/hash", ["field"], "hash STRING, field STRING, value STRING", compact_every=COMPACT_EVERY)
     external = None if client_factory is None else (lambda entries, epoch: write_hash_entries(entries, client_factory))
     stream = reading_stream(spark, readings_path, max_files)
     return _keyed_store_job(
@@ -409,8 +405,8 @@ def stream_word_count_running(
         return _append_job(spark, stateful.running_word_counts(words), work_dir, stateful.WORD_COUNT_ROW, trigger)
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_keyed_running(words, ["word"], ["seq", "pos"], output, f"{work_dir}/state", checkpoint,
-                                       out="n", trigger=trigger))
-    return _read_changes(spark, output, "seq BIGINT, pos INT, word STRING, n BIGINT").select("seq", "pos", "word", "n")
+                                       out="n", trigger=trigger, compact_every=COMPACT_EVERY))
+    return read_epochs(spark, output, "seq BIGINT, pos INT, word STRING, n BIGINT").select("seq", "pos", "word", "n")
 
 
 @_stream_job
@@ -424,7 +420,7 @@ def stream_first_seen_words(spark, lines_path: str, work_dir: str, max_files: in
     )
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_first_occurrences(firsts, output, f"{work_dir}/state", checkpoint, trigger))
-    rows = _read_changes(spark, output, "word STRING, first_seq BIGINT, pos INT")
+    rows = read_epochs(spark, output, "word STRING, first_seq BIGINT, pos INT")
     return rows.select("word", F.col("first_seq").alias("seq"), "pos")
 
 
@@ -512,7 +508,7 @@ def fan_out(spark, messages_path: str, work_dir: str, max_files: int | None = No
 
     P.await_done(P.start_foreach_batch(sided, handle, f"{work_dir}/checkpoint", "append", trigger))
     outputs = [
-        _read_changes(spark, f"{work_dir}/{name}", "value STRING").select(F.lit(name).alias("output"), "value")
+        read_epochs(spark, f"{work_dir}/{name}", "value STRING").select(F.lit(name).alias("output"), "value")
         for name in FAN_OUT_OUTPUTS
     ]
     return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])

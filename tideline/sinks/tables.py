@@ -1,11 +1,12 @@
-"""Keyed tables kept as versioned folders.
+"""Keyed tables kept as a changelog.
 
 A keyed table that is upserted once per micro-batch cannot be rewritten in
-place while it is being read. Each upsert therefore writes a complete new
-version under ``<root>/epoch=N``; the highest epoch is the current table.
-Replaying micro-batch ``N`` rebuilds version ``N`` from version ``N-1`` and
-yields the same table, so replays leave the table unchanged. The current
-version is also a lineage cut: later batches read files, not plans.
+place while it is being read, and rewriting it whole would cost its size each
+time. Each upsert therefore writes only the changed rows, under
+``<root>/epoch=N``; the current table has, per key, the row of the highest
+epoch. Replaying micro-batch ``N`` replaces its own rows and so leaves the
+table unchanged. Every ``compact_every`` upserts the rows are also written as a
+snapshot, split by key hash, that readers start from.
 """
 
 from __future__ import annotations
@@ -14,61 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.sensors import upsert
-from tideline.streaming.epochs import EPOCH, epoch_path, latest_epoch_rows, read_epoch, read_epochs, write_epoch
+from tideline.streaming.epochs import BUCKET, compact, key_bucket, read_current, write_epoch
 
 
-class VersionedTable:
-    """A keyed table under ``root`` with one folder per version.
+class KeyedTable:
+    """A keyed table under ``root`` with one folder of changes per epoch.
 
-    ``initial`` is the table before the first version (for example a copy of
+    ``initial`` is the table before the first change (for example a copy of
     the rows in a SQL table); None means empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, initial: DataFrame | None = None):
-        self.spark = spark
-        self.root = root
-        self.key = key
-        self.schema = schema
-        self.initial = initial
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _versions(self) -> list[int]:
-        try:
-            rows = read_epochs(self.spark, self.root, self.schema).select(EPOCH).distinct()
-            return sorted(r[EPOCH] for r in rows.collect())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-
-    def version_before(self, epoch_id: int) -> DataFrame:
-        """The table as left by the newest version older than ``epoch_id``.
-
-        Each micro-batch writes a version and micro-batch ids are consecutive,
-        so this normally reads version ``epoch_id - 1`` directly and lists the
-        versions only when that one is missing.
-        """
-        previous = read_epoch(self.spark, self.root, epoch_id - 1, self.schema) if epoch_id > 0 else None
-        if previous is not None:
-            return previous
-        older = [v for v in self._versions() if v < epoch_id]
-        if older:
-            return self.spark.read.schema(self.schema).parquet(epoch_path(self.root, older[-1]))
-        return self.initial if self.initial is not None else self._empty()
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, initial: DataFrame | None = None, compact_every: int = 50):
+        self.spark, self.root, self.keys, self.schema = spark, root, keys, schema
+        self.initial, self.compact_every = initial, compact_every
 
     def upsert(self, changes: DataFrame, epoch_id: int) -> None:
-        """Write version ``epoch_id``: the previous version with ``changes`` merged by key."""
-        write_epoch(upsert(self.version_before(epoch_id), changes, self.key), self.root, epoch_id)
+        """Write the new rows of changed keys, one per key."""
+        write_epoch(changes, self.root, epoch_id)
+        if epoch_id > 0 and epoch_id % self.compact_every == 0:
+            compact(self.spark, self.root, self.schema, self.keys, epoch_id)
 
     def current(self) -> DataFrame:
-        """The newest version, or the initial table when none was written."""
-        if not self._versions():
-            return self.initial if self.initial is not None else self._empty()
-        return latest_epoch_rows(read_epochs(self.spark, self.root, self.schema)).select(
-            *[F.col(c) for c in self._columns()]
-        )
+        """All rows of the table as it is now."""
+        changed = read_current(self.spark, self.root, self.schema, self.keys)
+        return changed if self.initial is None else upsert(self.initial, changed, self.keys)
+
+    def rows_of(self, touched: DataFrame, before: int) -> DataFrame:
+        """The changed rows of the keys of ``touched``, as they were before epoch ``before``.
 
-    def _columns(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in self.schema.split(",")]
+        Of the snapshot only the parts are read that those keys lie in.
+        """
+        buckets = [row[BUCKET] for row in touched.select(key_bucket(self.keys).alias(BUCKET)).distinct().collect()]
+        older = read_current(self.spark, self.root, self.schema, self.keys, until=before - 1, buckets=buckets)
+        return older.join(touched.select(*self.keys), on=self.keys, how="left_semi")

@@ -4,31 +4,53 @@ Micro-batch ``N`` writes ``<root>/epoch=N`` in overwrite mode. A micro-batch
 replayed after a failure therefore replaces its own earlier output instead
 of appending a second copy. Readers see the folders as one table with an
 ``epoch`` partition column and take, per key, the row of the highest epoch.
+
+A long-running changelog is compacted now and then: ``<root>/_snapshots/epoch=N``
+holds the current rows as of epoch ``N``, split by a hash of the key. Only
+folders with a success marker count, so a snapshot that a crash left half
+written is never read. :func:`unneeded_folders` lists what no reader and no
+replay will open again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EPOCH = "epoch"
+EPOCH, BUCKET = "epoch", "bucket"
+SNAPSHOTS = "_snapshots"  # hidden from partition discovery of the epoch folders
+#: Folders that a snapshot is split into by key hash.
+SNAPSHOT_BUCKETS = 32
 
 
 def epoch_path(root: str, epoch_id: int) -> str:
     return f"{root}/{EPOCH}={int(epoch_id)}"
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int, fmt: str = "parquet") -> None:
+def write_epoch(df: DataFrame, root: str, epoch_id: int, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows to its own epoch folder, replacing a replay."""
-    df.write.mode("overwrite").format(fmt).save(epoch_path(root, epoch_id))
+    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(epoch_path(root, epoch_id))
+
+
+def epochs_in(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """The epochs with a folder under ``root``, in order; with ``complete``, those whose folder was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    found = sorted(int(name.removeprefix(f"{EPOCH}=")) for name in names if name.startswith(f"{EPOCH}="))
+    return [n for n in found if files.exists(path(f"{epoch_path(root, n)}/_SUCCESS"))] if complete else found
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All epoch folders under ``root`` as one table with an ``epoch`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {EPOCH} BIGINT")
-    return reader.parquet(root)
+def read_epochs(spark: SparkSession, root: str, schema: str, epochs: list[int] | None = None) -> DataFrame:
+    """Complete epoch folders under ``root`` (all, or those of ``epochs``) as one table with an ``epoch`` column."""
+    schema = f"{schema}, {EPOCH} BIGINT"
+    folders = [epoch_path(root, n) for n in (epochs_in(spark, root) if epochs is None else epochs)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,39 +63,29 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return last.select(*keys, "_last.*")
 
 
-SNAPSHOTS = "_snapshots"  # hidden from partition discovery of the epoch folders
+def key_bucket(keys: list[str]) -> Column:
+    """The part of a snapshot that a key lies in."""
+    return F.pmod(F.xxhash64(*keys), F.lit(SNAPSHOT_BUCKETS)).cast("int") if keys else F.lit(0)
 
 
-def read_current(spark: SparkSession, root: str, schema: str, keys: list[str], until: int | None = None) -> DataFrame:
+def read_current(
+    spark: SparkSession, root: str, schema: str, keys: list[str], until: int | None = None, own_snapshot: bool = True, buckets: list[int] | None = None
+) -> DataFrame:
     """Current rows of a changelog under ``root``: the latest row per key.
 
-    ``until`` gives the rows as they were after that epoch, without looking at
-    its own snapshot.
-
-    When compacted snapshots exist (see :func:`compact`), only the newest
-    snapshot and the epochs after it are read.
+    Only the newest snapshot and the epochs after it are read. ``until`` gives
+    the rows as they were after that epoch, without ``own_snapshot`` from
+    earlier snapshots only. ``buckets`` limits the snapshot to those parts; the caller keeps
+    to keys that lie in them.
     """
-    snapshot_root = f"{root}/{SNAPSHOTS}"
-    newest = None
-    try:
-        snapshots = read_epochs(spark, snapshot_root, schema)
-        if until is not None:
-            snapshots = snapshots.where(F.col(EPOCH) < until)
-        newest = snapshots.agg(F.max(EPOCH)).first()[0]
-    except Exception as exc:
-        if not _missing(exc):
-            raise
-    try:
-        changes = read_epochs(spark, root, schema)
-    except Exception as exc:
-        if not _missing(exc):
-            raise
-        changes = spark.createDataFrame([], f"{schema}, {EPOCH} BIGINT")
-    if until is not None:
-        changes = changes.where(F.col(EPOCH) <= until)
-    if newest is not None:
-        base = snapshots.where(F.col(EPOCH) == newest)
-        changes = base.unionByName(changes.where(F.col(EPOCH) > newest))
+    snapshots = [n for n in epochs_in(spark, f"{root}/{SNAPSHOTS}") if until is None or n < until + own_snapshot]
+    base = snapshots[-1] if snapshots else -1
+    changes = read_epochs(spark, root, schema, [n for n in epochs_in(spark, root) if n > base and (until is None or n <= until)])
+    if snapshots:
+        snapshot = read_epochs(spark, f"{root}/{SNAPSHOTS}", f"{schema}, {BUCKET} INT", [base])
+        if buckets is not None:
+            snapshot = snapshot.where(F.col(BUCKET).isin(buckets))
+        changes = changes.unionByName(snapshot.drop(BUCKET))
     return latest_per_key(changes, keys)
 
 
@@ -81,7 +93,21 @@ def compact(spark: SparkSession, root: str, schema: str, keys: list[str], epoch_
     """Write the current rows as of ``epoch_id`` as a snapshot, so readers can
     skip the epoch folders before it. A replay builds the same snapshot again,
     from earlier ones only, since it replaces the files of its own."""
-    write_epoch(read_current(spark, root, schema, keys, until=epoch_id), f"{root}/{SNAPSHOTS}", epoch_id)
+    rows = read_current(spark, root, schema, keys, until=epoch_id, own_snapshot=False).withColumn(BUCKET, key_bucket(keys))
+    write_epoch(rows.repartition(BUCKET), f"{root}/{SNAPSHOTS}", epoch_id, partition_by=(BUCKET,))
+
+
+def unneeded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of a compacted changelog that neither readers nor a replay of its newest micro-batch open again.
+
+    Nothing is removed here: when they may go is up to the owner of the storage.
+    """
+    epochs, written = epochs_in(spark, root, complete=False), epochs_in(spark, f"{root}/{SNAPSHOTS}", complete=False)
+    # A replay of the newest micro-batch starts from the snapshot before it.
+    bases = [n for n in epochs_in(spark, f"{root}/{SNAPSHOTS}") if epochs and n < epochs[-1]]
+    if not bases:
+        return []
+    return [epoch_path(root, n) for n in epochs if n <= bases[-1]] + [epoch_path(f"{root}/{SNAPSHOTS}", n) for n in written if n < bases[-1]]
 
 
 def latest_epoch_rows(changes: DataFrame) -> DataFrame:
@@ -90,54 +116,10 @@ def latest_epoch_rows(changes: DataFrame) -> DataFrame:
     return changes.join(F.broadcast(newest), on=EPOCH, how="left_semi").drop(EPOCH)
 
 
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-
-
-def read_epoch(spark: SparkSession, root: str, epoch_id: int, schema: str) -> DataFrame | None:
-    """The rows one epoch wrote, or None when that epoch wrote nothing."""
-    try:
-        return spark.read.schema(schema).parquet(epoch_path(root, epoch_id))
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
-
-
 def row_before(spark: SparkSession, root: str, epoch_id: int, schema: str):
-    """The single row written by the highest epoch below ``epoch_id``, or None."""
-    previous = read_epoch(spark, root, epoch_id - 1, schema) if epoch_id > 0 else None
-    if previous is None:
-        try:
-            older = read_epochs(spark, root, schema).where(F.col(EPOCH) < epoch_id)
-        except Exception as exc:
-            if _missing(exc):
-                return None
-            raise
-        newest = older.agg(F.max(EPOCH)).first()[0]
-        if newest is None:
-            return None
-        previous = older.where(F.col(EPOCH) == newest).drop(EPOCH)
-    return previous.first()
-
-
-def value_before(spark: SparkSession, root: str, epoch_id: int, column: str, schema: str):
-    """The ``column`` value written by the highest epoch below ``epoch_id``, or None.
-
-    Used for the one-number state some writers carry between micro-batches.
-    Every micro-batch writes its state, and micro-batch ids are consecutive,
-    so normally only the folder of ``epoch_id - 1`` is read; all folders are
-    searched only when that one is missing.
+    """The single row written by the highest epoch below ``epoch_id``, or None.
+
+    Used for the small state some writers carry between micro-batches.
     """
-    previous = read_epoch(spark, root, epoch_id - 1, schema) if epoch_id > 0 else None
-    if previous is not None:
-        row = previous.agg(F.max(column).alias("v")).first()
-        return None if row is None else row["v"]
-    try:
-        rows = read_epochs(spark, root, schema)
-    except Exception as exc:  # the folder does not exist before the first epoch
-        if _missing(exc):
-            return None
-        raise
-    row = rows.where(F.col(EPOCH) < epoch_id).agg(F.max_by(column, EPOCH).alias("v")).first()
-    return None if row is None else row["v"]
+    older = [n for n in epochs_in(spark, root) if n < epoch_id]
+    return read_epochs(spark, root, schema, older[-1:]).drop(EPOCH).first() if older else None

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.running import running_count, running_max
-from tideline.sinks.tables import VersionedTable
-from tideline.streaming.epochs import compact, row_before, value_before, write_epoch
+from tideline.sinks.tables import KeyedTable
+from tideline.streaming.epochs import compact, row_before, write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -127,7 +127,8 @@ def start_first_occurrences(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            bound = value_before(spark, state, epoch_id, "max_seq", "max_seq BIGINT")
+            previous = row_before(spark, state, epoch_id, "max_seq BIGINT")
+            bound = previous and previous["max_seq"]
             if bound is not None and batch.where(F.col("last_seq") <= F.lit(bound)).limit(1).count():
                 # A key whose every arrival precedes the bound came in out of arrival order;
                 # deciding "new" by the bound could lose it, so stop instead.
@@ -216,6 +217,7 @@ def start_keyed_running(
     out: str = "n",
     trigger: dict | None = None,
     name: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Per-key running count (or, with ``value``, running maximum), one output
     row per input row, computed on the JVM.
@@ -223,48 +225,42 @@ def start_keyed_running(
     Each micro-batch is numbered with the distributed batch operator of
     :mod:`tideline.operators.running`, which splits hot keys over arrival
     ranges, and offset by the per-key value carried from earlier batches. The
-    carried values are a keyed table written per epoch under ``state``
-    (version ``N`` from version ``N-1`` and the batch), so a replayed batch
-    rewrites the same rows. Each batch costs its own size plus one pass over
-    the carried table (one row per key seen so far).
+    carried values are a :class:`KeyedTable` under ``state``: a micro-batch
+    reads and writes those of its own keys only, and a replayed one writes the
+    same rows again. The newest arrival number is kept per epoch beside them.
     """
     spark = rows.sparkSession
-    carried_col = "_carried"
+    newest = f"{state}/_newest"
 
     def handle(arrived: DataFrame, epoch_id: int) -> None:
         arrived.persist()
-        batch = arrived
         try:
-            carried = VersionedTable(spark, state, keys[0], _carry_schema(batch, keys, value))
-            previous = carried.version_before(epoch_id)
-            last = previous.agg(F.max("_last_seq")).first()[0]
-            if last is not None:
-                # Checked while the batch is written: an older arrival fails the micro-batch.
-                too_old = F.when(
-                    F.col(order[0]) <= F.lit(last),
-                    F.raise_error(F.lit(f"micro-batch {epoch_id} holds arrivals older than {last}; "
-                                        "running outputs need input in arrival order")),
+            carried = KeyedTable(spark, state, keys, _carry_schema(arrived, keys, value), compact_every=compact_every)
+            in_batch = F.count(F.lit(1)) if value is None else F.max(value)
+            touched = arrived.groupBy(*keys).agg(in_batch.alias("_batch")).persist()
+            previous = carried.rows_of(touched, epoch_id).persist()
+            seen = row_before(spark, newest, epoch_id, "lo BIGINT, hi BIGINT")
+            reach = arrived.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi")).first()
+            if seen is not None and seen["hi"] is not None and reach["lo"] is not None and reach["lo"] <= seen["hi"]:
+                raise RuntimeError(
+                    f"micro-batch {epoch_id} holds arrivals older than {seen['hi']}; "
+                    "running outputs need input in arrival order"
                 )
-                batch = batch.where(too_old.isNull())
             if value is None:
-                local = running_count(batch, keys, order, out=out, materialize=False)
-                in_batch = F.count(F.lit(1))
-                numbered = F.col(out) + F.coalesce(F.col(carried_col), F.lit(0))
-                total = F.coalesce(F.col(carried_col), F.lit(0)) + F.coalesce(F.col("_batch"), F.lit(0))
+                local = running_count(arrived, keys, order, out=out, materialize=False)
+                numbered = F.col(out) + F.coalesce(F.col("_carried"), F.lit(0))
+                total = F.col("_batch") + F.coalesce(F.col("_carried"), F.lit(0))
             else:
-                local = running_max(batch, keys, order, value, out=out, materialize=False)
-                in_batch = F.max(value)
-                numbered = F.greatest(F.col(out), F.col(carried_col))
-                total = F.greatest(F.col(carried_col), F.col("_batch"))
-            result = local.join(previous.select(*keys, carried_col), on=keys, how="left")
-            write_epoch(result.withColumn(out, numbered).drop(carried_col), output, epoch_id)
-            batch_carry = batch.groupBy(*keys).agg(in_batch.alias("_batch"), F.max(order[0]).alias("_batch_last"))
-            merged = previous.join(batch_carry, on=keys, how="full_outer").select(
-                *keys,
-                total.alias(carried_col),
-                F.greatest(F.col("_last_seq"), F.col("_batch_last")).alias("_last_seq"),
-            )
-            write_epoch(merged, state, epoch_id)
+                local = running_max(arrived, keys, order, value, out=out, materialize=False)
+                numbered = F.greatest(F.col(out), F.col("_carried"))
+                total = F.greatest(F.col("_batch"), F.col("_carried"))
+            result = local.join(previous, on=keys, how="left")
+            write_epoch(result.withColumn(out, numbered).drop("_carried"), output, epoch_id)
+            carried.upsert(touched.join(previous, on=keys, how="left").select(*keys, total.alias("_carried")), epoch_id)
+            last = seen if reach["hi"] is None and seen is not None else reach
+            write_epoch(spark.createDataFrame([last], "lo BIGINT, hi BIGINT"), newest, epoch_id)
+            touched.unpersist()
+            previous.unpersist()
         finally:
             arrived.unpersist()
 
@@ -274,7 +270,7 @@ def start_keyed_running(
 def _carry_schema(batch: DataFrame, keys: list[str], value) -> str:
     fields = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
     carried = "BIGINT" if value is None else batch.select(value.alias("_v")).schema["_v"].dataType.simpleString()
-    return ", ".join([*(f"`{k}` {fields[k]}" for k in keys), f"_carried {carried}", "_last_seq BIGINT"])
+    return ", ".join([*(f"`{k}` {fields[k]}" for k in keys), f"_carried {carried}"])
 
 
 def await_done(query: StreamingQuery) -> None:
