@@ -3,7 +3,9 @@
 Every function starts one streaming query over the given folders, waits
 until the data available at start has been processed (``availableNow`` by
 default, cut into micro-batches of at most ``max_files`` files), and returns
-the final result read back from the sink. ``work_dir`` holds the checkpoint
+the final result read back from the sink. In place of a folder of Parquet files
+they take any streaming DataFrame of the same rows, such as the text files of
+:func:`tideline.sources.text_files.stream_text_lines`. ``work_dir`` holds the checkpoint
 and the outputs; running the same function again with the same ``work_dir``
 resumes from the checkpoint and processes only files that arrived since.
 Pass ``trigger={"processingTime": "30 seconds"}`` to keep a job running, and
@@ -28,11 +30,13 @@ from tideline.sinks.keyvalue import write_hash_entries
 from tideline.sinks.topics import KafkaTarget, start_publishing
 from tideline.sinks.tables import KeyedTable
 from tideline.sources.tables import STORE_SCHEMA
+from tideline.sources.text_files import stream_text_lines
 from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
 from tideline.streaming import launch as P
 from tideline.streaming import stateful
 from tideline.streaming.epochs import latest_epoch_rows, read_current, read_epochs, write_epoch
+from tideline.streaming.intake import AD_CLICK, BEHAVIOR, accounts_of, start_intake
 from tideline.streaming.sources import line_stream, message_stream, reading_stream
 
 FIRST_TOPIC = "lines-first"
@@ -129,6 +133,18 @@ def stream_ingest_sensor_lines(spark, lines_path: str, work_dir: str, max_files:
     return _append_job(spark, rows, work_dir, READING_ROW, trigger)
 
 
+@_stream_job
+def stream_log_intake(spark, behavior, ad_clicks, work_dir: str, max_files: int | None = None, trigger=None):
+    """Take in both logs as their files arrive; returns the account of every file.
+
+    ``<work_dir>/behavior`` and ``<work_dir>/ad_click`` get the typed rows,
+    ``<work_dir>/quarantine`` the rejected lines, one folder per micro-batch.
+    """
+    logs = {BEHAVIOR: line_stream(spark, behavior, max_files), AD_CLICK: line_stream(spark, ad_clicks, max_files)}
+    P.await_done(start_intake(logs, work_dir, trigger, compact_every=COMPACT_EVERY))
+    return accounts_of(spark, work_dir).current()
+
+
 # --- clickstream -------------------------------------------------------------------------
 
 
@@ -556,9 +572,11 @@ def main(argv: list[str] | None = None) -> None:
     from tideline.sources.tables import read_table
 
     parser = argparse.ArgumentParser(prog="tideline.plans.streams")
-    parser.add_argument("job", choices=sorted([*COMMANDS, "sensor-store-upsert"]))
+    parser.add_argument("job", choices=sorted([*COMMANDS, "sensor-store-upsert", "log-intake"]))
     parser.add_argument("--input", required=True, help="folder receiving the arriving files")
     parser.add_argument("--work", required=True, help="checkpoint and output folder on shared storage")
+    parser.add_argument("--format", choices=["parquet", "text"], default="parquet", help="of the arriving files; text files have no arrival numbers")
+    parser.add_argument("--ad-clicks", help="folder receiving the ad-click log, for log-intake")
     parser.add_argument("--store", help="folder holding sensor_store.parquet, for sensor-store-upsert")
     parser.add_argument("--max-files", type=int)
     parser.add_argument("--every", help="processing-time trigger interval; omit to stop when caught up")
@@ -568,11 +586,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = get_session("tideline-stream-" + args.job, master=args.master)
     trigger = {"processingTime": args.every} if args.every else None
     options = {"max_files": args.max_files, "trigger": trigger, "state_partitions": args.state_partitions}
-    if args.job == "sensor-store-upsert":
+    arriving = lambda folder: stream_text_lines(spark, folder, args.max_files) if args.format == "text" else folder
+    if args.job == "log-intake":
+        result = stream_log_intake(spark, arriving(args.input), arriving(args.ad_clicks), args.work, **options)
+    elif args.job == "sensor-store-upsert":
         store = read_table(spark, args.store, "sensor_store")
         result = stream_sensor_store_upsert(spark, args.input, store, args.work, **options)
     else:
-        result = COMMANDS[args.job](spark, args.input, args.work, **options)
+        result = COMMANDS[args.job](spark, arriving(args.input), args.work, **options)
     result.show(20, truncate=False)
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _without_return() -> Column:
+    return F.regexp_replace("value", "\r\\z", "").alias("value")
+
+
 def read_text_lines(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
     """Every line of every file under ``path`` as ``(file, block, line_id, value)``.
 
@@ -26,5 +30,17 @@ def read_text_lines(spark: SparkSession, path: str, *, recursive: bool = True) -
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_replace("value", "\r\\z", "").alias("value"),
+        _without_return(),
     )
+
+
+def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the text files that arrive under ``path``, shaped like a line table: ``seq, file, value``.
+
+    Lines end as in :func:`read_text_lines`. Raw files carry no arrival number,
+    so ``seq`` is null; jobs that number lines or keep the first need a table.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(F.lit(None).cast("bigint").alias("seq"), F.col("_metadata.file_path").alias("file"), _without_return())
