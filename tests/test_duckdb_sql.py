@@ -26,6 +26,10 @@ PAIRS = {
     "first_visits": sql.FIRST_VISITS,
     "uv_daily": sql.UV_DAILY,
     "pv_uv_daily_report": sql.PV_UV_DAILY_REPORT,
+    "user_visits": sql.USER_VISITS,
+    "hot_items": sql.HOT_ITEMS,
+    "ad_purchase_report": sql.AD_PURCHASE_REPORT,
+    "ad_clicks_late_lines": sql.AD_CLICKS_IN_TIME,
     "ingest_sensor_keep": sql.INGEST_SENSOR_KEEP,
     "ingest_sensor_drop": sql.INGEST_SENSOR_DROP,
     "sensor_line_quarantine": sql.SENSOR_LINE_QUARANTINE,

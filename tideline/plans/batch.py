@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
+from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text, visits
 from tideline.sources.tables import read_table
 from tideline.sources.topics import topic_values as select_topics
 
@@ -54,6 +54,16 @@ def ad_clicks_time_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ad_clicks_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per ad and province without lines over an hour behind the newest one before them."""
+    return adclicks.ad_clicks_in_time(_lines(spark, tables_dir, "ad_click_lines"))
+
+
+def ad_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per ad, with the purchases and buyers that followed within a day."""
+    return visits.ad_purchase_report(_lines(spark, tables_dir, "ad_click_lines"), _lines(spark, tables_dir, "behavior_lines"))
+
+
 # --- user behaviour ----------------------------------------------------------------------
 
 
@@ -117,6 +127,16 @@ def uv_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clickstream.uv_daily_approx(_lines(spark, tables_dir, "behavior_lines"))
 
 
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, which half an hour without an action ends."""
+    return visits.user_visits(_lines(spark, tables_dir, "behavior_lines"))
+
+
+def hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most viewed items of the past hour, every five minutes."""
+    return visits.hot_items(_lines(spark, tables_dir, "behavior_lines"))
+
+
 # --- sensors -----------------------------------------------------------------------------
 
 

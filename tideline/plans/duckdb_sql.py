@@ -90,6 +90,30 @@ SELECT day, count(DISTINCT user_id) AS uv FROM dated_page_views GROUP BY day"""
 PV_UV_DAILY_REPORT = f"""WITH {_BEHAVIOR}
 SELECT day, count(*) AS pv, count(DISTINCT user_id) AS uv FROM dated_page_views GROUP BY day"""
 
+_DATED_ACTIONS = f"""{_BEHAVIOR},
+actions AS (SELECT * FROM behavior WHERE reason IS NULL AND ts BETWEEN 0 AND 253402300799)"""
+
+USER_VISITS = f"""WITH {_DATED_ACTIONS},
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER by_time > 1800, true) AS starts FROM actions
+  WINDOW by_time AS (PARTITION BY user_id ORDER BY ts, seq)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS actions,
+       count(*) FILTER (WHERE lower(behavior) = 'pv') AS page_views,
+       count(*) FILTER (WHERE lower(behavior) = 'buy') AS purchases
+FROM numbered GROUP BY user_id, visit"""
+
+HOT_ITEMS = f"""WITH {_DATED_ACTIONS},
+ends AS (
+  SELECT item_id, unnest(range(ts // 300 * 300 + 300, ts + 3601, 300)) AS window_end FROM actions WHERE lower(behavior) = 'pv'
+),
+counted AS (SELECT window_end, item_id, count(*) AS views FROM ends GROUP BY window_end, item_id)
+SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY views DESC, item_id) AS INTEGER) AS rank, item_id, views
+FROM counted QUALIFY rank <= 5"""
+
 # Ad-click lines with typed fields and the reason a line is rejected.
 _AD_CLICKS = f"""
 ad_split AS (
@@ -125,6 +149,34 @@ AD_CLICKS_TIME_BOUNDED = f"""WITH {_AD_CLICKS}
 SELECT ad_id, province, count(*) AS clicks FROM ad_clicks
 WHERE reason IS NULL AND ts >= 1717545600 AND ts < 1717632000 GROUP BY ad_id, province"""
 
+AD_CLICKS_IN_TIME = f"""WITH {_AD_CLICKS},
+dated AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS newest
+  FROM ad_clicks WHERE reason IS NULL AND ts BETWEEN 0 AND 253402300799
+)
+SELECT ad_id, province, count(*) AS clicks FROM dated WHERE ts >= newest - 3600 GROUP BY ad_id, province"""
+
+AD_PURCHASE_REPORT = f"""WITH {_AD_CLICKS},{_DATED_ACTIONS},
+clicks AS (
+  SELECT seq, user_id, ad_id, ts FROM ad_clicks WHERE reason IS NULL AND user_id IS NOT NULL AND ts BETWEEN 0 AND 253402300799
+),
+credited AS (
+  SELECT a.seq, a.user_id, arg_max(c.ad_id, (c.ts, c.seq)) AS ad_id
+  FROM actions a JOIN clicks c ON c.user_id = a.user_id AND c.ts BETWEEN a.ts - 86400 AND a.ts
+  WHERE lower(a.behavior) = 'buy' GROUP BY a.seq, a.user_id
+),
+per_ad AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM credited GROUP BY ad_id)
+SELECT ad_id, clicks, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers
+FROM (SELECT ad_id, count(*) AS clicks FROM clicks GROUP BY ad_id) LEFT JOIN per_ad USING (ad_id)"""
+
+LOG_INTAKE = f"""WITH {_AD_CLICKS},{_BEHAVIOR},
+both_logs AS (
+  SELECT 'behavior' AS log, file, reason, ts FROM behavior UNION ALL SELECT 'ad_click', file, reason, ts FROM ad_clicks
+)
+SELECT log, file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted, count(reason) AS rejected,
+       min(ts) FILTER (WHERE reason IS NULL) AS first_ts, max(ts) FILTER (WHERE reason IS NULL) AS last_ts
+FROM both_logs GROUP BY log, file"""
+
 # Sensor log lines with typed fields and the reason a line is rejected.
 _SENSOR_LINES = f"""
 sensor_split AS (
