@@ -12,11 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.numbers import parse_int, parse_long
 from tideline.functions.render import reading_json, reading_text
 from tideline.operators.running import ROWS_PER_BUCKET, running_max
 
 DEFAULT_HASH = "watersensor"
 
+#: A reading as JSON: keys in this order, no white space between tokens, whole numbers.
+READING_MESSAGE = r"""(?s)\A\{"id":"(.*)","ts":(-?(?:0|[1-9][0-9]*)),"vc":(null|-?(?:0|[1-9][0-9]*))\}\z"""
+JSON_ESCAPE = r"""\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})"""
+#: What a JSON string may only hold as part of an escape.
+NEVER_BARE = r"""["\\\x00-\x1F]"""
+
 
 def sensor_peak(readings: DataFrame) -> DataFrame:
     """Reading with the highest ``vc`` per id, the later arrival winning ties.
@@ -121,3 +128,41 @@ def upsert(store: DataFrame, changes: DataFrame, key: str | list[str] = "id") ->
 def sensor_store_upsert(store: DataFrame, readings: DataFrame) -> DataFrame:
     """The sensor store after upserting each sensor's latest reading."""
     return upsert(store, latest_for_store(readings))
+
+
+def parse_reading_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``readable`` and the reading in ``value``: ``id, reading_ts, vc``.
+
+    A value is readable when it is, as a whole, the JSON text that
+    :func:`topic_messages` writes, with a 64-bit ``ts`` and a 32-bit ``vc`` or
+    null. Everything else, a null value included, has null columns.
+    """
+    part = lambda k: F.regexp_extract("value", READING_MESSAGE, k)
+    text = part(1)
+    proper = F.col("value").rlike(READING_MESSAGE) & ~F.regexp_replace(text, JSON_ESCAPE, "").rlike(NEVER_BARE)
+    unescaped = F.when(text.contains("\\"), F.get(F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>"), F.lit(0))).otherwise(text)
+    ts, vc = parse_long(part(2)), parse_int(part(3))
+    readable = F.coalesce(proper & ts.isNotNull() & (vc.isNotNull() | (part(3) == "null")), F.lit(False))
+    parsed = messages.withColumn("readable", readable)
+    known = lambda column: F.when(F.col("readable"), column)
+    return parsed.withColumn("id", known(unescaped)).withColumn("reading_ts", known(ts)).withColumn("vc", known(vc))
+
+
+def newest_for_store(readings: DataFrame) -> DataFrame:
+    """``id, vc, ts`` of each id's newest reading by its own time, the higher level winning ties. Readings without a level are skipped."""
+    valid = readings.where(F.col("vc").isNotNull())
+    best = valid.groupBy("id", "reading_ts").agg(F.max("vc").alias("vc")).groupBy("id").agg(F.max_by("vc", "reading_ts").cast("bigint").alias("vc"), F.max("reading_ts").alias("ts"))
+    return best.select("id", "vc", F.col("ts").cast("string").alias("ts"))
+
+
+def changed_by_newer(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows of ``newest`` that are newer than the ``stored`` row of their id, or have none.
+
+    At equal times the higher level is newer; equal rows change nothing. A
+    stored time that is no 64-bit number is older than any reading. The result
+    does not depend on the order in which readings come, nor on repeats.
+    """
+    stored_ts = parse_long(F.col("s.ts"))
+    newer = F.struct(F.col("n.ts").cast("bigint"), F.col("n.vc")) > F.struct(stored_ts, F.coalesce("s.vc", F.lit(-(2**63))))
+    wins = F.col("s.id").isNull() | stored_ts.isNull() | newer
+    return newest.alias("n").join(stored.alias("s"), F.col("n.id") == F.col("s.id"), "left").where(wins).select("n.*")

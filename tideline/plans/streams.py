@@ -41,6 +41,7 @@ from tideline.streaming.sources import line_stream, message_stream, reading_stre
 
 FIRST_TOPIC = "lines-first"
 SECOND_TOPIC = "lines-second"
+READING_TOPIC = "sensor-readings"
 
 BEHAVIOR_ROW = "seq BIGINT, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT"
 AD_CLICK_ROW = "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts BIGINT"
@@ -499,6 +500,48 @@ def stream_tagged_merge(spark, messages_path: str, work_dir: str, max_files: int
     return _append_job(spark, combine.tagged_merge(first, second), work_dir, "value STRING", trigger)
 
 
+@_stream_job
+def stream_sensor_topic_to_store(
+    spark,
+    messages: str | KafkaSource,
+    store: DataFrame,
+    work_dir: str,
+    max_files: int | None = None,
+    trigger=None,
+    topic: str = READING_TOPIC,
+    jdbc: JdbcTarget | None = None,
+):
+    """Keep the keyed store current from readings that arrive as JSON messages.
+
+    A reading's own time decides, since a topic keeps order only within a
+    partition. Each micro-batch is reduced to one row per id and compared with
+    the stored rows of those ids; newer ones are merged into the SQL table
+    through ``jdbc`` when given, and into a changelog under ``work_dir`` (this
+    function returns the table). Unreadable messages go to
+    ``<work_dir>/quarantine``.
+    """
+    table = KeyedTable(spark, f"{work_dir}/table", ["id"], STORE_SCHEMA, initial=store, compact_every=COMPACT_EVERY)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            unreadable = batch.where(~F.col("readable")).select("kafka_partition", "kafka_offset", "value")
+            write_epoch(unreadable, f"{work_dir}/quarantine", epoch_id)
+            newest = sensors.newest_for_store(batch).persist()
+            changes = sensors.changed_by_newer(table.rows_of(newest, epoch_id), newest).persist()
+            if jdbc is not None:
+                upsert_jdbc(changes, jdbc, epoch_id)
+            table.upsert(changes, epoch_id)
+            changes.unpersist()
+            newest.unpersist()
+        finally:
+            batch.unpersist()
+
+    parsed = sensors.parse_reading_messages(_topic_stream(spark, messages, topic, max_files))
+    P.await_done(P.start_foreach_batch(parsed, handle, f"{work_dir}/checkpoint", "append", trigger))
+    return table.current()
+
+
 FAN_OUT_OUTPUTS = ("merged", combine.FIRST, combine.SECOND)
 
 
@@ -558,6 +601,9 @@ COMMANDS = {
     "fan-out": fan_out,
 }
 
+#: Jobs that also take the keyed store as it is before the run.
+STORE_JOBS = {"sensor-store-upsert": stream_sensor_store_upsert, "sensor-topic-to-store": stream_sensor_topic_to_store}
+
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: run one streaming job over a landing folder.
@@ -572,12 +618,12 @@ def main(argv: list[str] | None = None) -> None:
     from tideline.sources.tables import read_table
 
     parser = argparse.ArgumentParser(prog="tideline.plans.streams")
-    parser.add_argument("job", choices=sorted([*COMMANDS, "sensor-store-upsert", "log-intake"]))
+    parser.add_argument("job", choices=sorted([*COMMANDS, *STORE_JOBS, "log-intake"]))
     parser.add_argument("--input", required=True, help="folder receiving the arriving files")
     parser.add_argument("--work", required=True, help="checkpoint and output folder on shared storage")
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet", help="of the arriving files; text files have no arrival numbers")
     parser.add_argument("--ad-clicks", help="folder receiving the ad-click log, for log-intake")
-    parser.add_argument("--store", help="folder holding sensor_store.parquet, for sensor-store-upsert")
+    parser.add_argument("--store", help="folder holding sensor_store.parquet, for " + " and ".join(STORE_JOBS))
     parser.add_argument("--max-files", type=int)
     parser.add_argument("--every", help="processing-time trigger interval; omit to stop when caught up")
     parser.add_argument("--state-partitions", type=int)
@@ -589,9 +635,8 @@ def main(argv: list[str] | None = None) -> None:
     arriving = lambda folder: stream_text_lines(spark, folder, args.max_files) if args.format == "text" else folder
     if args.job == "log-intake":
         result = stream_log_intake(spark, arriving(args.input), arriving(args.ad_clicks), args.work, **options)
-    elif args.job == "sensor-store-upsert":
-        store = read_table(spark, args.store, "sensor_store")
-        result = stream_sensor_store_upsert(spark, args.input, store, args.work, **options)
+    elif args.job in STORE_JOBS:
+        result = STORE_JOBS[args.job](spark, args.input, read_table(spark, args.store, "sensor_store"), args.work, **options)
     else:
         result = COMMANDS[args.job](spark, arriving(args.input), args.work, **options)
     result.show(20, truncate=False)

@@ -41,10 +41,13 @@ class KeyedTable:
         return changed if self.initial is None else upsert(self.initial, changed, self.keys)
 
     def rows_of(self, touched: DataFrame, before: int) -> DataFrame:
-        """The changed rows of the keys of ``touched``, as they were before epoch ``before``.
+        """The rows of the keys of ``touched``, as they were before epoch ``before``.
 
         Of the snapshot only the parts are read that those keys lie in.
         """
         buckets = [row[BUCKET] for row in touched.select(key_bucket(self.keys).alias(BUCKET)).distinct().collect()]
         older = read_current(self.spark, self.root, self.schema, self.keys, until=before - 1, buckets=buckets)
-        return older.join(touched.select(*self.keys), on=self.keys, how="left_semi")
+        older = older.join(touched.select(*self.keys), on=self.keys, how="left_semi")
+        if self.initial is None:
+            return older
+        return upsert(self.initial.join(touched.select(*self.keys), on=self.keys, how="left_semi"), older, self.keys)

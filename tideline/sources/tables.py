@@ -27,6 +27,7 @@ SCHEMAS = {
     "text_lines": LINE_SCHEMA,
     "sensor_readings": READING_SCHEMA,
     "sensor_store": STORE_SCHEMA,
+    "sensor_store_large": STORE_SCHEMA,
     "messages": MESSAGE_SCHEMA,
 }
 
