@@ -17,6 +17,7 @@ import pytest
 from tests.conftest import lines_df, rows
 from tideline.operators import clickstream, ingest, sensors, text
 from tideline.plans import streams
+from tideline.streaming import launch
 from tideline.streaming.epochs import read_epochs, unneeded_folders
 
 LINE_TYPES = pa.schema([("seq", pa.int64()), ("file", pa.string()), ("value", pa.string())])
@@ -99,6 +100,20 @@ def test_expiring_uv_drops_lines_for_closed_days(spark, scratch):
     assert got == [("2024-06-03", 2), ("2024-06-06", 2)]
 
 
+def test_visitors_are_combined_before_they_are_shuffled(spark, scratch, monkeypatch):
+    """A crawler's views of a day must not all travel to one task."""
+    started = []
+    start = launch.start_foreach_batch
+    monkeypatch.setattr(launch, "start_foreach_batch", lambda *args, **kwargs: started.append(start(*args, **kwargs)) or started[-1])
+    arrivals, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    arrive(arrivals, [behavior_log()], LINE_TYPES)
+    streams.stream_uv_daily(spark, arrivals, work)
+    plan = started[0]._jsq.explainInternal(False)
+    scan_first = plan[plan.index("Physical Plan"):].splitlines()[::-1]
+    kinds = [next(kind for kind in ("Aggregate", "Exchange") if kind in line) for line in scan_first if "Aggregate" in line or "Exchange" in line]
+    assert kinds[:2] == ["Aggregate", "Exchange"]
+
+
 # Made-up text lines; 'x' repeats inside its first micro-batch.
 TEXT = ["x y x", "b x", "", "  ", "y  z ", "x,", "Z z", "x y"]
 
@@ -350,7 +365,6 @@ def test_state_store_variants_equal_batch(spark, scratch):
 
 
 def test_console_sink_runs_with_a_label(spark, scratch):
-    from tideline.streaming import launch
     from tideline.streaming.sources import line_stream
 
     arrivals = os.path.join(scratch, "in")

@@ -23,7 +23,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.time import day_of
 from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
@@ -208,8 +207,13 @@ def stream_first_visits(
 def stream_uv_daily(spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None):
     """Live daily unique visitors; state is kept for every day."""
     views = clickstream.dated_page_views(line_stream(spark, lines_path, max_files))
-    updates = views.dropDuplicates(["user_id", "day"]).groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
-    return _changelog_job(spark, updates, work_dir, "day STRING, uv BIGINT", ["day"], trigger)
+    return _visitors_job(spark, P.keys_by_batch(views, ["user_id", "day"]), work_dir, trigger)
+
+
+def _visitors_job(spark, visitors: DataFrame, work_dir: str, trigger) -> DataFrame:
+    output, checkpoint = _paths(work_dir)
+    P.await_done(P.start_distinct_counts(visitors, ["day"], "uv", output, checkpoint, trigger, compact_every=COMPACT_EVERY))
+    return P.distinct_counts(spark, visitors, ["day"], "uv", output).current()
 
 
 @_stream_job
@@ -224,22 +228,13 @@ def stream_uv_daily_expiring(
     """Live daily unique visitors with per-day state dropped once the day closes.
 
     The watermark trails the latest event time by ``allowed_lateness``; when
-    it passes the end of a day, that day's visitor set and count are evicted
-    and later lines for it are ignored.
+    it passes the end of a day, that day's visitors are evicted and later lines
+    for it are ignored; its count stays in the result.
     """
-    views = (
-        clickstream.dated_page_views(line_stream(spark, lines_path, max_files))
-        .withColumn("event_time", F.timestamp_seconds("ts"))
-        .withWatermark("event_time", allowed_lateness)
-        .withColumn("day_window", F.window("event_time", "1 day"))
-    )
-    updates = (
-        views.dropDuplicates(["user_id", "day_window"])
-        .groupBy("day_window")
-        .agg(F.count(F.lit(1)).alias("uv"))
-        .select(day_of(F.unix_seconds(F.col("day_window.start"))).alias("day"), "uv")
-    )
-    return _changelog_job(spark, updates, work_dir, "day STRING, uv BIGINT", ["day"], trigger)
+    views = clickstream.dated_page_views(line_stream(spark, lines_path, max_files))
+    views = views.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", allowed_lateness)
+    visitors = P.keys_by_batch(views, ["user_id", "day", F.window("event_time", "1 day").alias("day_window")])
+    return _visitors_job(spark, visitors.drop("day_window"), work_dir, trigger)
 
 
 @_stream_job

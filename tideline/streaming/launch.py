@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,6 +151,45 @@ def _one_number(spark: SparkSession, column: str, value) -> DataFrame:
     return spark.createDataFrame([(value,)], f"{column} BIGINT")
 
 
+def keys_by_batch(rows: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """The distinct ``keys`` of a stream, with the micro-batches in which each was first and last seen.
+
+    ``since`` and ``until`` are times of micro-batches; they are equal exactly
+    for keys that are new in this one. The time of a micro-batch is part of
+    its checkpoint, so a replay finds the same.
+    """
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(F.min("_batch_time").alias("since"), F.max("_batch_time").alias("until"))
+
+
+def start_distinct_counts(
+    keys: DataFrame, by: list[str], out: str, output: str, checkpoint: str, trigger: dict | None = None, name: str | None = None, compact_every: int = 50
+) -> StreamingQuery:
+    """Count distinct keys per ``by``: a keyed table ``by, out`` under ``output``.
+
+    ``keys`` comes from :func:`keys_by_batch`. A key's rows are combined before they are
+    shuffled, however many there are, and only new keys reach the counts.
+    """
+    spark = keys.sparkSession
+    table = distinct_counts(spark, keys, by, out, output, compact_every)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.where(F.col("since") == F.col("until")).groupBy(*by).agg(F.count(F.lit(1)).alias("_new")).persist()
+        try:
+            total = F.col("_new") + F.coalesce(F.col(out), F.lit(0))
+            table.upsert(new.join(table.rows_of(new, epoch_id), on=by, how="left").select(*by, total.alias(out)), epoch_id)
+        finally:
+            new.unpersist()
+
+    return start_foreach_batch(keys, handle, checkpoint, "update", trigger, name)
+
+
+def distinct_counts(spark: SparkSession, keys: DataFrame, by: list[str], out: str, output: str, compact_every: int = 50) -> KeyedTable:
+    """The table that :func:`start_distinct_counts` keeps."""
+    columns = [f"`{c}` {keys.schema[c].dataType.simpleString()}" for c in by]
+    return KeyedTable(spark, output, by, ", ".join([*columns, f"`{out}` BIGINT"]), compact_every=compact_every)
+
+
 def start_running_count(
     rows: DataFrame,
     output: str,
