@@ -1,13 +1,16 @@
 """Batch queries against their DuckDB statements over the stored tables."""
 
+import os
+
 import duckdb
 import pytest
 
 from tests.conftest import tables
-from tideline.plans import batch
+from tideline.plans import batch, streams
 from tideline.plans import duckdb_sql as sql
+from tideline.sources.tables import read_table
 
-TABLES = ["behavior_lines", "ad_click_lines", "sensor_lines", "sensor_readings", "sensor_store", "text_lines", "messages"]
+TABLES = ["behavior_lines", "ad_click_lines", "sensor_lines", "sensor_readings", "sensor_store", "sensor_store_large", "text_lines", "messages"]
 
 PAIRS = {
     "ingest_ad_clicks": sql.INGEST_AD_CLICKS,
@@ -96,3 +99,23 @@ def test_approximate_uv_is_within_five_percent(spark):
     approx = dict(tuple(r) for r in batch.uv_daily_approx(spark, folder).collect())
     assert set(approx) == set(exact)
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def folder_of(scratch, path):
+    """A stream reads folders; a stored table is one file."""
+    arrivals = os.path.join(scratch, os.path.basename(path))
+    os.makedirs(arrivals)
+    os.symlink(path, os.path.join(arrivals, "0.parquet"))
+    return arrivals
+
+
+def test_live_merge_of_messages_matches_duckdb_sql(spark, scratch, folder):
+    store = read_table(spark, folder, "sensor_store_large")
+    df = streams.stream_sensor_topic_to_store(spark, folder_of(scratch, f"{folder}/messages.parquet"), store, os.path.join(scratch, "work"))
+    assert canonical(df.collect()) == canonical(duck(folder).execute(sql.SENSOR_TOPIC_TO_STORE).fetchall())
+
+
+def test_log_intake_matches_duckdb_sql(spark, scratch, folder):
+    logs = [folder_of(scratch, f"{folder}/{log}_lines.parquet") for log in ("behavior", "ad_click")]
+    df = streams.stream_log_intake(spark, *logs, os.path.join(scratch, "work"))
+    assert canonical(df.collect()) == canonical(duck(folder).execute(sql.LOG_INTAKE).fetchall())

@@ -302,3 +302,16 @@ SELECT word, count(*) AS n FROM topic_tokens WHERE topic = 'lines-first' GROUP B
 
 UNION_WORD_COUNT = f"""WITH {_TOPIC_TOKENS}
 SELECT word, count(*) AS n FROM topic_tokens WHERE topic IN ('lines-first', 'lines-second') GROUP BY word"""
+
+SENSOR_TOPIC_TO_STORE = """
+WITH parsed AS (
+  SELECT regexp_extract(value, '^\\{"id":"([^"\\\\]*)","ts":(-?[0-9]+),"vc":(-?[0-9]+)\\}$', ['id', 'ts', 'vc']) AS r
+  FROM messages WHERE topic = 'sensor-readings'
+),
+versions AS (
+  SELECT r.id AS id, CAST(r.ts AS BIGINT) AS taken, CAST(r.vc AS BIGINT) AS vc, r.ts AS ts, false AS stored FROM parsed WHERE r.ts <> ''
+  UNION ALL
+  SELECT id, try_cast(ts AS BIGINT), vc, ts, true FROM sensor_store_large
+)
+SELECT id, vc, ts FROM versions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY taken DESC NULLS LAST, vc DESC, stored DESC) = 1"""

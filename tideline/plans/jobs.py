@@ -154,6 +154,54 @@ def ingest_job(
     return spark.read.parquet(output_path)
 
 
+# --- the same jobs over a folder of tables, written under a new work folder and read back ---
+
+
+def _ingested(spark: SparkSession, kind: str, input_path: str) -> DataFrame:
+    return ingest_job(spark, kind, input_path, new_work_dir(spark, f"ingested-{kind}"))
+
+
+def _quarantined(spark: SparkSession, kind: str, input_path: str) -> DataFrame:
+    path = new_work_dir(spark, f"quarantine-{kind}")
+    INGESTERS[kind][1](read_lines(spark, input_path)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def behavior_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed behaviour log."""
+    return _ingested(spark, "behavior", f"{tables_dir}/behavior_lines.parquet")
+
+
+def ad_click_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed ad-click log."""
+    return _ingested(spark, "ad_clicks", f"{tables_dir}/ad_click_lines.parquet")
+
+
+def sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed sensor log."""
+    return _ingested(spark, "sensor", f"{tables_dir}/sensor_lines.parquet")
+
+
+def behavior_quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected behaviour lines with the reason."""
+    return _quarantined(spark, "behavior", f"{tables_dir}/behavior_lines.parquet")
+
+
+def ad_click_quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected ad-click lines with the reason."""
+    return _quarantined(spark, "ad_clicks", f"{tables_dir}/ad_click_lines.parquet")
+
+
+def sensor_quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected sensor lines with the reason."""
+    return _quarantined(spark, "sensor", f"{tables_dir}/sensor_lines.parquet")
+
+
+def ad_click_report(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Clicks per ad and province, also written as text lines to ``output_path`` (a new work folder by default)."""
+    return ad_clicks_job(spark, f"{tables_dir}/ad_click_lines.parquet", output_path or new_work_dir(spark, "ad-click-lines"))
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: run one job over the given input and output locations."""
     parser = argparse.ArgumentParser(prog="tideline.plans.jobs")
