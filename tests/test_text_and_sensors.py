@@ -84,3 +84,15 @@ def test_peak_packed_with_negative_levels(spark):
     data = [(1, "a", 10, -4), (2, "a", 20, -1), (3, "a", 30, -1), (4, "b", 40, 0), (5, "b", 50, -7)]
     df = spark.createDataFrame(data, "seq BIGINT, id STRING, ts BIGINT, vc INT")
     assert rows(sensors.sensor_peak(df)) == [("a", 3, 30, -1), ("b", 4, 40, 0)]
+
+
+def test_first_places_of_any_arrival_number(spark):
+    places = [(seq, pos, word) for word in "ab" for seq in (2**63 - 1, 5, -1, -(2**63)) for pos in (2**31 - 1, 0, 3)]
+    for n in (12, 9, 6, 3):
+        words = spark.createDataFrame([place for place in places[:n]], "seq BIGINT, pos INT, word STRING")
+        assert rows(text.first_seen_words(words)) == [("a", min(places[:n])[0], 0)]
+
+
+def test_first_words_are_combined_before_the_shuffle(spark):
+    plan = text.first_seen_words(spark.createDataFrame([(1, 0, "a")], "seq BIGINT, pos INT, word STRING"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.rindex("HashAggregate")

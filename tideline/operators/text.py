@@ -27,12 +27,15 @@ def word_count(words: DataFrame) -> DataFrame:
 def first_seen_words(words: DataFrame) -> DataFrame:
     """Each distinct word with ``seq, pos`` of its first occurrence.
 
-    The first place per word and line comes first, then the first line per
-    word: both keep fixed-width buffers and run as hash aggregates.
+    Both numbers are packed into one decimal. Its least value per word is a
+    hash aggregate with a fixed-width buffer, so the repeats of a word are
+    combined before the one shuffle.
     """
-    lines = words.groupBy("word", "seq").agg(F.min("pos").alias("pos"))
-    first = lines.groupBy("word").agg(F.min("seq").alias("seq"), F.min_by("pos", "seq").alias("pos"))
-    return first.select("word", "seq", "pos")
+    per_line = F.lit(1 << 31).cast("decimal(10,0)")
+    place = (F.col("seq").cast("decimal(19,0)") * per_line + F.col("pos")).cast("decimal(38,0)")
+    first = words.groupBy("word").agg(F.min(place).alias("place"))
+    pos = F.pmod("place", per_line)
+    return first.select("word", F.expr(f"(place - pmod(place, {1 << 31})) div {1 << 31}").alias("seq"), pos.cast("int").alias("pos"))
 
 
 def word_count_running(words: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import argparse
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import adclicks, clickstream, ingest, sensors, text
+from tideline.plans.targets import add_target_options, hash_clients, jdbc_target, kafka_target
 from tideline.session import get_session, new_work_dir
 from tideline.sinks.files import write_lines, write_lines_hourly
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
@@ -207,21 +207,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tideline.plans.jobs")
     parser.add_argument("job", choices=["ad-clicks", "ad-clicks-hourly", "word-count", "pv-total", "uv-daily",
                                         "ingest-behavior", "ingest-ad-clicks", "ingest-sensor", "sensor-store-upsert",
-                                        "sensor-topic"])
+                                        "sensor-topic", "sensor-hash"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output")
     parser.add_argument("--quarantine")
     parser.add_argument("--format", default=None, choices=["parquet", "text"])
     parser.add_argument("--on-malformed", default="drop", choices=list(ingest.ON_MALFORMED))
     parser.add_argument("--master")
-    parser.add_argument("--jdbc-url")
-    parser.add_argument("--jdbc-table", default="sensor")
-    parser.add_argument("--jdbc-user")
-    parser.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
-    parser.add_argument("--jdbc-dialect", default="merge", choices=["merge", "mysql"])
-    parser.add_argument("--kafka-servers")
-    parser.add_argument("--topic")
-    parser.add_argument("--acks", default="0")
+    add_target_options(parser)
     args = parser.parse_args(argv)
     spark = get_session("tideline-" + args.job, master=args.master)
     fmt = args.format or ("text" if args.job == "word-count" else "parquet")
@@ -236,13 +229,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "uv-daily":
         uv_daily_job(spark, args.input, args.output, fmt)
     elif args.job == "sensor-store-upsert":
-        props = {"user": args.jdbc_user} if args.jdbc_user else {}
-        if args.jdbc_password_env:
-            props["password"] = os.environ[args.jdbc_password_env]
-        target = JdbcTarget(args.jdbc_url, args.jdbc_table, "id", props, dialect=args.jdbc_dialect)
-        sensor_store_upsert_job(spark, args.input, target)
+        sensor_store_upsert_job(spark, args.input, jdbc_target(args))
     elif args.job == "sensor-topic":
-        sensor_topic_job(spark, args.input, KafkaTarget(args.kafka_servers, args.topic, args.acks))
+        sensor_topic_job(spark, args.input, kafka_target(args))
+    elif args.job == "sensor-hash":
+        sensor_hash_job(spark, args.input, hash_clients(args))
     else:
         kind = {"ingest-behavior": "behavior", "ingest-ad-clicks": "ad_clicks", "ingest-sensor": "sensor"}[args.job]
         ingest_job(spark, kind, args.input, args.output, args.quarantine, fmt, args.on_malformed)

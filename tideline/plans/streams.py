@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
+from tideline.plans.targets import add_target_options, hash_clients, jdbc_target, kafka_target
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
 from tideline.sinks.topics import KafkaTarget, start_publishing
@@ -623,10 +624,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--every", help="processing-time trigger interval; omit to stop when caught up")
     parser.add_argument("--state-partitions", type=int)
     parser.add_argument("--master")
+    add_target_options(parser)
     args = parser.parse_args(argv)
     spark = get_session("tideline-stream-" + args.job, master=args.master)
     trigger = {"processingTime": args.every} if args.every else None
     options = {"max_files": args.max_files, "trigger": trigger, "state_partitions": args.state_partitions}
+    targets = {
+        "sensor-to-topic": {"kafka": kafka_target(args)},
+        "sensor-hash": {"client_factory": hash_clients(args)},
+        **dict.fromkeys(STORE_JOBS, {"jdbc": jdbc_target(args)}),
+    }
+    options |= targets.get(args.job, {})
     arriving = lambda folder: stream_text_lines(spark, folder, args.max_files) if args.format == "text" else folder
     if args.job == "log-intake":
         result = stream_log_intake(spark, arriving(args.input), arriving(args.ad_clicks), args.work, **options)
