@@ -5,7 +5,6 @@ over the first files, stops, and is started again with the same work folder
 after more files arrived; the final result must equal the batch result.
 """
 
-import functools
 import os
 import random
 import shutil
@@ -335,9 +334,8 @@ def test_first_occurrences_refuse_input_out_of_arrival_order(spark, scratch):
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_pv_running, streams.stream_word_count_running,
-     functools.partial(streams.stream_word_count_running, state_store=True)],
-    ids=["pv_running", "word_count_running", "word_count_running_state_store"],
+    [streams.stream_pv_running, streams.stream_word_count_running],
+    ids=["pv_running", "word_count_running"],
 )
 def test_running_outputs_refuse_input_out_of_arrival_order(spark, scratch, job):
     # Made-up lines whose second file holds older arrival numbers than the first.
@@ -349,21 +347,6 @@ def test_running_outputs_refuse_input_out_of_arrival_order(spark, scratch, job):
 
 
 
-def test_state_store_variants_equal_batch(spark, scratch):
-    data = [(i + 1, "t.txt", v) for i, v in enumerate(TEXT * 3)]
-    got = run_in_two_starts(
-        streams.stream_word_count_running, spark, os.path.join(scratch, "w"), data, LINE_TYPES, state_store=True
-    )
-    assert rows(got) == rows(text.word_count_running(text.tokens(lines_df(spark, TEXT * 3))))
-    readings_ = readings()
-    peaks = run_in_two_starts(
-        streams.stream_sensor_peak_running, spark, os.path.join(scratch, "p"), readings_, READING_TYPES,
-        state_store=True,
-    )
-    want = sensors.sensor_peak_running(spark.createDataFrame(readings_, "seq BIGINT, id STRING, ts BIGINT, vc INT"))
-    assert rows(peaks) == rows(want)
-
-
 def test_console_sink_runs_with_a_label(spark, scratch):
     from tideline.streaming.sources import line_stream
 

@@ -119,10 +119,13 @@ def upsert(store: DataFrame, changes: DataFrame, key: str | list[str] = "id") ->
 
     Changed keys take the new row (insert or replace); other rows stay as
     they are. ``changes`` holds one row per key, so applying it twice gives
-    the same table.
+    the same table. One outer join reads each side once.
     """
-    kept = store.join(changes.select(key), on=key, how="left_anti")
-    return kept.unionByName(changes.select(*store.columns))
+    keys = [key] if isinstance(key, str) else key
+    both = store.withColumn("_old", F.struct(*store.columns)).select(*keys, "_old").join(
+        changes.withColumn("_new", F.struct(*store.columns)).select(*keys, "_new"), on=keys, how="full_outer"
+    )
+    return both.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
 
 
 def sensor_store_upsert(store: DataFrame, readings: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ from tideline.sources.text_files import stream_text_lines
 from tideline.sources.topics import KafkaSource
 from tideline.sources.topics import topic_values as select_topics
 from tideline.streaming import launch as P
-from tideline.streaming import stateful
 from tideline.streaming.epochs import latest_epoch_rows, read_current, read_epochs, write_epoch
 from tideline.streaming.intake import AD_CLICK, BEHAVIOR, accounts_of, start_intake
 from tideline.streaming.sources import line_stream, message_stream, reading_stream
@@ -277,18 +276,14 @@ def stream_sensor_peak(spark, readings_path: str, work_dir: str, max_files: int
 
 @_stream_job
 def stream_sensor_peak_running(
-    spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None, state_store: bool = False
+    spark, readings_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
     """One row per reading with its sensor's peak so far, appended as readings arrive.
 
-    By default each micro-batch is computed on the JVM with the per-sensor
-    peak carried in a keyed table (hot sensors split over arrival ranges);
-    ``state_store=True`` keeps the peak in the state store instead and
-    computes the rows with ``applyInPandasWithState``, one task per sensor.
+    The peak of each sensor is carried in a keyed table; hot sensors are split
+    over arrival ranges.
     """
     readings = reading_stream(spark, readings_path, max_files)
-    if state_store:
-        return _append_job(spark, stateful.running_peaks(readings), work_dir, stateful.PEAK_ROW, trigger)
     output, checkpoint = _paths(work_dir)
     readings = readings.where(F.col("vc").isNotNull())
     P.await_done(
@@ -404,18 +399,14 @@ def stream_word_count(spark, lines_path: str, work_dir: str, max_files: int | No
 
 @_stream_job
 def stream_word_count_running(
-    spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None, state_store: bool = False
+    spark, lines_path: str, work_dir: str, max_files: int | None = None, trigger=None
 ):
     """One row per token with the count of its word so far.
 
-    By default each micro-batch is computed on the JVM with the per-word
-    totals carried in a keyed table (hot words split over arrival ranges);
-    ``state_store=True`` keeps the totals in the state store instead and
-    computes the rows with ``applyInPandasWithState``, one task per word.
+    The total of each word is carried in a keyed table; hot words are split
+    over arrival ranges.
     """
     words = text.tokens(line_stream(spark, lines_path, max_files))
-    if state_store:
-        return _append_job(spark, stateful.running_word_counts(words), work_dir, stateful.WORD_COUNT_ROW, trigger)
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_keyed_running(words, ["word"], ["seq", "pos"], output, f"{work_dir}/state", checkpoint,
                                        out="n", trigger=trigger, compact_every=COMPACT_EVERY))
