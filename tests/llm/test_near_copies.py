@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tideline.llm.jaccard import jaccard_components
+from tideline.llm.jaccard import jaccard_components, shared_entries
 from tideline.llm.neighbours import nearest
 from tideline.llm.paragraphs import without_repeated_passages
 from tideline.llm.repeats import without_repeats
@@ -52,6 +52,31 @@ def test_components_are_those_of_all_pairs(spark, texts):
     assert jaccard_components(documents.limit(0)).collect() == []
 
 
+def test_components_with_repeated_and_null_ids(spark):
+    rng = random.Random(8)
+    one, other = (made_up_text(rng, 60) for _ in range(2))
+    rows = [(1, one), (2, one + " end"), (3, other), (4, other + " end"), (1, other), (None, one), (None, "alone in the world it is"), (7, one), (7, one)]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).drop("n_shingles").collect()
+    # The row (1, other) belongs to the texts like its own, and so names their component.
+    assert sorted(map(tuple, found), key=repr) == sorted([(1, 1), (2, 1), (3, 1), (4, 1), (1, 1), (None, 1), (None, None), (7, 1), (7, 1)], key=repr)
+    apart = [(5, one), (6, one + " end"), (8, other), (5, made_up_text(rng, 60))]
+    found = jaccard_components(spark.createDataFrame(apart, "doc_id long, text string")).drop("n_shingles").collect()
+    assert sorted(map(tuple, found)) == [(5, 5), (5, 5), (6, 5), (8, 8)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 1000])
+def test_shared_entries_in_batches_of_any_size(spark, size):
+    rng = random.Random(size)
+    rows = [(rng.randrange(40), rng.randrange(4), 9, 1, 0, rng.random() < 0.1) for _ in range(120)]
+    rows = [(key, kind, size_, place, part, key % 10 == 0) for key, kind, size_, place, part, _ in rows]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    found = shared_entries(spark.createDataFrame(rows, "key bigint, kind bigint, size int, place int, part int, frequent boolean")).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    kinds = {(key, kind) for key, kind, *_ in rows}
+    want = [(key, kind) for key, kind in kinds if key % 10 == 0 or sum(k == key for k, _ in kinds) > 1]
+    assert sorted((r.key, r.kind) for r in found) == sorted(want)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([1, 2, 3, SEPARATOR]), max_size=50))
 def test_suffixes_and_their_common_prefixes(letters):

@@ -1,10 +1,11 @@
 """Exact similarity join of documents on their sets of word shingles.
 
 Two documents are linked when their sets have a Jaccard similarity of at least
-``threshold`` percent. Equal sets are one class from the start. Every class
-then writes its rarest shingles into index lists, with the shingle's position
-in the set. Similar sets share a list, and sizes and positions tell for most
-pairs of a list that they cannot be similar, so those blocks are skipped.
+``threshold`` percent. Equal sets are one kind from the start. Every kind
+writes its rarest shingles into index lists, with the shingle's position in the
+set; shingles that no other kind has are dropped before anything is stored.
+Similar sets share a list. Lists are cut into blocks of like size, and sizes and
+positions tell which blocks and entries cannot be similar, so they are skipped.
 
 Large groups of near copies would still meet in every combination. So answers
 are derived from those of similar sets: each list has a leader, and a set that
@@ -32,6 +33,12 @@ SLICE = 1 << 19
 BUCKETS = 1 << 18
 CHUNKS = 64
 EARLIER_KEYS = 32
+#: Entries of a bucket above this are spread over tasks when lists are looked through for shared shingles.
+LIST_ROWS = 1_000_000
+#: Kinds whose sets a task has already written; it forgets them beyond this number and may write one again.
+KNOWN_KINDS = 1_000_000
+#: Bits of the filter that tells which texts may be needed again.
+FILTER_BITS = 1 << 24
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,34 +83,99 @@ def bucket_counts(digests: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(row.counts, np.int64) for row in sorted(rows, key=lambda row: row.chunk)] or [np.zeros(BUCKETS, np.int64)])
 
 
-def rarest_shingles(documents: DataFrame, counts: np.ndarray, threshold: int) -> DataFrame:
-    """Per row of (item, text): its ``size`` and the ``keys`` of which similar sets share at least one, rarest first."""
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
+class _New:
+    """Tells which kinds a task meets for the first time, so that copies are written once."""
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow_slices(batches, SLICE):
-            hashes, before = _sets(batch.columns[1])
-            often = shared.value[(hashes % np.uint64(BUCKETS)).astype(np.int64)]
-            keys = []
-            for start, stop in zip(before[:-1].tolist(), before[1:].tolist()):
-                needed = -(-(stop - start) * threshold // 100)
-                order = np.argsort(often[start:stop], kind="stable")[: stop - start - needed + 1]
-                keys.append(hashes[start:stop][order].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.columns[0], pa.array(np.diff(before)), pa.array(keys, pa.list_(pa.int64()))], names=["item", "size", "keys"])
+    def __init__(self):
+        self.known: set[int] = set()
 
-    return documents.mapInArrow(pick, "item bigint, size bigint, keys array<bigint>")
+    def __call__(self, kinds: np.ndarray) -> np.ndarray:
+        if len(self.known) > KNOWN_KINDS:
+            self.known = set()
+        new = np.zeros(len(kinds), bool)
+        for at, kind in enumerate(kinds.tolist()):
+            if kind not in self.known:
+                self.known.add(kind)
+                new[at] = True
+        return new
 
 
-def set_contents(documents: DataFrame) -> DataFrame:
-    """Per row of (item, text): its whole set as ascending 64-bit hashes."""
+def rarest_shingles(texts: DataFrame, counts: np.ndarray, threshold: int) -> DataFrame:
+    """The index entries of every kind of set: (key, kind, size, place) of shingles of which similar sets share at least one, rarest first.
+
+    ``part`` spreads entries whose bucket is so frequent that its lists may not fit a task.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_new = _New()
+        for batch in arrow_slices(batches, SLICE):
+            hashes, before = _sets(batch.columns[0])
+            kinds, sizes = _sums(hashes, before), np.diff(before)
+            buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+            often, chosen = shared.value[buckets], []
+            for at in np.flatnonzero(is_new(kinds) & (sizes > 0)).tolist():
+                start, stop = before[at], before[at + 1]
+                needed = -(-int(stop - start) * threshold // 100)
+                order = start + np.argsort(often[start:stop], kind="stable")[: stop - start - needed + 1]
+                chosen.append((np.full(len(order), at), np.arange(len(order)), order))
+            if chosen:
+                own, places, order = map(np.concatenate, zip(*chosen))
+                parts = np.where(often[order] > LIST_ROWS, kinds[own] % (1 + often[order] // LIST_ROWS), 0)
+                columns = hashes[order].view(np.int64), kinds[own], sizes[own].astype(np.int32), places.astype(np.int32), parts.astype(np.int32), often[order] > LIST_ROWS
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "kind", "size", "place", "part", "frequent"])
+
+    return texts.select("text").mapInArrow(pick, "key bigint, kind bigint, size int, place int, part int, frequent boolean")
+
+
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Entries whose shingle more than one kind has, each once. Those of frequent buckets all stay."""
+    names = ["key", "kind", "size", "place", "frequent"]
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, paired = None, False  # the last entry, which the next one may belong to
+        for batch in batches:
+            rows = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            if held is not None:
+                rows = [np.concatenate([one, column]) for one, column in zip(held, rows)]
+            key, kind = rows[0], rows[1]
+            once = np.append(True, (key[1:] != key[:-1]) | (kind[1:] != kind[:-1]))
+            rows = [column[once] for column in rows]
+            same = rows[0][1:] == rows[0][:-1]
+            keep = np.append(paired, same) | np.append(same, False) | rows[4]
+            yield pa.RecordBatch.from_arrays([pa.array(column[:-1][keep[:-1]]) for column in rows[:4]], names=names[:4])
+            held, paired = [column[-1:] for column in rows], bool(keep[-1])
+        if held is not None and paired:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in held[:4]], names=names[:4])
+
+    in_order = entries.repartition("key", "part").sortWithinPartitions("key", "kind").select(names)
+    return in_order.mapInArrow(shared, "key bigint, kind bigint, size int, place int")
+
+
+def kind_filter(kinds: DataFrame) -> np.ndarray:
+    """Bits that are set for all ``kinds`` and, the more there are, for others too: ``FILTER_BITS`` of them, whatever the corpus."""
+    slot = F.col("kind").bitwiseAND(FILTER_BITS - 1)
+    words = kinds.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(kind & 63))")).alias("bits")).toArrow()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return np.unpackbits(found.view(np.uint8), bitorder="little").astype(bool)
+
+
+def set_contents(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Per kind of set that ``wanted`` admits: its whole set as ascending 64-bit hashes."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def dump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_new, admitted = _New(), np.unpackbits(shared.value).astype(bool)
         for batch in arrow_slices(batches, SLICE):
-            hashes, before = _sets(batch.columns[1])
-            sets = [hashes[start:stop].tobytes() for start, stop in zip(before[:-1], before[1:])]
-            yield pa.RecordBatch.from_arrays([batch.columns[0], pa.array(sets, pa.binary())], names=["item", "hashes"])
+            hashes, before = _sets(batch.columns[0])
+            kinds = _sums(hashes, before)
+            at = np.flatnonzero(admitted[kinds & (FILTER_BITS - 1)] & (np.diff(before) > 0))
+            at = at[is_new(kinds[at])]
+            sets = [hashes[start:stop].tobytes() for start, stop in zip(before[at], before[at + 1])]
+            yield pa.RecordBatch.from_arrays([pa.array(kinds[at]), pa.array(sets, pa.binary())], names=["item", "hashes"])
 
-    return documents.mapInArrow(dump, "item bigint, hashes binary")
+    return texts.select("text").mapInArrow(dump, "item bigint, hashes binary").dropDuplicates(["item"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -134,43 +206,40 @@ def jaccard_components(documents: DataFrame, *, threshold: int = THRESHOLD, id_c
 
     Words are runs without ASCII white space, A-Z lower-cased. A document of
     fewer than five words is one shingle. One without words has none and is
-    linked with nothing, not even with another like it. Repeated ids keep a row each and count as one document
-    when their texts are equal. A row with a null id reports the component of
-    its text but never names one. Other columns are ignored.
+    linked with nothing, not even with another like it. Rows with one id keep a
+    row each and are judged by their own texts. A row with a null id reports the
+    component of its text but never names one. Other columns are ignored.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text"))
     digests = stored(set_digests(texts), "digests")
     rows = digests.filter("chunk is null").drop("chunk", "counts")
-    classes = rows.filter("n_shingles > 0 and item is not null").groupBy("n_shingles", "d1", "d2").agg(F.min("item").alias("item"))
-    classes = stored(classes, "classes")
-    # An id may be repeated with other texts, so the digest goes with it.
-    named = texts.filter("item is not null").join(classes.select("item").distinct(), "item")
-    lists = stored(rarest_shingles(named, bucket_counts(digests), threshold), "lists")
-    roots = _roots(lists, named, threshold)
-    labelled = (classes.join(roots, "item", "left") if roots else classes.withColumn("root", F.lit(None))).withColumn("root", F.coalesce("root", "item"))
-    smallest = labelled.groupBy("root").agg(F.min("item").alias("component_id"))
+    kinds = rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("item").alias("first"))
+    entries = stored(shared_entries(rarest_shingles(texts, bucket_counts(digests), threshold)), "entries")
+    roots = _roots(entries, texts, threshold)
+    labelled = kinds.withColumn("root", F.col("d1"))
+    if roots is not None:
+        labelled = kinds.join(roots.select(F.col("item").alias("d1"), "root"), "d1", "left").withColumn("root", F.coalesce("root", "d1"))
+    labelled = stored(labelled, "kinds")
+    smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     answer = labelled.join(smallest, "root").select("n_shingles", "d1", "d2", "component_id")
     found = rows.join(answer, ["n_shingles", "d1", "d2"], "left")
     return found.select(F.col("item").cast(documents.schema[id_col].dataType).alias(id_col), "n_shingles", F.coalesce("component_id", "item").alias("component_id"))
 
 
-def _roots(lists: DataFrame, texts: DataFrame, threshold: int) -> DataFrame | None:
-    """(item, root) for all items that are linked with another; None without links."""
-    entries = lists.select("item", "size", F.posexplode("keys").alias("place", "key"))
+def _roots(entries: DataFrame, texts: DataFrame, threshold: int) -> DataFrame | None:
+    """(item, root) for all kinds that are linked with another; None without links."""
+    entries = entries.withColumnRenamed("kind", "item")
     entry = lambda *salt: F.min(F.struct(F.xxhash64("item", *salt).alias("h"), F.col("item").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b")))
     # One leader that many lists have in common, and one of the list's own.
     leaders = entries.groupBy("key").agg(F.count("*").alias("n"), F.array(entry(), entry("key")).alias("leaders")).filter("n > 1").drop("n")
-    entries = stored(entries.join(leaders, "key"), "entries")  # of lists with more than one entry
-
-    led = entries.select("item", "size", "place", F.inline("leaders")).filter((F.col("item") != F.col("b")) & _may_be_similar(threshold))
+    led = entries.join(leaders, "key").select("item", "size", "place", F.inline("leaders")).filter((F.col("item") != F.col("b")) & _may_be_similar(threshold))
     led = stored(led.groupBy(F.col("item").alias("a"), "b").count(), "led")
-    own = entries.drop("leaders")
-    sets = stored(set_contents(texts.join(own.select("item").distinct(), "item").select("item", "text")), "sets")
+    sets = stored(set_contents(texts, kind_filter(entries.select(F.col("item").alias("kind")))), "sets")
 
     closest = led.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     roots = merged(_similar(closest, sets, threshold))
     roots = merged(_similar(at_roots(led, roots), sets, threshold), roots)
-    return merged(_similar(_outside(own, roots, threshold), sets, threshold), roots)
+    return merged(_similar(_outside(entries, roots, threshold), sets, threshold), roots)
 
 
 def _outside(entries: DataFrame, roots: DataFrame | None, threshold: int) -> DataFrame:
@@ -185,8 +254,11 @@ def _outside(entries: DataFrame, roots: DataFrame | None, threshold: int) -> Dat
     # A pair is taken at the first key it shares, not again soon after.
     earlier = Window.partitionBy("item").orderBy("place").rowsBetween(-EARLIER_KEYS, -1)
     mixed_lists = stored(entries.join(main, "key").withColumn("earlier", F.collect_list("key").over(earlier)), "mixed")
-    others = mixed_lists.filter("root != main").select("key", F.col("item").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
-    pairs = mixed_lists.join(others, "key").filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("item") < F.col("b"))) & _may_be_similar(threshold) & ~F.arrays_overlap("earlier", "earlier_b"))
+    # Similar sets lie in the same block of sizes or in neighbouring ones.
+    block = F.floor(F.log("size") / float(np.log(101 / threshold))).cast("int")
+    near_blocks = F.explode(F.sequence(block - 1, block + 1)).alias("block")
+    others = mixed_lists.filter("root != main").select("key", near_blocks, F.col("item").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("earlier").alias("earlier_b"))
+    pairs = mixed_lists.withColumn("block", block).join(others, ["key", "block"]).filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("item") < F.col("b"))) & _may_be_similar(threshold) & ~F.arrays_overlap("earlier", "earlier_b"))
     return pairs.select(F.least("item", "b").alias("a"), F.greatest("item", "b").alias("b")).distinct()
 
 
