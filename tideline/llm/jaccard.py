@@ -191,8 +191,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
         return left.combine(right, one).astype(bool)
 
+    # Few pairs are broadcast, as Spark knows their size once they are stored; then only the sets they name are shuffled.
+    pairs = stored(pairs.select("a", "b"), "pairs")
     side = lambda name: sets.select(F.col("item").alias(name), F.col("hashes").alias(f"set_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").filter(similar("set_a", "set_b")).select("a", "b")
+    named = side("b").join(pairs.select("b").distinct(), "b", "left_semi")
+    return side("a").join(pairs, "a").join(named, "b").filter(similar("set_a", "set_b")).select("a", "b")
 
 
 def _may_be_similar(threshold: int) -> Column:
