@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.mixing import language_scores, path_counts
 from tideline.llm.quality import clean_documents, quality_verdicts
-from tideline.llm.toxicity import Lexicon, Trie, learn_toxicity, toxicity_scores
+from tideline.llm.toxicity import Lexicon, Trie, learn_toxicity, quoted_words, toxicity_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n ", "a b c a b c", "x\n x\nx\n\ny $5 | <é>", "w " * 2000, " a b 😀\n😀"]
@@ -51,6 +51,29 @@ def test_lines_count_once_per_document(spark):
     assert all(len(removed[i]) == 3 for i in range(20)) and removed[100] is None
 
 
+def test_documents_that_share_most_of_their_text_are_counted_one_by_one(spark):
+    """150 invented documents of one host share 20 lines of 20 words and have 12 words of their own."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    shared = "\n".join(" ".join(word() for _ in range(20)) for _ in range(20))
+    rows = [(i, "host", shared + "\n" + " ".join(word() for _ in range(12)), "x", "y") for i in range(150)]
+    rows += [(1000 + i, "other", rows[0][2], "x", "y") for i in range(150)]  # copies of one text count once
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, text_key string, line string")
+    assert sorted(row.doc_id for row in quality_verdicts(documents, keep=("doc_id",)).filter("kept").collect()) == list(range(1000, 1150))
+    cleaned = clean_documents(documents)
+    assert cleaned.columns == documents.columns and {row.doc_id for row in cleaned.collect()} == set(range(1000, 1150))
+    assert quality_verdicts(documents, limit=150).filter("kept").count() == 300
+
+
+def test_apostrophes_are_no_quotation_marks():
+    words = lambda text: "".join("x" if inside else "-" for inside in quoted_words(text.split()))
+    assert words("you’re an idiot and you don’t know it") == "--------"
+    assert words("the dogs’ owner said ‘it isn’t mine’, then left") == "----xxx--"
+    assert words('"one" two "three four." five') == "x-xx-"
+    assert words("« no » „so“ “so” “never closed " + "a " * 50 + "end”") == "xxxxx" + "-" * 53
+    assert words('" alone \' "') == "xxxx"
+
+
 def test_trie_finds_misspelled_terms():
     trie = Trie({"idiot$": 2.0, "mor$": 1.0, "scumb": 3.0})
     assert [trie.find(w) for w in ("idiot", "scumbag")] == [(2.0, 0), (3.0, 0)]

@@ -157,3 +157,17 @@ def test_nearest_vectors(spark):
             assert [i for _, i in own] == expected
     assert hits >= 0.9 * 15 * 20
     assert {r.query_id for r in found} == set(range(0, 300, 20))
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 25, 60])
+def test_queries_in_small_tables_find_all_they_can(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>")  # a row may be repeated
+    found = nearest(table, F.col("vec_id") % 20 == 0).collect()
+    for query in range(0, n, 20):
+        own = sorted((r.rank, r.vec_id) for r in found if r.query_id == query)
+        assert [rank for rank, _ in own] == list(range(1, min(20, n - 1) + 1))
+        if n <= 21:
+            assert [i for _, i in own] == [i for i in np.argsort(-(vectors @ vectors[query])) if i != query]
+    assert {r.query_id for r in found} == (set(range(0, n, 20)) if n > 1 else set())

@@ -5,7 +5,8 @@ fast Hadamard transform, three times over) and files a vector under the signed
 axis next to it. A query looks into the buckets of its own nearest axes in
 every table, and what it finds there is ranked by the exact product of the
 original vectors. Buckets hold blocks of bounded size, which queries meet as
-matrices, and equal vectors are compared once.
+matrices, and equal vectors are compared once. A query that finds fewer than it
+asks for is compared with all vectors, block by block.
 
 The hash sees directions only, so the recall holds for vectors of about one
 length, such as unit vectors. Random directions in 64 dimensions are the
@@ -107,15 +108,26 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = NEAREST, tables: i
 
     id_type = vectors.schema[id_col].dataType.simpleString()
     key = ["number", "axis", "block"]
-    met = asked.groupBy(key).cogroup(index.groupBy(key)).applyInPandas(best, f"query {id_type}, kind {id_type}, score double")
-    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "kind")
-    top = met.groupBy("query", "kind").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(by_score)).filter(F.col("n") <= k + 1).drop("n")
-
     # Of equal vectors, the smallest ids are enough.
     copies = members.withColumn("n", F.row_number().over(Window.partitionBy("kind").orderBy("id"))).filter(F.col("n") <= k + 1).select("kind", F.col("id").alias(id_col))
-    pairs = members.filter("asks").select(F.col("kind").alias("query"), F.col("id").alias("query_id")).join(top, "query").join(copies, "kind").filter(F.col("query_id") != F.col(id_col))
-    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)))
-    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+    queries = members.filter("asks").select(F.col("kind").alias("query"), F.col("id").alias("query_id"))
+
+    def ranked(asked: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
+        met = asked.groupBy(key).cogroup(index.groupBy(key)).applyInPandas(best, f"query {id_type}, kind {id_type}, score double")
+        by_score = Window.partitionBy("query").orderBy(F.desc("score"), "kind")
+        top = met.groupBy("query", "kind").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(by_score)).filter(F.col("n") <= k + 1).drop("n")
+        pairs = queries.join(top, "query").join(copies, "kind").filter(F.col("query_id") != F.col(id_col))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_col))
+        return pairs.withColumn("rank", rank).filter(F.col("rank") <= k).select("query", "query_id", "rank", id_col, "score")
+
+    found = stored(ranked(asked, index, key), "neighbours")
+    full = found.filter(F.col("rank") == k).select("query_id")
+    short = queries.join(full, "query_id", "left_anti").select("query").distinct()
+    blocks = max(1, round(kinds.count() / BLOCK_ROWS))
+    everything = kinds.select(F.col("kind").alias("kind"), F.col("vector").alias("vector"), F.pmod(F.xxhash64("kind"), F.lit(blocks)).cast("int").alias("block"))
+    asked_again = kinds.join(short.withColumnRenamed("query", "kind"), "kind").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rest = ranked(asked_again, everything, ["block"])
+    return found.join(short, "query", "left_anti").unionByName(rest).drop("query")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Quality rules for documents: too short, repetitive, or mostly lines that a host repeats everywhere.
 
 Lines are normalised and hashed, and for each line of a host its distinct
-documents are counted. Copies of one document must not make its lines look like
-boilerplate, so documents are told apart by a sketch, the smallest hashes of
-their three-word windows, which copies share. Lines above the limit are removed,
-and a document that loses most of its words is rejected.
+documents are counted; documents with one text count once. Lines above the limit
+are removed, and a document that loses most of its words is rejected. A host's
+near copies count one by one, so a host with many of them is best cleaned of
+near copies first.
 
 Everything is made of built-in column functions.
 """
@@ -20,8 +20,6 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A line is removed when more than this many distinct documents of a host have it.
 LINE_LIMIT = 100
-#: Window hashes of a sketch. More tell documents apart that share most of their text; fewer let a copy differ in more words.
-SKETCH = 4
 #: A document is rejected when it keeps a smaller share of its words.
 LEAST_LEFT_PERCENT = 50
 
@@ -58,7 +56,7 @@ def _text_measures(text: Column, words: Column, lines: Column, ordered: Column,
 
 
 def text_measures(documents: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """``documents`` with ``measures`` (counts of words, characters in words, symbols, repeated lines and words in repeated three-word windows), ``lines`` (hash and length of each line with a word) and ``sketch`` (a number that copies share)."""
+    """``documents`` with ``measures`` (counts of words, characters in words, symbols, repeated lines and words in repeated three-word windows) and ``lines`` (hash and length of each line with a word)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = _bound(documents, _words=F.split(_trimmed(text), WORD_GAP), _lines=F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != ""))
     split = _bound(split, _bits=F.length(F.bin(F.size("_words").cast("long"))))
@@ -68,9 +66,7 @@ def text_measures(documents: DataFrame, *, text_col: str = "text") -> DataFrame:
     numbered = F.transform(F.zip_with(pairs, rest(3), lambda pair, c: F.xxhash64(pair, c)), lambda w, i: F.call_function("shiftleft", w, F.col("_bits")).bitwiseOR(i.cast("long")))
     ordered = _bound(_bound(split, _windows=numbered), _ordered=F.sort_array("_windows"))
     lines = F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("line"), F.length(line).alias("chars")))
-    smallest = F.slice(F.array_distinct(F.transform("_ordered", lambda x: F.call_function("shiftright", x, F.col("_bits")))), 1, SKETCH)
-    sketch = F.when(F.size("_ordered") > 0, F.xxhash64(smallest)).otherwise(F.xxhash64("_words"))
-    return _bound(ordered, measures=_text_measures(text, *map(F.col, ("_words", "_lines", "_ordered", "_bits"))), lines=lines, sketch=sketch).drop("_words", "_lines", "_bits", "_windows", "_ordered")
+    return _bound(ordered, measures=_text_measures(text, *map(F.col, ("_words", "_lines", "_ordered", "_bits"))), lines=lines).drop("_words", "_lines", "_bits", "_windows", "_ordered")
 
 
 def base_failed(measures: Column) -> Column:
@@ -85,8 +81,8 @@ def _line_hash(line: Column) -> Column:
 
 
 def frequent_lines(measured: DataFrame, *, limit: int = LINE_LIMIT) -> DataFrame:
-    """(host, line): the lines of (host, lines, sketch) that more than ``limit`` distinct documents of a host have. Rows without a host are one host."""
-    entries = measured.select("host", "sketch", F.explode("lines.line").alias("line")).distinct()
+    """(host, line): the lines of (host, lines, text_key) that more than ``limit`` distinct documents of a host have. Rows without a host are one host."""
+    entries = measured.select("host", "text_key", F.explode("lines.line").alias("line")).distinct()
     return entries.groupBy("host", "line").count().filter(F.col("count") > limit).select("host", "line")
 
 
@@ -110,11 +106,15 @@ def quality_verdicts(documents: DataFrame, *, limit: int = LINE_LIMIT, host_col:
 
 
 def clean_documents(documents: DataFrame, *, limit: int = LINE_LIMIT, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The documents that the rules keep, without the lines that their host repeats everywhere."""
-    verdicts = quality_verdicts(documents, limit=limit, host_col=host_col, text_col=text_col).filter("kept").groupBy("text_key").agg(F.first("removed_lines").alias("_removed"))
-    kept = documents.withColumn("_key", F.xxhash64(host_col, text_col)).join(verdicts, F.col("_key") == F.col("text_key"))
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: (_trimmed(line) == "") | ~F.array_contains("_removed", _line_hash(line)))
-    cleaned = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
+    """The documents that the rules keep, without the lines that their host repeats everywhere.
+
+    Null and empty texts have no words and go. Repeated rows are judged alike
+    and all stay or all go. Other columns stay as they are.
+    """
+    verdicts = quality_verdicts(documents, limit=limit, host_col=host_col, text_col=text_col).filter("kept").groupBy("text_key").agg(F.first("removed_lines").alias("_removed_lines"))
+    kept = documents.withColumn("_text_key", F.xxhash64(host_col, text_col)).join(verdicts.withColumnRenamed("text_key", "_text_key"), "_text_key")
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: (_trimmed(line) == "") | ~F.array_contains("_removed_lines", _line_hash(line)))
+    cleaned = F.when(F.col("_removed_lines").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
     return kept.withColumn(text_col, cleaned).select(documents.columns)
 
 

@@ -34,7 +34,10 @@ FUZZY_LENGTH = 5
 WINDOW = 8
 #: Words that report what somebody else said.
 REPORTING = {"said", "says", "wrote", "writes", "called", "quoted", "quote", "quotes", "term", "word"}
-QUOTES = set("\"“”„«»‘’")
+#: Opening quotation marks, with what closes them. An apostrophe inside a word or after it opens nothing.
+QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "‘": "’"}
+#: A mark that nothing closes for so many words was none.
+LONGEST_QUOTE = 40
 EDGES = re.compile(r"^\W+|\W+$")
 TABLE_ROWS = 500_000
 
@@ -117,6 +120,19 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     return {term: odds for term, odds in found.items() if term.endswith("$") or not any(term[:n] in found for n in STEM_LENGTHS if n < len(term))}
 
 
+def quoted_words(words: list[str]) -> list[bool]:
+    """Whether each word stands between an opening quotation mark, at a word's start, and its closing one, at a word's end."""
+    inside, opened, closing = [False] * len(words), None, ""
+    for at, word in enumerate(words):
+        if opened is None or at - opened > LONGEST_QUOTE:
+            opened, closing = (at, QUOTES[word[0]]) if word[0] in QUOTES else (None, "")
+        last = word.rstrip(".,;:!?)")[-1:]
+        if opened is not None and last and last in closing and (at > opened or len(word) > 1):
+            inside[opened : at + 1] = [True] * (at + 1 - opened)
+            opened = None
+    return inside
+
+
 class Lexicon:
     """Looks up words, each distinct one once."""
 
@@ -134,13 +150,12 @@ class Lexicon:
         hits = {word: found for word in distinct if (found := self.known[word])}
         earnest, quoted, misspelled, n = 0.0, 0.0, 0.0, 0
         if hits:
+            inside = quoted_words(words)
             for at, word in enumerate(words):
                 if word in hits:
                     weight, edits = hits[word]
-                    before, after = words[max(0, at - WINDOW) : at + 1], words[at : at + WINDOW + 1]
-                    inside = any(not QUOTES.isdisjoint(w) for w in before) and any(not QUOTES.isdisjoint(w) for w in after)
                     n += 1
-                    if inside or not REPORTING.isdisjoint(before[:-1]):
+                    if inside[at] or not REPORTING.isdisjoint(words[max(0, at - WINDOW) : at]):
                         quoted += weight
                     elif edits:
                         misspelled += weight
