@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,30 +153,50 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return in_order.mapInArrow(shared, "key bigint, kind bigint, size int, place int")
 
 
-def kind_filter(kinds: DataFrame) -> np.ndarray:
-    """Bits that are set for all ``kinds`` and, the more there are, for others too: ``FILTER_BITS`` of them, whatever the corpus."""
-    slot = F.col("kind").bitwiseAND(FILTER_BITS - 1)
-    words = kinds.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(kind & 63))")).alias("bits")).toArrow()
+def number_filter(numbers: DataFrame) -> np.ndarray:
+    """Bits that are set for all of a column ``number`` and, the more there are, for others too: ``FILTER_BITS`` of them, whatever the corpus."""
+    slot = F.col("number").bitwiseAND(FILTER_BITS - 1)
+    words = numbers.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(number & 63))")).alias("bits")).toArrow()
     found = np.zeros(FILTER_BITS // 64, np.int64)
     found[words["word"].to_numpy()] = words["bits"].to_numpy()
     return np.unpackbits(found.view(np.uint8), bitorder="little").astype(bool)
 
 
+def packed_set(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of ascending hashes: two different shingles of a pair of sets practically never share them."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked_set(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 5, 8), np.uint8)
+    whole[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return whole.view(">u8").ravel().astype(np.uint64)
+
+
 def set_contents(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Per kind of set that ``wanted`` admits: its whole set as ascending 64-bit hashes."""
+    """(item, hashes): the kind and the whole set of the texts whose row number ``wanted`` admits.
+
+    Each wanted kind has one such row. The filter may admit a few more, so a
+    kind can come more than once.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def dump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_new, admitted = _New(), np.unpackbits(shared.value).astype(bool)
-        for batch in arrow_slices(batches, SLICE):
-            hashes, before = _sets(batch.columns[0])
-            kinds = _sums(hashes, before)
-            at = np.flatnonzero(admitted[kinds & (FILTER_BITS - 1)] & (np.diff(before) > 0))
-            at = at[is_new(kinds[at])]
-            sets = [hashes[start:stop].tobytes() for start, stop in zip(before[at], before[at + 1])]
-            yield pa.RecordBatch.from_arrays([pa.array(kinds[at]), pa.array(sets, pa.binary())], names=["item", "hashes"])
+        for batch in batches:
+            numbers = pc.fill_null(batch.columns[0], 0).to_numpy(zero_copy_only=False)
+            # The kind of a row without an id is unknown before its text is read.
+            some = batch.filter(pa.array(admitted[numbers & (FILTER_BITS - 1)] | batch.columns[0].is_null().to_numpy(zero_copy_only=False)))
+            for part in arrow_slices([some], SLICE):
+                hashes, before = _sets(part.columns[1])
+                kinds = _sums(hashes, before)
+                unnamed = part.columns[0].is_null().to_numpy(zero_copy_only=False)
+                at = np.flatnonzero((np.diff(before) > 0) & (~unnamed | admitted[kinds & (FILTER_BITS - 1)]))
+                at = at[is_new(kinds[at])]
+                sets = [packed_set(hashes[start:stop]) for start, stop in zip(before[at], before[at + 1])]
+                yield pa.RecordBatch.from_arrays([pa.array(kinds[at]), pa.array(sets, pa.binary())], names=["item", "hashes"])
 
-    return texts.select("text").mapInArrow(dump, "item bigint, hashes binary").dropDuplicates(["item"])
+    return texts.select("item", "text").mapInArrow(dump, "item bigint, hashes binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -184,7 +205,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     @F.pandas_udf("boolean")
     def similar(left, right):
         def one(x: bytes, y: bytes) -> bool:
-            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+            both = np.concatenate([unpacked_set(x), unpacked_set(y)])
             both.sort(kind="stable")  # two ascending runs
             shared = int((both[1:] == both[:-1]).sum())
             return 100 * shared >= threshold * (len(both) - shared)
@@ -195,7 +216,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     pairs = stored(pairs.select("a", "b"), "pairs")
     side = lambda name: sets.select(F.col("item").alias(name), F.col("hashes").alias(f"set_{name}"))
     named = side("b").join(pairs.select("b").distinct(), "b", "left_semi")
-    return side("a").join(pairs, "a").join(named, "b").filter(similar("set_a", "set_b")).select("a", "b")
+    return side("a").join(pairs, "a").join(named, "b").filter(similar("set_a", "set_b")).select("a", "b").distinct()
 
 
 def _may_be_similar(threshold: int) -> Column:
@@ -218,7 +239,7 @@ def jaccard_components(documents: DataFrame, *, threshold: int = THRESHOLD, id_c
     rows = digests.filter("chunk is null").drop("chunk", "counts")
     kinds = rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("item").alias("first"))
     entries = stored(shared_entries(rarest_shingles(texts, bucket_counts(digests), threshold)), "entries")
-    roots = _roots(entries, texts, threshold)
+    roots = _roots(entries, kinds, texts, threshold)
     labelled = kinds.withColumn("root", F.col("d1"))
     if roots is not None:
         labelled = kinds.join(roots.select(F.col("item").alias("d1"), "root"), "d1", "left").withColumn("root", F.coalesce("root", "d1"))
@@ -229,7 +250,7 @@ def jaccard_components(documents: DataFrame, *, threshold: int = THRESHOLD, id_c
     return found.select(F.col("item").cast(documents.schema[id_col].dataType).alias(id_col), "n_shingles", F.coalesce("component_id", "item").alias("component_id"))
 
 
-def _roots(entries: DataFrame, texts: DataFrame, threshold: int) -> DataFrame | None:
+def _roots(entries: DataFrame, kinds: DataFrame, texts: DataFrame, threshold: int) -> DataFrame | None:
     """(item, root) for all kinds that are linked with another; None without links."""
     entries = entries.withColumnRenamed("kind", "item")
     entry = lambda *salt: F.min(F.struct(F.xxhash64("item", *salt).alias("h"), F.col("item").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b")))
@@ -237,7 +258,9 @@ def _roots(entries: DataFrame, texts: DataFrame, threshold: int) -> DataFrame |
     leaders = entries.groupBy("key").agg(F.count("*").alias("n"), F.array(entry(), entry("key")).alias("leaders")).filter("n > 1").drop("n")
     led = entries.join(leaders, "key").select("item", "size", "place", F.inline("leaders")).filter((F.col("item") != F.col("b")) & _may_be_similar(threshold))
     led = stored(led.groupBy(F.col("item").alias("a"), "b").count(), "led")
-    sets = stored(set_contents(texts, kind_filter(entries.select(F.col("item").alias("kind")))), "sets")
+    # Of equal sets, the text with the smallest id is read again.
+    named = kinds.select(F.coalesce("first", "d1").alias("number"), F.col("d1").alias("item")).join(entries.select("item").distinct(), "item", "left_semi")
+    sets = stored(set_contents(texts, number_filter(named)), "sets")
 
     closest = led.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     roots = merged(_similar(closest, sets, threshold))
