@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tideline.llm.common import stored
 from tideline.llm.jaccard import jaccard_components, shared_entries
 from tideline.llm.neighbours import nearest
-from tideline.llm.paragraphs import without_repeated_passages
+from tideline.llm.paragraphs import grown, without_repeated_passages
 from tideline.llm.repeats import without_repeats
 from tideline.llm.shingles import shingle_hashes, word_hashes
 from tideline.llm.suffixes import SEPARATOR, common_prefixes, suffix_array
@@ -171,3 +173,27 @@ def test_queries_in_small_tables_find_all_they_can(spark, n):
         if n <= 21:
             assert [i for _, i in own] == [i for i in np.argsort(-(vectors @ vectors[query])) if i != query]
     assert {r.query_id for r in found} == (set(range(0, n, 20)) if n > 1 else set())
+
+
+def test_passages_grow_by_the_words_around_the_first():
+    data = b"x One two  three four Five y"
+    assert grown(data, 11, 16, 0, b"one two", b"four five") == (2, 26)
+    assert grown(data, 17, 21, 0, b"two three", b"five") == (6, 26)
+    assert grown(b"a b c d", 4, 5, 2, b"a b", b"d") == (2, 7)
+    assert grown(b"aa b c dd", 5, 6, 0, b"a b", b"d") == (3, 6)
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = blocks.getAllFiles()
+        names = (files.apply(k).getName() for k in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    stored(spark.range(1000).repartition(4, "id"), "numbers")
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before

@@ -16,8 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +131,13 @@ def _surroundings(firsts: DataFrame, texts: DataFrame) -> DataFrame:
 
 def grown(data: bytes, start: int, end: int, floor: int, before: bytes, after: bytes) -> tuple[int, int]:
     """The span with all words next to it that are also the nearest of ``before`` and ``after``; it never starts before ``floor``."""
+    # Inside a copied passage all of them are there, mostly one space apart: two comparisons instead of a step per word.
+    whole = start - len(before) - 1
+    if before and whole >= floor and data[whole:start].lower() == before + b" " and (not whole or data[whole - 1] in GAPS):
+        start, before = whole, b""
+    whole = end + len(after) + 1
+    if after and data[end:whole].lower() == b" " + after and (whole == len(data) or data[whole] in GAPS):
+        end, after = whole, b""
     for word in reversed(before.split()):
         stop = start
         while stop > floor and data[stop - 1] in GAPS:
@@ -189,29 +196,36 @@ def without_repeated_passages(documents: DataFrame, *, id_col: str = "doc_id", t
     """
     keyed = documents.withColumn("_row", F.xxhash64(id_col, text_col))
     texts = keyed.select(F.col(id_col).alias("id"), F.col("_row").alias("row"), F.col(text_col).alias("text"))
-    spans = repeated_paragraphs(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_id", "floor", "before", "after"))).alias("_found"))
-
-    @F.pandas_udf("text string, spans array<struct<start bigint, end bigint>>")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        def one(text, places):
-            if places is None:
-                return text, None
-            data, kept, done = text.encode(), [], 0
-            spans = [grown(data, *(place[name] for name in ("start", "end", "floor", "before", "after"))) for place in places]
-            for start, end in sorted(spans):
+    spans = repeated_paragraphs(texts).groupBy("row").agg(F.collect_set(F.struct("start", "end", "first_id", "floor", "before", "after")).alias("_found"))
+
+    repeat = f"struct<start: bigint, end: bigint, first_id: {documents.schema[id_col].dataType.simpleString()}>"
+
+    @F.arrow_udf(f"struct<text: string, repeats: array<{repeat}>>")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        places = found.flatten()
+        columns = [places.field(name).to_pylist() for name in ("start", "end", "floor", "before", "after", "first_id")]
+        rows, done_places, sizes = [], 0, pc.list_value_length(found).to_pylist()
+        for text, size in zip(texts, sizes):
+            if size is None:
+                rows.append((None, None))
+                continue
+            own = [column[done_places : done_places + size] for column in columns]
+            done_places += size
+            data, kept, done = text.as_py().encode(), [], 0
+            spans = {(*grown(data, *place), first) for *place, first in zip(*own)}
+            spans = sorted(spans, key=lambda span: (*span[:2], span[2] is not None, span[2]))
+            for start, end, _ in spans:
                 if start > done:
                     kept.append(data[done:start])
                 done = max(done, end)
-            return b"".join([*kept, data[done:]]).decode(), [{"start": start, "end": end} for start, end in spans]
-
-        return pd.DataFrame([one(*both) for both in zip(texts, found)], columns=["text", "spans"])
+            rows.append((b"".join([*kept, data[done:]]).decode(), [dict(zip(("start", "end", "first_id"), span)) for span in spans]))
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_id", places.type.field("first_id").type)]))
+        return pa.StructArray.from_arrays([pa.array([row[0] for row in rows], pa.string()), pa.array([row[1] for row in rows], kind)], names=["text", "repeats"])
 
     joined = keyed.drop("repeats").join(spans, F.col("_row") == F.col("row"), "left")
-    places = F.transform("_found", lambda place: place.dropFields("first_id"))
-    joined = joined.withColumn("_cut", cut(F.when(F.col("_found").isNotNull(), F.col(text_col)), places))
-    repeats = F.array_sort(F.array_distinct(F.zip_with("_cut.spans", "_found", lambda span, place: F.struct(span["start"].alias("start"), span["end"].alias("end"), place["first_id"].alias("first_id")))))
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_found").isNotNull(), F.col(text_col)), "_found"))
     cleaned = F.when(F.col("_found").isNull(), F.col(text_col)).otherwise(F.col("_cut.text"))
-    return joined.withColumn("repeats", repeats).withColumn(text_col, cleaned).drop("_row", "row", "_found", "_cut")
+    return joined.withColumn("repeats", F.col("_cut.repeats")).withColumn(text_col, cleaned).drop("_row", "row", "_found", "_cut")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
