@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tideline.llm.mixing import language_scores, path_counts
+from tideline.llm.mixing import from_steps, language_scores, path_counts, steps
 from tideline.llm.quality import clean_documents, quality_verdicts
 from tideline.llm.toxicity import Lexicon, Trie, learn_toxicity, quoted_words, toxicity_scores
 
@@ -127,3 +127,10 @@ def test_every_context_has_its_own_counts(spark):
 def test_context_counts_pass_32_bits():
     counts = path_counts(np.array([4, 5], np.uint64), np.array([3 << 30, 3 << 30]))
     assert counts[0].tolist() == [6 << 30] * 2 and counts[-1].tolist() == [3 << 30] * 2
+
+
+def test_counts_of_rare_contexts_are_mostly_zero_steps():
+    pairs = np.sort(np.random.default_rng(3).integers(0, 1 << 40, 500, np.uint64))
+    counts = path_counts(pairs, np.ones(500, np.int64))
+    assert (from_steps(steps(counts)) == counts).all()
+    assert np.count_nonzero(steps(counts)) < 2 * counts.shape[1] < np.count_nonzero(counts)
