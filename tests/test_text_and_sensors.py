@@ -96,3 +96,14 @@ def test_first_places_of_any_arrival_number(spark):
 def test_first_words_are_combined_before_the_shuffle(spark):
     plan = text.first_seen_words(spark.createDataFrame([(1, 0, "a")], "seq BIGINT, pos INT, word STRING"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.rindex("HashAggregate")
+
+
+def test_first_places_of_words_need_no_sort(spark):
+    from pyspark.sql import functions as F
+
+    from tideline.operators import text
+
+    words = spark.createDataFrame([(-2, 1, "a"), (-2, 0, "b"), (2**62, 3, "b"), (2**62, 2, "c")], "seq long, pos int, word string")
+    first = words.groupBy("word").agg(F.min(text.place()).alias("place"))
+    assert "SortAggregate" not in first._jdf.queryExecution().toString()
+    assert {tuple(r) for r in first.select("word", *text.place_columns()).collect()} == {("a", -2, 1), ("b", -2, 0), ("c", 2**62, 2)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.fields import split_tokens
@@ -24,18 +24,28 @@ def word_count(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def first_seen_words(words: DataFrame) -> DataFrame:
-    """Each distinct word with ``seq, pos`` of its first occurrence.
+PER_LINE = 1 << 31
+
 
-    Both numbers are packed into one decimal. Its least value per word is a
-    hash aggregate with a fixed-width buffer, so the repeats of a word are
-    combined before the one shuffle.
+def place() -> Column:
+    """``seq`` and ``pos`` of a token as one decimal, in arrival order.
+
+    Its least value per word is a hash aggregate with a fixed-width buffer, so
+    the repeats of a word are combined before the one shuffle, without a sort.
     """
-    per_line = F.lit(1 << 31).cast("decimal(10,0)")
-    place = (F.col("seq").cast("decimal(19,0)") * per_line + F.col("pos")).cast("decimal(38,0)")
-    first = words.groupBy("word").agg(F.min(place).alias("place"))
-    pos = F.pmod("place", per_line)
-    return first.select("word", F.expr(f"(place - pmod(place, {1 << 31})) div {1 << 31}").alias("seq"), pos.cast("int").alias("pos"))
+    per_line = F.lit(PER_LINE).cast("decimal(10,0)")
+    return (F.col("seq").cast("decimal(19,0)") * per_line + F.col("pos")).cast("decimal(38,0)")
+
+
+def place_columns(seq: str = "seq") -> list[Column]:
+    """The arrival number, named ``seq``, and ``pos`` of a column ``place``."""
+    pos = F.pmod("place", F.lit(PER_LINE).cast("decimal(10,0)"))
+    return [F.expr(f"(place - pmod(place, {PER_LINE})) div {PER_LINE}").alias(seq), pos.cast("int").alias("pos")]
+
+
+def first_seen_words(words: DataFrame) -> DataFrame:
+    """Each distinct word with ``seq, pos`` of its first occurrence."""
+    return words.groupBy("word").agg(F.min(place()).alias("place")).select("word", *place_columns())
 
 
 def word_count_running(words: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -419,8 +419,8 @@ def stream_first_seen_words(spark, lines_path: str, work_dir: str, max_files: in
     words = text.tokens(line_stream(spark, lines_path, max_files))
     firsts = (
         words.groupBy("word")
-        .agg(F.min(F.struct("seq", "pos")).alias("first"), F.max("seq").alias("last_seq"))
-        .select("word", F.col("first.seq").alias("first_seq"), F.col("first.pos").alias("pos"), "last_seq")
+        .agg(F.min(text.place()).alias("place"), F.max("seq").alias("last_seq"))
+        .select("word", *text.place_columns("first_seq"), "last_seq")
     )
     output, checkpoint = _paths(work_dir)
     P.await_done(P.start_first_occurrences(firsts, output, f"{work_dir}/state", checkpoint, trigger))
