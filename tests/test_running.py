@@ -89,3 +89,11 @@ def test_buckets_stay_balanced_across_gaps(spark):
     assert n_buckets >= 10 and max(sizes) <= 200
     got = rows(running_count(df, ["key"], ["seq"], rows_per_bucket=100).select("seq", "n"))
     assert [n for _, n in got] == list(range(1, 1201))
+
+
+def test_more_rows_are_dealt_over_more_tasks(spark):
+    from tideline.operators.running import spread
+
+    numbers = spark.range(100)
+    assert spread(numbers, ["id"], 100, rows_per_task=5).rdd.getNumPartitions() == 20
+    assert spread(numbers, ["id"], 100, rows_per_task=50) is numbers

@@ -39,12 +39,23 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 16
 # A global running count also wants a few buckets per core, but none smaller than this.
 MIN_ROWS_PER_BUCKET = 50_000
+# Rows that one task sorts, about. A session's fixed number of shuffle partitions would let this grow with the input.
+ROWS_PER_TASK = 1_000_000
 # Sampled rows per bucket used to place the bucket boundaries.
 SAMPLE_ROWS_PER_BUCKET = 100
 
 _BUCKET = "_bucket"
 
 
+def spread(df: DataFrame, keys: list[str], n: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` of ``n`` rows, dealt by ``keys`` over enough tasks that each has about ``rows_per_task`` at most.
+
+    Where the session's shuffle partitions are enough, Spark is left to deal the rows.
+    """
+    tasks = math.ceil(n / rows_per_task)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def _bucketed(df: DataFrame, seq: str, rows_per_bucket: int, min_buckets: int = 1) -> tuple[DataFrame, int]:
     """``df`` with a bucket column over ranges of ``seq``, and the bucket count.
 
@@ -131,7 +142,7 @@ def running_count(
     )
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     return (
-        _join_carry(tagged, carry, keys)
+        _join_carry(spread(tagged, [*keys, _BUCKET], df.count()), carry, keys)
         .withColumn(out, F.col("_carry") + F.row_number().over(within))
         .drop("_carry", "_in_bucket", _BUCKET)
     )
@@ -163,7 +174,7 @@ def running_max(
         Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        _join_carry(tagged, carry, keys)
+        _join_carry(spread(tagged, [*keys, _BUCKET], df.count()), carry, keys)
         .withColumn(out, F.greatest(F.col("_carry"), F.max("_value").over(within)))
         .drop("_carry", "_value", _BUCKET)
     )
