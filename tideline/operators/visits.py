@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.time import MAX_EPOCH_SECONDS
 from tideline.operators.clickstream import PAGE_VIEW
 from tideline.operators.ingest import classify_ad_clicks, classify_behavior, rows_where
+from tideline.operators.running import spread
 
 PURCHASE = "buy"
 #: Seconds without an action that end a visit, at most this many being still inside it.
@@ -45,9 +46,12 @@ def user_visits(lines: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     that go on over midnight are joined.
     """
     is_a = lambda behavior: F.count_if(F.lower("behavior") == behavior)
-    seconds = user_actions(lines, ["user_id", "ts", "behavior"]).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("actions"), is_a(PAGE_VIEW).alias("page_views"), is_a(PURCHASE).alias("purchases"))
+    n = lines.count()
+    actions = spread(user_actions(lines, ["user_id", "ts", "behavior"]), ["user_id", "ts"], n)
+    seconds = actions.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("actions"), is_a(PAGE_VIEW).alias("page_views"), is_a(PURCHASE).alias("purchases"))
     seconds = seconds.select("user_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"), "actions", "page_views", "purchases", F.floor(F.col("ts") / DAY).alias("day"))
-    return _joined(_joined(seconds, ["user_id", "day"], gap), ["user_id"], gap)
+    within_days = _joined(spread(seconds, ["user_id", "day"], n), ["user_id", "day"], gap)
+    return _joined(spread(within_days, ["user_id"], n), ["user_id"], gap)
 
 
 def _joined(parts: DataFrame, keys: list[str], gap: int) -> DataFrame:
