@@ -1,3 +1,4 @@
+import os
 import random
 import time
 
@@ -8,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tideline.llm.common import stored
-from tideline.llm.jaccard import jaccard_components, shared_entries
+from tideline.llm.common import steps_removed, stored
+from tideline.llm.jaccard import jaccard_components, outline, outlines_differ, shared_entries
 from tideline.llm.neighbours import nearest
-from tideline.llm.paragraphs import grown, without_repeated_passages
+from tideline.llm.paragraphs import grown, outlines, without_repeated_passages
 from tideline.llm.repeats import without_repeats
 from tideline.llm.shingles import shingle_hashes, word_hashes
 from tideline.llm.suffixes import SEPARATOR, common_prefixes, suffix_array
+from tideline.session import checkpoint_root
 
 
 def made_up_text(rng, words):
@@ -26,6 +28,10 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def folder_of(df):
+    return os.path.dirname(df.inputFiles()[0].removeprefix("file://"))
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Invented texts: a group of near copies, exact copies, short and odd ones."""
@@ -197,3 +203,37 @@ def test_stored_rows_leave_no_shuffle_files(spark):
     while shuffle_files() - before and time.time() < end:
         time.sleep(0.2)
     assert not shuffle_files() - before
+
+
+@pytest.mark.parametrize("common, own, other", [(0, 1, 1), (90, 10, 12), (400, 0, 0), (60, 5, 200), (0, 300, 300), (1000, 24, 1100)])
+def test_outlines_never_differ_in_more_than_the_sets_do(common, own, other):
+    hashes = np.random.default_rng(common + other).integers(0, 2**64, common + own + other, np.uint64)
+    one, two = np.sort(hashes[: common + own]), np.sort(np.concatenate([hashes[:common], hashes[common + own :]]))
+    assert outlines_differ(outline(one), outline(two)) == outlines_differ(outline(two), outline(one)) <= own + other
+    if not common and own > 1:  # sets without a common shingle are told apart
+        assert 180 * outlines_differ(outline(one), outline(two)) > 20 * (own + other)
+
+
+def test_outlines_of_paragraphs_count_a_repeated_shingle_once():
+    rows = np.array([[5, 9, 5, 70], [9, 70, 9, 5], [5, 9, 70, 71]], np.uint64)
+    one, same, more = outlines(rows).tolist()
+    assert one == same and (one ^ more).bit_count() == 1
+
+
+def test_steps_are_removed_but_for_lasting_ones(spark):
+    with steps_removed(spark):
+        with steps_removed(spark):
+            step, longer, result = (stored(spark.range(3), "step", outlives=n) for n in range(3))
+            folders = [folder_of(df) for df in (step, longer, result)]
+        assert [os.path.exists(folder) for folder in folders] == [False, True, True]
+    assert [os.path.exists(folder) for folder in folders] == [False, False, True]
+
+
+@pytest.mark.parametrize("job, left", [(jaccard_components, {"digests", "kinds"}), (without_repeated_passages, {"banded-paragraphs", "repeated-members"})])
+def test_only_steps_that_the_result_reads_stay(spark, texts, job, left):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    found = job(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    new = set(os.listdir(root)) - before
+    assert {name.rsplit("-", 1)[0] for name in new} == left
+    assert found.count() == len(texts)

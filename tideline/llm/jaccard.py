@@ -6,6 +6,8 @@ writes its rarest shingles into index lists, with the shingle's position in the
 set; shingles that no other kind has are dropped before anything is stored.
 Similar sets share a list. Lists are cut into blocks of like size, and sizes and
 positions tell which blocks and entries cannot be similar, so they are skipped.
+Whole sets travel only for pairs whose outlines, about a bit per shingle, leave
+room for enough shared ones.
 
 Large groups of near copies would still meet in every combination. So answers
 are derived from those of similar sets: each list has a leader, and a set that
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.common import arrow_slices, stored, table
+from tideline.llm.common import arrow_slices, steps_removed, stored, table
 from tideline.llm.components import at_roots, merged
 from tideline.llm.shingles import distinct_per_text, mixed, shingle_hashes, word_hashes
 
@@ -50,23 +52,44 @@ def _sums(values: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[before]).view(np.int64)
 
 
+def outline(hashes: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of the hashes falls on them: a power of two of them, at least as many as hashes.
+
+    Two sets differ in at least as many shingles as their outlines in bits.
+    """
+    size = max(64, 1 << (len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def outlines_differ(one: bytes, other: bytes) -> int:
+    """In how many bits two outlines differ; the longer one is folded to the length of the other."""
+    short, long = sorted((one, other), key=len)
+    bits, folded = 8 * len(long), int.from_bytes(long, "little")
+    while bits > 8 * len(short):
+        bits //= 2
+        folded = (folded >> bits) ^ (folded & ((1 << bits) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def set_digests(documents: DataFrame) -> DataFrame:
-    """Per row of (id, text): ``n_shingles`` and two numbers that equal sets share; ``counts`` holds, in rows of their own, parts of the bucket counts."""
+    """Per row of (id, text): ``n_shingles``, two numbers that equal sets share and the set's outline; ``counts`` holds, in rows of their own, parts of the bucket counts."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["item", "n_shingles", "d1", "d2", "chunk", "counts"])
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
+        row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["item", "n_shingles", "d1", "d2", "outline", "chunk", "counts"])
         for batch in arrow_slices(batches, SLICE):
             hashes, before = _sets(batch.columns[1])
             counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
             none = [None] * len(batch)
-            yield row(batch.columns[0], np.diff(before), _sums(hashes, before), _sums(mixed(hashes ^ np.uint64(77)), before), none, none)
+            outlines = [outline(hashes[start:stop]) if stop > start else None for start, stop in zip(before[:-1], before[1:])]
+            yield row(batch.columns[0], np.diff(before), _sums(hashes, before), _sums(mixed(hashes ^ np.uint64(77)), before), outlines, none, none)
         parts = [part.tobytes() for part in np.split(counts, CHUNKS)]
         none = [None] * CHUNKS
-        yield row(none, none, none, none, range(CHUNKS), parts)
+        yield row(none, none, none, none, none, range(CHUNKS), parts)
 
-    return documents.mapInArrow(digest, "item bigint, n_shingles bigint, d1 bigint, d2 bigint, chunk int, counts binary")
+    return documents.mapInArrow(digest, "item bigint, n_shingles bigint, d1 bigint, d2 bigint, outline binary, chunk int, counts binary")
 
 
 def bucket_counts(digests: DataFrame) -> np.ndarray:
@@ -199,6 +222,25 @@ def set_contents(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
     return texts.select("item", "text").mapInArrow(dump, "item bigint, hashes binary")
 
 
+def _possible(pairs: DataFrame, kinds: DataFrame, threshold: int) -> DataFrame:
+    """Those ``pairs`` whose outlines do not rule out that their sets are similar."""
+
+    @F.pandas_udf("boolean")
+    def possible(left, right, total):
+        differ = left.combine(right, outlines_differ)
+        return differ * (100 + threshold) <= (100 - threshold) * total
+
+    side = lambda name: kinds.select(F.col("d1").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.filter(possible("outline_a", "outline_b", F.col("n_a") + F.col("n_b"))).select(pairs.columns)
+
+
+def _contents_of(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets of all kinds in ``pairs``. Of equal sets, the text with the smallest id is read again."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("d1")).distinct()
+    return stored(set_contents(texts, number_filter(kinds.join(named, "d1").select(F.coalesce("first", "d1").alias("number")))), "sets")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Those pairs (a, b) whose sets are similar."""
 
@@ -237,16 +279,18 @@ def jaccard_components(documents: DataFrame, *, threshold: int = THRESHOLD, id_c
     texts = documents.select(F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text"))
     digests = stored(set_digests(texts), "digests")
     rows = digests.filter("chunk is null").drop("chunk", "counts")
-    kinds = rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("item").alias("first"))
-    entries = stored(shared_entries(rarest_shingles(texts, bucket_counts(digests), threshold)), "entries")
-    roots = _roots(entries, kinds, texts, threshold)
-    labelled = kinds.withColumn("root", F.col("d1"))
-    if roots is not None:
-        labelled = kinds.join(roots.select(F.col("item").alias("d1"), "root"), "d1", "left").withColumn("root", F.coalesce("root", "d1"))
-    labelled = stored(labelled, "kinds")
+    with steps_removed(documents.sparkSession):
+        kinds = rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("item").alias("first"), F.first("outline").alias("outline"))
+        kinds = stored(kinds, "outlines")
+        entries = stored(shared_entries(rarest_shingles(texts, bucket_counts(digests), threshold)), "entries")
+        roots = _roots(entries, kinds, texts, threshold)
+        labelled = kinds.drop("outline").withColumn("root", F.col("d1"))
+        if roots is not None:
+            labelled = labelled.drop("root").join(roots.select(F.col("item").alias("d1"), "root"), "d1", "left").withColumn("root", F.coalesce("root", "d1"))
+        labelled = stored(labelled, "kinds", outlives=1)
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     answer = labelled.join(smallest, "root").select("n_shingles", "d1", "d2", "component_id")
-    found = rows.join(answer, ["n_shingles", "d1", "d2"], "left")
+    found = rows.drop("outline").join(answer, ["n_shingles", "d1", "d2"], "left")
     return found.select(F.col("item").cast(documents.schema[id_col].dataType).alias(id_col), "n_shingles", F.coalesce("component_id", "item").alias("component_id"))
 
 
@@ -257,15 +301,13 @@ def _roots(entries: DataFrame, kinds: DataFrame, texts: DataFrame, threshold: in
     # One leader that many lists have in common, and one of the list's own.
     leaders = entries.groupBy("key").agg(F.count("*").alias("n"), F.array(entry(), entry("key")).alias("leaders")).filter("n > 1").drop("n")
     led = entries.join(leaders, "key").select("item", "size", "place", F.inline("leaders")).filter((F.col("item") != F.col("b")) & _may_be_similar(threshold))
-    led = stored(led.groupBy(F.col("item").alias("a"), "b").count(), "led")
-    # Of equal sets, the text with the smallest id is read again.
-    named = kinds.select(F.coalesce("first", "d1").alias("number"), F.col("d1").alias("item")).join(entries.select("item").distinct(), "item", "left_semi")
-    sets = stored(set_contents(texts, number_filter(named)), "sets")
-
+    led = stored(_possible(led.groupBy(F.col("item").alias("a"), "b").count(), kinds, threshold), "led")
+    sets = _contents_of(led, kinds, texts)
     closest = led.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     roots = merged(_similar(closest, sets, threshold))
     roots = merged(_similar(at_roots(led, roots), sets, threshold), roots)
-    return merged(_similar(_outside(entries, roots, threshold), sets, threshold), roots)
+    outside = stored(_possible(_outside(entries, roots, threshold), kinds, threshold), "outside")
+    return merged(_similar(outside, _contents_of(outside, kinds, texts), threshold), roots)
 
 
 def _outside(entries: DataFrame, roots: DataFrame | None, threshold: int) -> DataFrame:

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import arrow_slices, stored, table
+from tideline.llm.common import arrow_slices, steps_removed, stored, table
 from tideline.llm.components import merged
 from tideline.llm.repeats import window_minima
 from tideline.llm.shingles import BASE, LETTERS, SHINGLE_WORDS, distinct_per_text, mixed, running_hash, shingle_hashes, text_bytes, word_hashes, word_spans
@@ -32,17 +32,31 @@ PARAGRAPH_WORDS = 27
 NEIGHBOURHOOD = 50 - PARAGRAPH_WORDS
 #: Each band is the first shingle and one MinHash: at a similarity of 0.8, two of them find 96 of 100 paragraphs that start alike.
 BANDS = 2
+SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SLICE = 1 << 19
 GAPS = b" \t\n\x0b\f\r"
 
 
 def _windows(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The shingles of the paragraphs that start at ``starts``, a row each."""
-    return hashes[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+    return hashes[starts[:, None] + np.arange(SHINGLES)]
+
+
+def outlines(shingles: np.ndarray) -> np.ndarray:
+    """Per row of shingles, 64 bits that tell whether an odd number of its distinct ones falls on them."""
+    shingles = np.sort(shingles, axis=1)
+    bits = np.uint64(1) << (shingles & np.uint64(63))
+    bits[:, 1:][shingles[:, 1:] == shingles[:, :-1]] = 0
+    return np.bitwise_xor.reduce(bits, axis=1)
+
+
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether two columns of outlines leave room for similar paragraphs: these differ in at least as many shingles as their outlines in bits."""
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) * (100 + THRESHOLD) <= (100 - THRESHOLD) * 2 * SHINGLES
 
 
 def paragraphs(texts: DataFrame) -> DataFrame:
-    """Per paragraph of (id, row, text): id, row, its bytes ``start`` to ``end``, a digest of its words, and its ``bands``."""
+    """Per paragraph of (id, row, text): id, row, its bytes ``start`` to ``end``, a digest of its words, their outline, and its ``bands``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_slices(batches, SLICE):
@@ -69,9 +83,9 @@ def paragraphs(texts: DataFrame) -> DataFrame:
             text = owner[at]
             lists = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(bands, axis=1).ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
             own = [column.take(pa.array(text)) for column in batch.columns[:2]]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(firsts[at] - ends[text]), pa.array(stops[at + PARAGRAPH_WORDS - 1] - ends[text]), pa.array(mixed(digest).view(np.int64)), lists], names=["id", "row", "start", "end", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([*own, pa.array(firsts[at] - ends[text]), pa.array(stops[at + PARAGRAPH_WORDS - 1] - ends[text]), pa.array(mixed(digest).view(np.int64)), pa.array(outlines(shingles).view(np.int64)), lists], names=["id", "row", "start", "end", "digest", "outline", "bands"])
 
-    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, row bigint, start bigint, end bigint, digest bigint, bands array<bigint>")
+    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, row bigint, start bigint, end bigint, digest bigint, outline bigint, bands array<bigint>")
 
 
 def _similar(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
@@ -97,13 +111,13 @@ def _similar(pairs: DataFrame, kinds: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _apart(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """All pairs of a band in (band, digest) whose roots differ. Those of the band's most frequent root are never compared with each other."""
+    """All pairs of a band in (band, digest, outline) that may be similar and whose roots differ. Those of the band's most frequent root are never compared with each other."""
     entries = (entries.join(roots.withColumnRenamed("item", "digest"), "digest", "left") if roots else entries.withColumn("root", F.lit(None))).withColumn("root", F.coalesce("root", "digest"))
     by_root = entries.groupBy("band", "root").count()
     main = by_root.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n_roots")).filter("n_roots > 1").drop("n_roots")
     mixed_bands = stored(entries.join(main, "band"), "mixed-bands")
-    others = mixed_bands.filter("root != main").select("band", F.col("digest").alias("b"), F.col("root").alias("root_b"))
-    pairs = mixed_bands.join(others, "band").filter((F.col("root") != F.col("root_b")) & ((F.col("root") == F.col("main")) | (F.col("digest") < F.col("b"))))
+    others = mixed_bands.filter("root != main").select("band", F.col("digest").alias("b"), F.col("root").alias("root_b"), F.col("outline").alias("outline_b"))
+    pairs = mixed_bands.join(others, "band").filter((F.col("root") != F.col("root_b")) & may_be_similar("outline", "outline_b") & ((F.col("root") == F.col("main")) | (F.col("digest") < F.col("b"))))
     return pairs.select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct()
 
 
@@ -162,26 +176,33 @@ def repeated_paragraphs(texts: DataFrame) -> DataFrame:
 
     ``before`` and ``after`` are the words around the first, and ``floor`` is where it ends if it stands in the same text.
     """
-    found = stored(paragraphs(texts), "paragraphs")
-    banded = found.select("digest", F.explode("bands").alias("band"))
-    # Stored, so that the joins below read plain tables: only then can Spark split a band or a paragraph that many rows have.
-    leaders = stored(banded.groupBy("band").agg(F.min("digest").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n"), "band-leaders")
-    led = stored(banded.join(leaders, "band").groupBy("digest").agg(F.collect_set("b").alias("leaders")), "led-paragraphs")
-    # From here on only paragraphs that share a band with another; exact copies share all.
-    found = stored(found.drop("bands").join(led.select("digest"), "digest"), "banded-paragraphs")
-    kinds = stored(found.groupBy("digest").agg(F.min(F.struct("id", "row", "start", "end")).alias("at"), F.count("*").alias("n")), "paragraph-kinds")
-    roots = merged(_similar(led.select(F.col("digest").alias("a"), F.explode("leaders").alias("b")).filter("a != b"), kinds, texts))
-    # The leader has met all others of its band; these may still be similar to each other.
-    followers = stored(banded.join(leaders, "band").filter("digest != b").select("band", "digest").distinct(), "followers")
-    apart = stored(_apart(followers, roots), "apart")
-    if not apart.isEmpty():
-        roots = merged(_similar(apart, kinds, texts), roots)
-    again = kinds.filter("n > 1").select("digest", "at", F.col("digest").alias("root"))
-    if roots:
-        again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
-    again = stored(again, "repeated-kinds")
-    first = _surroundings(again.groupBy("root").agg(F.min("at").alias("first")), texts)
-    member = stored(again.join(first, "root").select("digest", "first", "before", "after"), "repeated-members")
+    spark = texts.sparkSession
+    with steps_removed(spark):
+        with steps_removed(spark):
+            everything = stored(paragraphs(texts), "paragraphs")
+            banded = everything.select("digest", "outline", F.explode("bands").alias("band"))
+            # Stored, so that the joins below read plain tables: only then can Spark split a band or a paragraph that many rows have.
+            shared = stored(banded.groupBy("band").count().filter("count > 1").select("band"), "shared-bands")
+            entries = banded.join(shared, "band").groupBy("band", "digest", "outline").agg(F.count("*").alias("n"))
+            entries = stored(entries, "band-entries", outlives=1)
+            # From here on only paragraphs that share a band with another; exact copies share all.
+            found = stored(everything.drop("bands", "outline").join(entries.select("digest").distinct(), "digest"), "banded-paragraphs", outlives=2)
+        kinds = stored(found.groupBy("digest").agg(F.min(F.struct("id", "row", "start", "end")).alias("at"), F.count("*").alias("n")), "paragraph-kinds")
+        # Copies with a change are similar to the original, which is the most frequent, more often than to each other.
+        leaders = entries.groupBy("band").agg(F.max_by(F.struct(F.col("digest").alias("b"), F.col("outline").alias("outline_b")), F.struct("n", "digest")).alias("leader"), F.count("*").alias("kinds"))
+        followers = entries.join(leaders.filter("kinds > 1").select("band", "leader.*"), "band").filter("digest != b")
+        followers = stored(followers.select("band", "digest", "outline", "b", may_be_similar("outline", "outline_b").alias("near")), "followers")
+        roots = merged(_similar(followers.filter("near").select(F.col("digest").alias("a"), "b").distinct(), kinds, texts))
+        # The leader has met all others of its band; these may still be similar to each other.
+        apart = stored(_apart(followers.select("band", "digest", "outline"), roots), "apart")
+        if not apart.isEmpty():
+            roots = merged(_similar(apart, kinds, texts), roots)
+        again = kinds.filter("n > 1").select("digest", "at", F.col("digest").alias("root"))
+        if roots:
+            again = kinds.join(roots.withColumnRenamed("item", "digest"), "digest", "left").filter("n > 1 or root is not null").select("digest", "at", F.coalesce("root", "digest").alias("root"))
+        again = stored(again, "repeated-kinds")
+        first = _surroundings(again.groupBy("root").agg(F.min("at").alias("first")), texts)
+        member = stored(again.join(first, "root").select("digest", "first", "before", "after"), "repeated-members", outlives=1)
     # Paragraphs that overlap the first one are similar to it and hold the same passage.
     stays = (F.col("row") == F.col("first.row")) & (F.col("start") < F.col("first.end")) & (F.col("end") > F.col("first.start"))
     return found.join(member, "digest").filter(~stays).select("row", "start", "end", F.col("first.id").alias("first_id"), F.when(F.col("row") == F.col("first.row"), F.col("first.end")).otherwise(0).alias("floor"), "before", "after")
