@@ -382,9 +382,10 @@ def stream_sensor_hash(
     table = KeyedTable(spark, f"{work_dir}/hash", ["field"], "hash STRING, field STRING, value STRING", compact_every=COMPACT_EVERY)
     external = None if client_factory is None else (lambda entries, epoch: write_hash_entries(entries, client_factory))
     stream = reading_stream(spark, readings_path, max_files)
-    return _keyed_store_job(
+    entries = _keyed_store_job(
         spark, stream, lambda batch: sensors.hash_entries(batch, hash_name), table, work_dir, trigger, external
     )
+    return entries.select("hash", "field", "value")
 
 
 # --- text --------------------------------------------------------------------------------
