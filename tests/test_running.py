@@ -62,6 +62,19 @@ def test_running_max_matches_brute_force(spark, rows_per_bucket):
     assert got == brute_running_peak(data)
 
 
+def test_what_went_before_is_added_without_dealing_rows_by_key_alone(spark):
+    data = make_rows(400, seed=8)
+    df = spark.createDataFrame(data, "seq BIGINT, key STRING, vc INT, ts BIGINT")
+    half = data[199][0]
+    first, second = df.where(F.col("seq") <= half), df.where(F.col("seq") > half)
+    counted = first.groupBy("key").agg(F.count("*").alias("_carried"))
+    got = rows(running_count(second, ["key"], ["seq"], rows_per_bucket=9, earlier=counted).select("seq", "key", "n"))
+    assert got == [row for row in brute_running_count(data) if row[0] > half]
+    peaks = first.where("vc IS NOT NULL").groupBy("key").agg(F.max(F.struct("vc", "seq", "ts")).alias("_carried"))
+    result = running_max(second.where("vc IS NOT NULL"), ["key"], ["seq"], F.struct("vc", "seq", "ts"), out="p", rows_per_bucket=9, earlier=peaks)
+    assert sorted((r["seq"], r["key"], tuple(r["p"])) for r in result.collect()) == [row for row in brute_running_peak(data) if row[0] > half]
+
+
 def test_running_count_with_composite_order(spark):
     # Tokens of made-up lines: (seq, pos) orders them.
     data = [(1, 0, "a"), (1, 1, "b"), (1, 2, "a"), (5, 0, "a"), (5, 1, "a"), (9, 0, "b")]

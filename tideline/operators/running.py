@@ -10,7 +10,7 @@ ranges of ``seq`` ("buckets"):
    combined map-side and the result has at most ``keys x buckets`` rows;
 3. fold those per-bucket results in bucket order per key to get the value
    carried into each bucket (a window over the small per-bucket table);
-4. join the carry back and finish with a window over ``(keys, bucket)``.
+4. number the rows by a window over ``(keys, bucket)`` and join the carry to them.
 
 A hot key is thereby split into as many independent tasks as there are
 buckets. Bucket boundaries are approximate quantiles of ``seq``, so buckets
@@ -108,6 +108,12 @@ def _min_buckets(df: DataFrame, keys: list[str]) -> int:
     return 4 * df.sparkSession.sparkContext.defaultParallelism
 
 
+def _with_earlier(carry: DataFrame, earlier: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """``carry`` with what went before all buckets. Only this small table is joined by
+    ``keys`` alone, so the rows of a hot key stay spread over its buckets."""
+    return carry.join(earlier, on=keys, how="left").select(*keys, _BUCKET, value.alias("_carry"))
+
+
 def _join_carry(tagged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
     on = [*keys, _BUCKET]
     if not keys:
@@ -124,6 +130,7 @@ def running_count(
     out: str = "n",
     rows_per_bucket: int = ROWS_PER_BUCKET,
     materialize: bool = True,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``out``: rows with the same ``keys`` at or before this one.
 
@@ -131,6 +138,7 @@ def running_count(
     first must be an integer arrival number. Order values must be unique
     within a key. With ``keys=[]`` this is a global running count. Pass
     ``materialize=False`` when ``df`` is already cached or cheap to recompute.
+    ``earlier`` has, per key, the count that went before ``df`` as ``_carried``.
     """
     seq = order[0]
     df = _materialized(df, materialize)
@@ -140,12 +148,12 @@ def running_count(
     carry = per_bucket.select(
         *keys, _BUCKET, F.coalesce(F.sum("_in_bucket").over(before), F.lit(0)).alias("_carry")
     )
+    if earlier is not None:
+        carry = _with_earlier(carry, earlier, keys, F.col("_carry") + F.coalesce("_carried", F.lit(0)))
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    return (
-        _join_carry(spread(tagged, [*keys, _BUCKET], df.count()), carry, keys)
-        .withColumn(out, F.col("_carry") + F.row_number().over(within))
-        .drop("_carry", "_in_bucket", _BUCKET)
-    )
+    # The window comes first: its order also serves the join, so the rows are sorted once.
+    numbered = spread(tagged, [*keys, _BUCKET], df.count()).withColumn("_within", F.row_number().over(within))
+    return _join_carry(numbered, carry, keys).withColumn(out, F.col("_carry") + F.col("_within")).drop("_carry", "_within", _BUCKET)
 
 
 def running_max(
@@ -157,12 +165,14 @@ def running_max(
     out: str = "running_max",
     rows_per_bucket: int = ROWS_PER_BUCKET,
     materialize: bool = True,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``out``: the largest ``value`` among rows of the same keys
     at or before this one in ``order``.
 
     ``value`` may be a struct: ``struct(vc, seq, ts)`` yields the whole row
-    with the highest ``vc``, the later arrival winning ties.
+    with the highest ``vc``, the later arrival winning ties. ``earlier`` has, per
+    key, the largest value that went before ``df`` as ``_carried``.
     """
     seq = order[0]
     df = _materialized(df.withColumn("_value", value), materialize)
@@ -170,11 +180,10 @@ def running_max(
     per_bucket = tagged.groupBy(*keys, _BUCKET).agg(F.max("_value").alias("_bucket_max"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, _BUCKET, F.max("_bucket_max").over(before).alias("_carry"))
+    if earlier is not None:
+        carry = _with_earlier(carry, earlier, keys, F.greatest("_carry", "_carried"))
     within = (
         Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        _join_carry(spread(tagged, [*keys, _BUCKET], df.count()), carry, keys)
-        .withColumn(out, F.greatest(F.col("_carry"), F.max("_value").over(within)))
-        .drop("_carry", "_value", _BUCKET)
-    )
+    numbered = spread(tagged, [*keys, _BUCKET], df.count()).withColumn("_within", F.max("_value").over(within))
+    return _join_carry(numbered, carry, keys).withColumn(out, F.greatest("_carry", "_within")).drop("_carry", "_within", "_value", _BUCKET)

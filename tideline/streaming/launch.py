@@ -286,15 +286,12 @@ def start_keyed_running(
                     "running outputs need input in arrival order"
                 )
             if value is None:
-                local = running_count(arrived, keys, order, out=out, materialize=False)
-                numbered = F.col(out) + F.coalesce(F.col("_carried"), F.lit(0))
+                result = running_count(arrived, keys, order, out=out, materialize=False, earlier=previous)
                 total = F.col("_batch") + F.coalesce(F.col("_carried"), F.lit(0))
             else:
-                local = running_max(arrived, keys, order, value, out=out, materialize=False)
-                numbered = F.greatest(F.col(out), F.col("_carried"))
+                result = running_max(arrived, keys, order, value, out=out, materialize=False, earlier=previous)
                 total = F.greatest(F.col("_batch"), F.col("_carried"))
-            result = local.join(previous, on=keys, how="left")
-            write_epoch(result.withColumn(out, numbered).drop("_carried"), output, epoch_id)
+            write_epoch(result, output, epoch_id)
             carried.upsert(touched.join(previous, on=keys, how="left").select(*keys, total.alias("_carried")), epoch_id)
             last = seen if reach["hi"] is None and seen is not None else reach
             write_epoch(spark.createDataFrame([last], "lo BIGINT, hi BIGINT"), newest, epoch_id)
