@@ -237,3 +237,12 @@ def test_only_steps_that_the_result_reads_stay(spark, texts, job, left):
     new = set(os.listdir(root)) - before
     assert {name.rsplit("-", 1)[0] for name in new} == left
     assert found.count() == len(texts)
+
+
+def test_search_for_repeats_leaves_only_the_spans(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    text = " ".join(f"word{n}" for n in range(100))
+    found = without_repeats(spark.createDataFrame([(1, text), (2, text), (3, "other")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, len(text)), (2, len(text)), (3, 0)]
+    assert {name.split("-")[0] for name in set(os.listdir(root)) - before} == {"spans"}
