@@ -10,6 +10,7 @@ from tests.test_streaming import LINE_TYPES, arrive, behavior_log, cut, forget_l
 from tideline.operators import ingest, text
 from tideline.plans import streams
 from tideline.sources.text_files import stream_text_lines
+from tideline.streaming import intake
 from tideline.streaming.epochs import read_epochs
 
 QUARANTINE_ROW = "log STRING, seq BIGINT, file STRING, value STRING, reason STRING"
@@ -104,3 +105,11 @@ def test_accounts_of_whole_tables(spark, scratch, name):
     got = streams.stream_log_intake(spark, *(os.path.join(scratch, os.path.basename(path)) for path in inputs), os.path.join(scratch, "work"))
     want = [row for log, path in zip(("behavior", "ad_click"), inputs) for row in accounts(log, map(tuple, spark.read.parquet(path).select("file", "value").collect()))]
     assert rows(got) == sorted(want)
+
+
+def test_tasks_take_little_input_at_a_time(spark, scratch, monkeypatch):
+    key, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(intake, "start_foreach_batch", lambda *args: seen.append(spark.conf.get(key)))
+    intake.start_intake({"behavior": spark.createDataFrame([], "seq BIGINT, file STRING, value STRING")}, scratch)
+    assert seen == [str(intake.TASK_BYTES)] and spark.conf.get(key) == before

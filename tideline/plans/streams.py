@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import adclicks, clickstream, combine, ingest, sensors, text
 from tideline.plans.targets import add_target_options, hash_clients, jdbc_target, kafka_target
+from tideline.session import session_value
 from tideline.sinks.jdbc import JdbcTarget, upsert_jdbc
 from tideline.sinks.keyvalue import write_hash_entries
 from tideline.sinks.topics import KafkaTarget, start_publishing
@@ -59,13 +60,8 @@ def _shuffle_partitions(spark: SparkSession, partitions: int | None):
     if partitions is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
+    with session_value(spark, "spark.sql.shuffle.partitions", str(partitions)):
         yield
-    finally:
-        spark.conf.set(key, previous)
 
 
 def _stream_job(job):

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators.ingest import AD_CLICK_COLUMNS, BEHAVIOR_COLUMNS, classify_ad_clicks, classify_behavior
+from tideline.session import session_value
 from tideline.sinks.tables import KeyedTable
 from tideline.streaming.epochs import write_epoch
 from tideline.streaming.launch import start_foreach_batch
 
 BEHAVIOR, AD_CLICK = "behavior", "ad_click"
 ACCOUNT_ROW = "log STRING, file STRING, lines BIGINT, accepted BIGINT, rejected BIGINT, first_ts BIGINT, last_ts BIGINT"
+#: Bytes of input files that a task takes at most, if they can be split. A task keeps its
+#: parsed lines in memory, and they take several times the room of compressed files.
+TASK_BYTES = 16 << 20
 #: How each log is parsed, and the columns of its table.
 LOGS = {BEHAVIOR: (classify_behavior, BEHAVIOR_COLUMNS), AD_CLICK: (classify_ad_clicks, AD_CLICK_COLUMNS)}
 
@@ -90,4 +94,5 @@ def start_intake(logs: dict[str, DataFrame], work_dir: str, trigger: dict | None
         finally:
             batch.unpersist()
 
-    return start_foreach_batch(parsed, handle, f"{work_dir}/checkpoint", "append", trigger, name)
+    with session_value(parsed.sparkSession, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)):
+        return start_foreach_batch(parsed, handle, f"{work_dir}/checkpoint", "append", trigger, name)
