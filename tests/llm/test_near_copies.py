@@ -13,7 +13,7 @@ from tideline.llm.common import steps_removed, stored
 from tideline.llm.jaccard import jaccard_components, outline, outlines_differ, shared_entries
 from tideline.llm.neighbours import nearest
 from tideline.llm.paragraphs import grown, outlines, without_repeated_passages
-from tideline.llm.repeats import without_repeats
+from tideline.llm.repeats import document_repeats, without_repeats
 from tideline.llm.shingles import shingle_hashes, word_hashes
 from tideline.llm.suffixes import SEPARATOR, common_prefixes, suffix_array
 from tideline.session import checkpoint_root
@@ -229,6 +229,13 @@ def test_steps_are_removed_but_for_lasting_ones(spark):
     assert [os.path.exists(folder) for folder in folders] == [False, False, True]
 
 
+def test_documents_with_repeated_strings_are_marked(spark, scratch):
+    shared = made_up_text(random.Random(8), 120)[:400]
+    rows = [(1, "a" + shared), (2, shared + "b"), (3, "c" + shared[:399]), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id: r.has_repeats for r in document_repeats(spark, scratch).collect()} == {1: True, 2: True, 3: False, 4: False}
+
+
 @pytest.mark.parametrize("job, left", [(jaccard_components, {"digests", "kinds"}), (without_repeated_passages, {"banded-paragraphs", "repeated-members"})])
 def test_only_steps_that_the_result_reads_stay(spark, texts, job, left):
     root = checkpoint_root(spark).removeprefix("file:")
