@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tideline.llm.mixing import from_steps, language_scores, path_counts, steps
+from tideline.llm.mixing import _blocks, from_steps, language_scores, path_counts, steps
 from tideline.llm.quality import clean_documents, quality_verdicts
 from tideline.llm.toxicity import Lexicon, Trie, learn_toxicity, quoted_words, toxicity_scores
 
@@ -124,6 +124,12 @@ def test_every_context_has_its_own_counts(spark):
     assert gain > 1
 
 
+def test_blocks_hold_few_texts_at_a_time(spark):
+    texts = spark.range(60).selectExpr("id", "false AS held_out", "repeat(concat('w', id, ' '), 30000) AS text")
+    sizes = [sum(r.bytes) for r in _blocks(texts.coalesce(1)).select("bytes").collect()]
+    assert sum(sizes) > 6_000_000 and max(sizes) < 2_500_000
+
+
 def test_context_counts_pass_32_bits():
     counts = path_counts(np.array([4, 5], np.uint64), np.array([3 << 30, 3 << 30]))
     assert counts[0].tolist() == [6 << 30] * 2 and counts[-1].tolist() == [3 << 30] * 2
